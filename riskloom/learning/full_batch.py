@@ -69,7 +69,7 @@ def _gradient_sums(
         for start in range(0, len(labels), _ROWS_AT_ONCE):
             rows, truth = (part[start : start + _ROWS_AT_ONCE] for part in (features, labels))
             for slot, (backpropagation, (_, order)) in enumerate(zip(passes, bound)):
-                loss = cross_entropy(backpropagation.run(rows[:, order], truth), truth).mean()
+                loss = cross_entropy(backpropagation.run(rows[:, order].T, truth), truth).mean()
                 means = np.concatenate([[1.0, loss], backpropagation.gradient])
                 sums[slot] = sums.get(slot, 0.0) + len(rows) * means
     yield parts_batch(TaskContext.get().partitionId(), sums)

@@ -13,11 +13,15 @@ from typing import NamedTuple
 import numpy as np
 
 NORMALISATION_EPSILON = 1e-5
+LEAKY_SLOPE = 0.01
 
 # Each activation, and its slope as a function of its output.
 ACTIVATIONS = {
-    "relu": (lambda z: np.maximum(z, 0.0), lambda a: a > 0),
-    "leaky_relu": (lambda z: np.maximum(z, 0.01 * z), lambda a: np.maximum(a > 0, 0.01)),
+    "relu": (lambda z: np.maximum(z, 0.0 * z), lambda a: (a > 0).astype(a.dtype)),
+    "leaky_relu": (
+        lambda z: np.maximum(z, LEAKY_SLOPE * z),
+        lambda a: (a > 0).astype(a.dtype) * (1 - LEAKY_SLOPE) + LEAKY_SLOPE,
+    ),
     "elu": (lambda z: np.maximum(z, np.expm1(np.minimum(z, 0.0))), lambda a: np.minimum(a + 1, 1.0)),
     "tanh": (np.tanh, lambda a: 1 - a * a),
 }
