@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from riskloom.functions.columns import finite, named
 from riskloom.functions.parsing import parse_boolean, parse_number, without_missing_tokens
-from riskloom.operators.reshaping import long_form
+from riskloom.operators.reshaping import LongForm
 
 
 def columns_of_type(df: DataFrame, kind: type, exclude: Sequence[str] = ()) -> list[str]:
@@ -95,7 +95,7 @@ def assemble_features(
 
 def cleaning_report(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Per group and text column: how many cells are missing, numbers, booleans and junk."""
-    cells = long_form(df, {name: named(name) for name in columns}, keys)
+    cells = LongForm(df, {name: named(name) for name in columns}, keys)
     text = F.col("value")
     kind = (
         F.when(without_missing_tokens(text).isNull(), "missing")
@@ -105,11 +105,11 @@ def cleaning_report(df: DataFrame, columns: Sequence[str], keys: Sequence[str] =
     )
     is_junk, count = F.col("kind") == "junk", F.col("count")
     tallies = (
-        cells.withColumn("kind", kind)
-        .groupBy(*keys, "column_name", "kind", F.when(is_junk, text).alias("junk"))
+        cells.rows.withColumn("kind", kind)
+        .groupBy(*cells.group, "kind", F.when(is_junk, text).alias("junk"))
         .count()
     )
-    return tallies.groupBy(*keys, "column_name").agg(
+    return cells.labelled(tallies).groupBy(*cells.group).agg(
         F.sum(count).alias("n_rows"),
         *[
             F.sum(F.when(F.col("kind") == name, count).otherwise(0)).alias(f"n_{name}")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import named
-from riskloom.runtime import checkpoint
+from riskloom.runtime import checkpoint_and_measure
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
@@ -33,24 +34,23 @@ def side_by_side(first: DataFrame, second: DataFrame, keys: Sequence[str] = ())
 
 
 def attach_group_facts(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], size: str
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: Literal["inner", "left"] = "inner"
 ) -> DataFrame:
-    """Inner-join rows to the one row of facts about their group, which has ``size`` rows.
+    """Join rows to the few rows of facts about their group, however the rows are skewed.
 
     The facts are measured first, and broadcast if all of them fit in ``BROADCAST_BYTES``. If only
     k fit, the groups with more than 1/k of the rows are broadcast, of which there are fewer than
     k. Only the remaining, evenly small groups go through a shuffle.
     """
-    facts = checkpoint(facts)
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    n_groups, n_rows, widest = facts.agg(F.count("*"), F.sum(size), F.max(row_bytes)).collect()[0]
-    capacity = max(1, BROADCAST_BYTES // (widest or 1))
-    if n_groups <= capacity:
-        return join_groups(rows, F.broadcast(facts), keys)
-
-    is_large = F.col(size) > n_rows / capacity
-    large = F.broadcast(facts.where(is_large))
-    rest = join_groups(rows, large, keys, "anti")
-    return join_groups(rows, large, keys).unionByName(
-        join_groups(rest, facts.where(~is_large), keys)
-    )
+    row_bytes = F.octet_length(F.struct(*map(named, facts.columns)).cast("string"))
+    facts, (n_facts, widest) = checkpoint_and_measure(facts, F.count("*"), F.max(row_bytes))
+    capacity = max(1, BROADCAST_BYTES // (widest + _ROW_OVERHEAD_BYTES))
+    if n_facts <= capacity:
+        return join_groups(rows, F.broadcast(facts), keys, how)
+
+    sizes = rows.groupBy(*map(named, keys)).agg(F.count("*").alias("_size"))
+    sizes, (n_rows,) = checkpoint_and_measure(sizes, F.sum("_size"))
+    large = F.broadcast(sizes.where(F.col("_size") > n_rows / capacity).drop("_size"))
+    large_rows, other_rows = (join_groups(rows, large, keys, side) for side in ("semi", "anti"))
+    large_facts = F.broadcast(join_groups(facts, large, keys, "semi"))
+    return join_groups(large_rows, large_facts, keys, how).union(join_groups(other_rows, facts, keys, how))

@@ -104,7 +104,8 @@ def score_summary(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     slices follow from the slices' totals, since all of a slice's positives outrank all negatives
     of the slices before it. The scored rows are read once.
     """
-    sliced = ordering.range_slices(_tallies(scored, keys, F.col("logit")), keys, ["score"])
+    tallies = _tallies(scored, keys, F.col("logit"))
+    sliced = ordering.one_slice_per_task(ordering.range_slices(tallies, keys, ["score"]))
     logit, positives, negatives = F.col("score"), F.col("n_positive"), F.col("n_negative")
     predicted = C.predicted_class(logit)
     loss = positives * C.cross_entropy(logit, 1) + negatives * C.cross_entropy(logit, 0)

@@ -26,6 +26,11 @@ def range_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     return df.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
 
 
+def one_slice_per_task(sliced: DataFrame) -> DataFrame:
+    """Prepare for windows within slices. Left to hashing, several slices might meet in one task."""
+    return sliced.repartitionById(int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")), SLICE)
+
+
 def earlier_slices(keys: Sequence[str]) -> WindowSpec:
     """In a table with one row per group and slice: the group's slices before this one."""
     return Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -55,7 +60,7 @@ def with_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
         })
     )
     return (
-        attach_group_facts(ordered, spans, [*keys, SLICE], size="_rows")
+        attach_group_facts(ordered, spans, [*keys, SLICE])
         .withColumn("position", F.col("_earlier") + F.col("_serial") - F.col("_first"))
         .drop(SLICE, "_serial", "_rows", "_first", "_earlier")
     )
@@ -89,7 +94,7 @@ def with_running_totals(
     running = {f"running_{name}": F.sum(name).over(so_far) for name in counts}
     totals = {f"total_{name}": F.max(f"total_{name}").over(so_far) for name in counts}
     return (
-        sliced.unionByName(openings, allowMissingColumns=True)
+        one_slice_per_task(sliced.unionByName(openings, allowMissingColumns=True))
         .withColumns(running | totals)
         .where(F.col("_opens").isNull())
         .drop(SLICE, "_opens")

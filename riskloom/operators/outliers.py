@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import compress
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -96,6 +97,12 @@ def count_outliers(df: DataFrame, fences: Mapping[str, Fences], min_pct: float)
     return df.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
+def chosen_caps(df: DataFrame, fences: Mapping[str, Fences], min_pct: float) -> dict[str, Fences]:
+    """The fences of the columns that have enough outliers to be capped."""
+    verdicts = [is_worth_capping(at.count_outside(finite(name)), min_pct) for name, at in fences.items()]
+    return dict(compress(fences.items(), df.agg(*verdicts).collect()[0]))
+
+
 def cap_outliers(
     df: DataFrame, columns: Sequence[str], whisker: float = 1.5, min_pct: float = 1.0
 ) -> DataFrame:
@@ -104,8 +111,5 @@ def cap_outliers(
     Every listed column becomes a double that is finite or null, capped or not, so that the schema
     does not depend on the data.
     """
-    fences = fit_fences(df, columns, whisker)
-    capped = dict(count_outliers(df, fences, min_pct).select("feature", "capped").collect())
-    return df.withColumns({
-        name: fences[name].clip(finite(name)) if capped[name] else finite(name) for name in columns
-    })
+    caps = chosen_caps(df, fit_fences(df, columns, whisker), min_pct)
+    return df.withColumns({name: caps.get(name, Fences()).clip(finite(name)) for name in columns})

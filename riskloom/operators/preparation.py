@@ -1,17 +1,14 @@
 """Fitting a whole recipe at once, and applying the fitted state to any rows.
 
-Fitting the steps one after another would scan the table for each of them. Here one selection finds
-the quantiles for both fences and bins, and one further scan finds both the outlier counts and the
-scalings. Applying the state is a projection of literals, so it also works on streams.
+One selection finds the quantiles of all columns, for fences and bins alike. One scan then counts
+the outliers and another finds the scalings; no row is shuffled. Applying the state is a projection
+of literals, so it also works on streams.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from itertools import product
-from operator import mul
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,10 +18,10 @@ from riskloom.functions import statistics
 from riskloom.functions.columns import clip, finite, named
 from riskloom.operators import features
 from riskloom.operators.cleaning import require_columns
-from riskloom.operators.joins import attach_group_facts, side_by_side
-from riskloom.operators.outliers import FENCE_QUANTILES, Fences, fences_from, is_worth_capping
+from riskloom.operators.joins import attach_group_facts
+from riskloom.operators.outliers import FENCE_QUANTILES, Fences, chosen_caps, fences_from, is_worth_capping
 from riskloom.operators.quantiles import column_quantiles, grouped_quantiles
-from riskloom.operators.reshaping import long_form
+from riskloom.operators.reshaping import LongForm
 from riskloom.recipe import Recipe
 from riskloom.runtime import local_frame
 
@@ -114,8 +111,10 @@ def fit_preparation(df: DataFrame, recipe: Recipe, strict: bool = True) -> Prepa
         wanted[binning.measure] += features.bin_probabilities(binning)
     quantiles = column_quantiles(df, wanted)
     fences = fences_from(quantiles, recipe.inputs, recipe.whisker)
-    capped, scalings = _fit_capping_and_scaling(df, recipe, fences)
-    caps = {name: (fences[name].lower_fence, fences[name].upper_fence) for name in capped}
+    caps = {
+        name: (at.lower_fence, at.upper_fence)
+        for name, at in chosen_caps(df, fences, recipe.min_outlier_pct).items()
+    }
 
     edges = {}
     for binning in recipe.binnings:
@@ -125,55 +124,14 @@ def fit_preparation(df: DataFrame, recipe: Recipe, strict: bool = True) -> Prepa
                 bounds = [bound.clipped(*caps[name]) for bound in bounds]
             edges[name] = features.inner_edges(binning, [bound.value for bound in bounds], strict)
 
-    identity = features.Scaling(0.0, 1.0)
     states = {
-        name: FeatureState(
-            *caps.get(name, (None, None)), edges.get(name, ()), *scalings.get(name, identity)
-        )
+        name: FeatureState(*caps.get(name, (None, None)), edges.get(name, ()), center=0.0, spread=1.0)
         for name in recipe.numeric_features
     }
-    return Preparation(recipe, states, fences)
-
-
-def _fit_capping_and_scaling(
-    df: DataFrame, recipe: Recipe, fences: Mapping[str, Fences]
-) -> tuple[set[str], dict[str, features.Scaling]]:
-    """The inputs to cap and the scalings after capping.
-
-    What gets capped is known only at the end of the scan, so each feature is measured under every
-    choice for its factors, and the fitting variant is picked afterwards.
-    """
-    factors = {name: (name,) for name in recipe.inputs}
-    factors |= {term.name: (term.left, term.right) for term in recipe.interactions}
-    variants = [
-        (feature, choice)
-        for feature, names in factors.items()
-        for choice in product((False, True), repeat=len(names))
-    ]
-
-    def measurement(feature: str, choice: Sequence[bool]) -> Column:
-        terms = [
-            fences[name].clip(named(name)) if is_capped else named(name)
-            for name, is_capped in zip(factors[feature], choice)
-        ]
-        value = finite(reduce(mul, terms))
-        return F.struct(value.alias("x"), (value != named(factors[feature][0])).alias("moved"))
-
-    inputs = df.select(*[finite(name).alias(name) for name in recipe.inputs])
-    measurements = {str(number): measurement(*variant) for number, variant in enumerate(variants)}
-    summary = long_form(inputs, measurements, name="variant").groupBy("variant").agg(
-        is_worth_capping(F.count_if("value.moved"), recipe.min_outlier_pct).alias("moves_many"),
-        features.scaling_aggregate(F.col("value.x")).alias("scaling"),
-    )
-    found = {variants[int(row.variant)]: row for row in summary.collect()}
-    if not found:
-        return set(), {name: features.Scaling(None, None) for name in factors}
-    capped = {name for name in recipe.inputs if found[name, (True,)].moves_many}
-    return capped, {
-        feature: features.Scaling(*found[feature, tuple(name in capped for name in names)].scaling)
-        for feature, names in factors.items()
-        if feature not in recipe.unscaled
-    }
+    to_scale = [name for name in states if name not in recipe.unscaled]
+    scalings = features.fit_scaling(Preparation(recipe, states).derive(df), to_scale)
+    scaled = {name: states[name]._replace(**scaling._asdict()) for name, scaling in scalings.items()}
+    return Preparation(recipe, states | scaled, fences)
 
 
 def cap_and_scale_within(
@@ -185,33 +143,25 @@ def cap_and_scale_within(
 ) -> DataFrame:
     """Cap and z-score columns with statistics of each row's own group, for any number of groups."""
     rows = df.withColumns({name: finite(name) for name in columns})
-    by_column = {name: named(name) for name in columns}
-
-    def per_group(facts: DataFrame, fact: Column) -> DataFrame:
-        own = [F.first(F.when(F.col("column_name") == name, fact), True) for name in columns]
-        return facts.groupBy(*keys).agg(F.array(*own).alias("_facts"))
 
-    def attach(facts: DataFrame, fact: Column) -> DataFrame:
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-        known = side_by_side(sizes, per_group(facts, fact), keys)
-        return attach_group_facts(rows, known, keys, size="_size")
+    def with_facts(per_column: DataFrame, *facts: Column | str) -> DataFrame:
+        """The rows with an array ``_facts`` of their group's facts about each column."""
+        fact = F.struct(*facts)
+        own = [F.first(F.when(F.col("column_no") == no, fact), True) for no in range(len(columns))]
+        per_group = per_column.groupBy(*keys).agg(F.array(*own).alias("_facts"))
+        return attach_group_facts(rows, per_group, keys, "left")
 
-    group = [*keys, "column_name"]
-    quartiles = grouped_quantiles(
-        long_form(rows, by_column, keys), group, "value", dict(zip(("q1", "q3"), FENCE_QUANTILES))
-    )
+    values = LongForm(rows, {name: named(name) for name in columns}, keys, "column_no")
+    quartiles = grouped_quantiles(values.rows, values.group, "value", {"q1": 0.25, "q3": 0.75})
     q1, q3 = F.col("q1"), F.col("q3")
     reach = whisker * (q3 - q1)
-    fenced = attach(quartiles, F.struct((q1 - reach).alias("low"), (q3 + reach).alias("high")))
+    fenced = with_facts(quartiles, (q1 - reach).alias("low"), (q3 + reach).alias("high"))
 
-    cells = {
-        name: F.col("_facts")[number].withField("x", named(name))
-        for number, name in enumerate(columns)
-    }
+    cells = {name: F.col("_facts")[no].withField("x", named(name)) for no, name in enumerate(columns)}
     x, low, high = F.col("value.x"), F.col("value.low"), F.col("value.high")
     n_outliers = F.count_if((x < low - FENCE_TOLERANCE) | (x > high + FENCE_TOLERANCE))
     capped = is_worth_capping(n_outliers, min_pct)
-    fitted = long_form(fenced, cells, keys).groupBy(*group).agg(
+    fitted = LongForm(fenced, cells, keys, "column_no").rows.groupBy(*values.group).agg(
         F.when(capped, F.first(low)).alias("low"),
         F.when(capped, F.first(high)).alias("high"),
         F.when(capped, features.scaling_aggregate(clip(x, low, high)))
@@ -223,8 +173,8 @@ def cap_and_scale_within(
     for number, name in enumerate(columns):
         own = F.col("_facts")[number]
         scores[name] = (clip(named(name), own["low"], own["high"]) - own["center"]) / own["spread"]
-    state = F.struct("low", "high", "scaling.center", "scaling.spread")
-    return attach(fitted, state).withColumns(scores).drop("_facts", "_size")
+    scaled = with_facts(fitted, "low", "high", "scaling.center", "scaling.spread").withColumns(scores)
+    return scaled.drop("_facts")
 
 
 def drift_report(df: DataFrame, preparation: Preparation, keys: Sequence[str]) -> DataFrame:
@@ -244,7 +194,7 @@ def drift_report(df: DataFrame, preparation: Preparation, keys: Sequence[str]) -
             in_top_bin.cast("double").alias("in_top_bin"),
         )
     z = F.col("value.z")
-    return long_form(df, views, keys, "feature").groupBy(*keys, "feature").agg(
+    return LongForm(df, views, keys, "feature").agg(
         F.count("*").alias("n_rows"),
         F.count(z).alias("n_values"),
         F.count_if("value.outside").alias("n_outside"),

@@ -19,7 +19,7 @@ from riskloom.operators.quantiles import (
     grouped_quantiles,
     sketched_quantiles,
 )
-from riskloom.operators.reshaping import long_form
+from riskloom.operators.reshaping import LongForm
 from riskloom.runtime import local_frame
 from riskloom.screening import LABEL_KEYWORDS
 
@@ -63,31 +63,27 @@ def range_aggregates(value: Column) -> list[Column]:
     ]
 
 
-def _finite_values(
-    df: DataFrame, columns: Sequence[str] | None, keys: Sequence[str], name: str
-) -> DataFrame:
-    columns = columns_of_type(df, T.NumericType, keys) if columns is None else columns
-    return long_form(df, {column: finite(column) for column in columns}, keys, name)
+def _numeric_columns(df: DataFrame, columns: Sequence[str] | None, keys: Sequence[str]) -> Sequence[str]:
+    return columns_of_type(df, T.NumericType, keys) if columns is None else columns
 
 
-def _ranges(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _counts_and_ranges() -> list[Column]:
     value = F.col("value")
-    return values.groupBy(*keys).agg(
-        F.count("*").alias("n_rows"), F.count(value).alias("n_values"), *range_aggregates(value)
-    )
+    return [F.count("*").alias("n_rows"), F.count(value).alias("n_values"), *range_aggregates(value)]
 
 
 def feature_ranges(
     df: DataFrame, columns: Sequence[str] | None = None, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Range, mean and spread of each numeric column's finite values, per group, in one scan."""
-    return _ranges(_finite_values(df, columns, keys, "feature"), [*keys, "feature"])
+    values = {name: finite(name) for name in _numeric_columns(df, columns, keys)}
+    return LongForm(df, values, keys, "feature").agg(*_counts_and_ranges())
 
 
 def describe_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Counts, moments and exact quartiles of the finite entries of ``value``, per group."""
-    values = values.withColumn("value", finite("value"))
-    summary = side_by_side(_ranges(values, keys), grouped_quantiles(values, keys, "value"), keys)
+    ranges = values.withColumn("value", finite("value")).groupBy(*keys).agg(*_counts_and_ranges())
+    summary = side_by_side(ranges, grouped_quantiles(values, keys, "value"), keys)
     return summary.select(*keys, "n_rows", "n_values", *STATISTICS)
 
 
@@ -95,17 +91,17 @@ def describe_numeric(
     df: DataFrame, columns: Sequence[str] | None = None, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Counts, moments and exact quartiles of each numeric column, overall or per group."""
-    columns = columns_of_type(df, T.NumericType, keys) if columns is None else columns
-    values = _finite_values(df, columns, keys, "column_name")
+    columns = _numeric_columns(df, columns, keys)
+    values = LongForm(df, {name: finite(name) for name in columns}, keys)
     if keys:
-        return describe_values(values, [*keys, "column_name"])
+        return values.labelled(describe_values(values.rows, values.group))
     found = column_quantiles(df, dict.fromkeys(columns, list(QUARTILES.values())))
     quartiles = local_frame(
         df.sparkSession,
         [(name, *(at[p].value for p in QUARTILES.values())) for name, at in found.items()],
         "column_name string, q1 double, median double, q3 double",
     )
-    summary = side_by_side(_ranges(values, ["column_name"]), quartiles, ["column_name"])
+    summary = side_by_side(values.agg(*_counts_and_ranges()), quartiles, ["column_name"])
     return summary.select("column_name", "n_rows", "n_values", *STATISTICS)
 
 
@@ -116,20 +112,25 @@ def approx_quartiles(
     rank_error: float = 0.001,
 ) -> DataFrame:
     """Exact count and range with estimated quartiles, per group, from mergeable sketches."""
-    value = F.col("value")
-    summary = _finite_values(df, columns, keys, "feature").groupBy(*keys, "feature").agg(
-        F.count(value).alias("n_values"),
-        F.min(value).alias("min_value"),
-        sketched_quantiles(value, list(QUARTILES.values()), rank_error).alias("quartiles"),
-        F.max(value).alias("max_value"),
-    )
-    quartiles = [F.col("quartiles")[number].alias(name) for number, name in enumerate(QUARTILES)]
-    return summary.select(*keys, "feature", "n_values", "min_value", *quartiles, "max_value")
+
+    def summary(name: str) -> Column:
+        value = finite(name)
+        estimates = sketched_quantiles(value, list(QUARTILES.values()), rank_error)
+        return F.struct(
+            F.lit(name).alias("feature"),
+            F.count(value).alias("n_values"),
+            F.min(value).alias("min_value"),
+            *[estimates[number].alias(quartile) for number, quartile in enumerate(QUARTILES)],
+            F.max(value).alias("max_value"),
+        )
+
+    summaries = F.array(*map(summary, _numeric_columns(df, columns, keys)))
+    return df.groupBy(*keys).agg(summaries.alias("summaries")).select(*keys, F.inline_outer("summaries"))
 
 
-def _text_values(df: DataFrame, columns: Sequence[str] | None) -> DataFrame:
+def _text_values(df: DataFrame, columns: Sequence[str] | None) -> LongForm:
     columns = columns_of_type(df, T.StringType) if columns is None else columns
-    return long_form(df, {name: named(name).cast("string") for name in columns})
+    return LongForm(df, {name: named(name).cast("string") for name in columns})
 
 
 def describe_texts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -146,7 +147,8 @@ def describe_texts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def describe_categorical(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, distinct count and most frequent value of each text column. Only null is missing."""
-    return describe_texts(_text_values(df, columns), ["column_name"])
+    values = _text_values(df, columns)
+    return values.labelled(describe_texts(values.rows, values.group))
 
 
 def approx_describe_categorical(
@@ -160,7 +162,7 @@ def approx_describe_categorical(
     # Hashing first keeps the empty string, which the distinct-count sketch would skip.
     distinct = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 14)
     frequent = F.call_function("approx_top_k", value, F.lit(2), F.lit(tracked))
-    sketches = _text_values(df, columns).groupBy("column_name").agg(
+    sketches = _text_values(df, columns).agg(
         F.count(value).alias("n_values"),
         F.hll_sketch_estimate(distinct).alias("n_distinct"),
         frequent.alias("frequent"),

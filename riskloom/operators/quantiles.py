@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import finite
-from riskloom.operators.ordering import with_running_totals
-from riskloom.operators.reshaping import long_form
-from riskloom.operators.selection import RankSelector
+from riskloom.operators.reshaping import LongForm
+from riskloom.operators.selection import RankSelector, holds, select_in_groups
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -51,25 +50,26 @@ def column_quantiles(
 
     They are exact unless ``rank_error`` allows an estimate, which takes a single scan.
     """
-    values = long_form(df, {name: finite(name) for name in wanted}, name="series")
     if rank_error:
-        return _estimated(values, sorted(set().union(*wanted.values())), rank_error)
-    selector = RankSelector(values)
+        return _estimated(df, wanted, rank_error)
+    names = list(wanted)
+    selector = RankSelector(LongForm(df, {name: finite(name) for name in names}, name="series").rows)
     positions = {
-        name: {p: (count - 1) * p for p in wanted[name]} for name, count in selector.counts.items()
+        series: {p: (count - 1) * p for p in wanted[names[series]]}
+        for series, count in selector.counts.items()
     }
     found = selector.select(
-        (name, neighbour(position))
-        for name, by_probability in positions.items()
+        (series, neighbour(position))
+        for series, by_probability in positions.items()
         for position in by_probability.values()
         for neighbour in (math.floor, math.ceil)
     )
     return {
-        name: {
-            p: Quantile(found[name, math.floor(at)].low, found[name, math.ceil(at)].low, at % 1)
+        names[series]: {
+            p: Quantile(found[series, math.floor(at)].low, found[series, math.ceil(at)].low, at % 1)
             for p, at in by_probability.items()
         }
-        for name, by_probability in positions.items()
+        for series, by_probability in positions.items()
     }
 
 
@@ -79,11 +79,11 @@ def sketched_quantiles(value: Column, probabilities: Sequence[float], rank_error
     return F.percentile_approx(value, [float(p) for p in probabilities], math.ceil(2 / rank_error))
 
 
-def _estimated(values: DataFrame, probabilities: list[float], rank_error: float) -> ColumnQuantiles:
-    sketch = sketched_quantiles(F.col("value"), probabilities, rank_error)
+def _estimated(df: DataFrame, wanted: Mapping[str, Sequence[float]], rank_error: float) -> ColumnQuantiles:
+    sketches = [sketched_quantiles(finite(name), wanted[name], rank_error) for name in wanted]
     return {
-        name: {p: Quantile(value, value, 0.0) for p, value in zip(probabilities, estimates)}
-        for name, estimates in values.groupBy("series").agg(sketch).collect()
+        name: {p: Quantile(value, value, 0.0) for p, value in zip(wanted[name], estimates)}
+        for name, estimates in zip(wanted, df.agg(*sketches).collect()[0])
         if estimates
     }
 
@@ -91,28 +91,14 @@ def _estimated(values: DataFrame, probabilities: list[float], rank_error: float)
 def grouped_quantiles(
     df: DataFrame, keys: Sequence[str], column: str, probabilities: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
-    """One row per group with finite values, and one exact quantile per name in ``probabilities``.
+    """One row per group with finite values, and one exact quantile per name in ``probabilities``."""
+    positions = {name: (F.col("n_values") - 1) * float(p) for name, p in probabilities.items()}
+    ranks = [neighbour(at) for at in positions.values() for neighbour in (F.floor, F.ceil)]
+    buckets = select_in_groups(df.select(*keys, finite(column).alias("value")), keys, ranks)
 
-    Equal values are counted before anything is shuffled, and a large group is spread over slices.
-    """
-    value = F.col("_value")
-    tallies = (
-        df.select(*keys, finite(column).alias("_value"))
-        .where(value.isNotNull())
-        .groupBy(*keys, "_value")
-        .agg(F.count("*").alias("copies"))
-    )
-    ranked = with_running_totals(tallies, keys, ["_value"], ["copies"])
-    end = F.col("running_copies")
-    start = end - F.col("copies")
-
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when((start <= rank) & (rank < end), value))
-
-    def quantile(p: float) -> Column:
-        position = (F.col("total_copies") - 1) * float(p)
-        lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
+    def quantile(position: Column) -> Column:
+        lower, upper = (F.max(F.when(holds(at(position)), F.col("low"))) for at in (F.floor, F.ceil))
         fraction = F.max(position % 1)
         return F.when(fraction == 0, lower).otherwise(lower + (upper - lower) * fraction)
 
-    return ranked.groupBy(*keys).agg(*[quantile(p).alias(n) for n, p in probabilities.items()])
+    return buckets.groupBy(*keys).agg(*[quantile(at).alias(name) for name, at in positions.items()])

@@ -5,19 +5,36 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions.columns import named
 
 
-def long_form(
-    df: DataFrame,
-    values: Mapping[str, Column],
-    keys: Sequence[str] = (),
-    name: str = "column_name",
-) -> DataFrame:
-    """One row per input row and entry of ``values``: the keys, the entry's name and ``value``."""
-    if not values:
-        raise ValueError("there are no columns to work on")
-    key_columns = [named(key) for key in keys]
-    wide = df.select(*key_columns, *[value.alias(label) for label, value in values.items()])
-    return wide.unpivot(key_columns, [named(label) for label in values], name, "value")
+class LongForm:
+    """``rows`` has one row per input row and entry of ``values``: ``group`` and ``value``.
+
+    ``group`` is the keys and the column ``name``. That column holds the entry's number, which is
+    several times cheaper to group by than text; ``labelled`` puts the entry's name there.
+    """
+
+    def __init__(
+        self,
+        df: DataFrame,
+        values: Mapping[str, Column],
+        keys: Sequence[str] = (),
+        name: str = "column_name",
+    ):
+        if not values:
+            raise ValueError("there are no columns to work on")
+        self._labels, self._name = list(values), name
+        self.group = [*keys, name]
+        cells = F.posexplode_outer(F.array(*values.values())).alias(name, "value")
+        self.rows = df.select(*map(named, keys), cells)
+
+    def labelled(self, derived: DataFrame) -> DataFrame:
+        """A table derived from ``rows``, with names in place of the entries' numbers."""
+        return derived.withColumn(self._name, F.lit(self._labels)[F.col(self._name)])
+
+    def agg(self, *aggregates: Column) -> DataFrame:
+        """Aggregate ``value`` per key and entry."""
+        return self.labelled(self.rows.groupBy(*map(named, self.group)).agg(*aggregates))

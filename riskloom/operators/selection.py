@@ -1,29 +1,59 @@
-"""The k-th smallest value of a huge column, found exactly without sorting or shuffling it.
+"""The k-th smallest of very many values, found exactly without sorting or shuffling them.
 
 One scan counts the values in buckets of equal *ratio*, which needs no knowledge of their range.
 Each further scan looks only inside the buckets that hold a wanted rank and cuts them 4096 times
 finer, until the rank lies in a bucket of equal values. A double has 53 significant bits, so this
-ends after at most six scans however many rows there are; two are usual up to millions of rows.
-Only bucket counts are shuffled or collected, and their number does not grow with the data.
+ends after at most six scans however many rows there are; two or three are usual. Only bucket counts
+are shuffled, and their number per series does not grow with the data.
+
+``RankSelector`` serves a few series and returns numbers. ``select_in_groups`` serves any number of
+groups and keeps everything in tables. Both take a column ``value`` that is a finite double or null.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Hashable, Iterable
+from collections.abc import Hashable, Iterable, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.runtime import local_frame
+from riskloom.operators.joins import attach_group_facts
+from riskloom.runtime import checkpoint_and_measure, local_frame
 
-BUCKETS_PER_DOUBLING = 128
+BUCKET_RATIO = 1.01
 FAN_OUT = 4096
 MAX_HISTOGRAM_ROWS = 2_000_000
-_EXPONENT_BIAS = 1100
+
+# Lifts the natural logarithm of every positive double above zero.
+_LOG_OFFSET = 750
+
+
+def _first_cell() -> Column:
+    value = F.col("value")
+    return (F.signum(value) * (F.ln(F.abs(value)) + _LOG_OFFSET) / (BUCKET_RATIO - 1)).cast("bigint")
+
+
+def _finer_cell() -> Column:
+    """A value's cell inside the bucket that the columns ``low``, ``high`` and ``count`` describe."""
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    cell = F.floor((value - low) / (high - low) * FAN_OUT)
+    return F.when(F.col("count") > FAN_OUT, cell).otherwise(value)
+
+
+def _buckets(values: DataFrame, owner: Sequence[str], cell: Column) -> DataFrame:
+    return values.groupBy(*owner, cell.alias("_cell")).agg(
+        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("count")
+    )
+
+
+def _is_inside() -> Column:
+    return F.col("value").between(F.col("low"), F.col("high"))
 
 
 class Bucket(NamedTuple):
@@ -36,26 +66,20 @@ class Bucket(NamedTuple):
 
 
 class RankSelector:
-    """Order statistics of a few long series, such as the columns of a table or its classes.
-
-    ``values`` has the columns ``series`` and ``value``, a finite double or null. It is scanned
-    several times. For one series per group of unboundedly many, use ``grouped_quantiles``.
-    """
+    """Order statistics of a few long ``series``, such as the columns of a table or its classes."""
 
     def __init__(self, values: DataFrame):
-        value = F.col("value")
-        self._values = values.where(value.isNotNull())
-        magnitude = F.floor((F.log2(F.abs(value)) + _EXPONENT_BIAS) * BUCKETS_PER_DOUBLING)
-        self._buckets = _histograms(self._values, "series", F.signum(value) * magnitude)
+        self._values = values.dropna(subset="value")
+        self._histograms = _collect_histograms(_buckets(self._values, ["series"], _first_cell()))
 
     @property
     def counts(self) -> dict[Hashable, int]:
         """The number of values in each series that has any."""
-        return {name: found[-1].below + found[-1].count for name, found in self._buckets.items()}
+        return {name: found[-1].below + found[-1].count for name, found in self._histograms.items()}
 
     def select(self, ranks: Iterable[tuple[Hashable, int]]) -> dict[tuple[Hashable, int], Bucket]:
         """For each (series, rank from 0), the bucket of equal values in which the rank lies."""
-        found = {(name, rank): _holding(self._buckets[name], rank) for name, rank in ranks}
+        found = {(name, rank): _holding(self._histograms[name], rank) for name, rank in ranks}
         while wide := list({(name, at) for (name, _), at in found.items() if at.low < at.high}):
             finer = dict(zip(wide, self._subdivide(wide)))
             found = {
@@ -65,36 +89,25 @@ class RankSelector:
         return found
 
     def _subdivide(self, wide: list[tuple[Hashable, Bucket]]) -> list[list[Bucket]]:
-        schema = (
-            T.StructType([self._values.schema["series"]])
-            .add("parent", "integer").add("low", "double").add("high", "double").add("count", "long")
-        )
+        fields = T.StructType.fromDDL("parent int, low double, high double, count bigint")
         rows = [(name, no, at.low, at.high, at.count) for no, (name, at) in enumerate(wide)]
+        schema = T.StructType([self._values.schema["series"], *fields])
         # At most one row per wanted rank, so the broadcast does not grow with the data.
         parents = F.broadcast(local_frame(self._values.sparkSession, rows, schema))
-        value, low, high = F.col("value"), F.col("low"), F.col("high")
-        inside = self._values.join(parents, "series").where(value.between(low, high))
-        cell = F.floor((value - low) / (high - low) * FAN_OUT)
-        cells = _histograms(inside, "parent", F.when(F.col("count") > FAN_OUT, cell).otherwise(value))
+        inside = self._values.join(parents, "series").where(_is_inside())
+        cells = _collect_histograms(_buckets(inside, ["parent"], _finer_cell()))
         return [
             [child._replace(below=parent.below + child.below) for child in cells[number]]
             for number, (_, parent) in enumerate(wide)
         ]
 
 
-def _histograms(values: DataFrame, owner: str, cell: Column) -> dict[Hashable, list[Bucket]]:
-    """Per owner, its buckets in ascending order. Each ``cell`` must be a range of values."""
-    table = (
-        values.groupBy(owner, cell.alias("_cell"))
-        .agg(F.min("value").alias("_low"), F.max("value").alias("_high"), F.count("*").alias("_n"))
-        .select(owner, "_low", "_high", "_n")
-        .limit(MAX_HISTOGRAM_ROWS + 1)
-        .toArrow()
-    )
+def _collect_histograms(buckets: DataFrame) -> dict[Hashable, list[Bucket]]:
+    table = buckets.drop("_cell").limit(MAX_HISTOGRAM_ROWS + 1).toArrow()
     if table.num_rows > MAX_HISTOGRAM_ROWS:
         raise ValueError("too many columns or classes to select ranks from at once")
     histograms, seen = defaultdict(list), defaultdict(int)
-    for name, low, high, count in zip(*table.sort_by("_low").to_pydict().values()):
+    for name, low, high, count in zip(*table.sort_by("low").to_pydict().values()):
         histograms[name].append(Bucket(low, high, count, seen[name]))
         seen[name] += count
     return dict(histograms)
@@ -102,3 +115,38 @@ def _histograms(values: DataFrame, owner: str, cell: Column) -> dict[Hashable, l
 
 def _holding(buckets: list[Bucket], rank: int) -> Bucket:
     return buckets[bisect_right(buckets, rank, key=lambda bucket: bucket.below) - 1]
+
+
+def holds(rank: Column) -> Column:
+    """For a row of ``select_in_groups``: whether this rank lies in its bucket."""
+    return (F.col("below") <= rank) & (rank < F.col("below") + F.col("count"))
+
+
+def select_in_groups(values: DataFrame, keys: Sequence[str], ranks: Sequence[Column]) -> DataFrame:
+    """Per group, the buckets of equal values that hold the ranks, with the fields of ``Bucket``.
+
+    The ranks count from 0 and are expressions of ``n_values``, the group's number of values.
+    """
+    values = values.dropna(subset="value")
+
+    def wanted(buckets: DataFrame, owner: Sequence[str]) -> DataFrame:
+        up_to_here = Window.partitionBy(*owner).orderBy("low").rowsBetween(Window.unboundedPreceding, 0)
+        below = F.col("below") + F.sum("count").over(up_to_here) - F.col("count")
+        return buckets.withColumn("below", below).where(reduce(or_, map(holds, ranks)))
+
+    first = _buckets(values, keys, _first_cell()).withColumnRenamed("_cell", "_first_cell")
+    n_values = F.sum("count").over(Window.partitionBy(*keys))
+    buckets = wanted(first.withColumns({"n_values": n_values, "below": F.lit(0)}), keys)
+    located = values.withColumn("_first_cell", _first_cell())
+    is_wide, parent = F.col("low") < F.col("high"), [*keys, "_first_cell", "n_values", "below"]
+
+    settled, largest = [], FAN_OUT + 1
+    while largest > FAN_OUT:
+        buckets, (largest,) = checkpoint_and_measure(buckets, F.max(F.when(is_wide, F.col("count"))))
+        if not largest:
+            break
+        settled.append(buckets.where(~is_wide))
+        inside = attach_group_facts(located, buckets.where(is_wide), [*keys, "_first_cell"])
+        finer = _buckets(inside.where(_is_inside()), parent, _finer_cell())
+        buckets = wanted(finer.drop("_cell"), parent)
+    return reduce(DataFrame.unionByName, settled, buckets).select(*keys, "n_values", *Bucket._fields)

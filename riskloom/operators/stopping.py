@@ -13,35 +13,45 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import finite
+from riskloom.operators.joins import attach_group_facts
 
 # Steps are distinct 32-bit integers, so neither a block nor a run's list of blocks can exceed 2^16.
 BLOCK_BITS = 16
 
 
 def _progress(losses: DataFrame) -> DataFrame:
-    """Each logged step with its ``epoch`` from 1 and the ``best`` step up to it.
+    """Each logged step with its ``epoch`` from 1, the ``best`` step up to it, and the run's totals.
 
     Windows run within blocks of steps and then across the blocks, never over a whole run.
     """
-    steps = losses.dropDuplicates(["run_id", "step"]).withColumns(
-        {"val_loss": finite("val_loss"), "block": F.shiftright("step", BLOCK_BITS)}
-    )
-    in_block = (
-        Window.partitionBy("run_id", "block").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
+    logged = losses.where(F.col("run_id").isNotNull() & F.col("step").isNotNull())
+    steps = logged.dropDuplicates(["run_id", "step"]).select(
+        "run_id",
+        "step",
+        finite("val_loss").alias("val_loss"),
+        F.shiftright("step", BLOCK_BITS).alias("block"),
     )
+    in_block = Window.partitionBy("run_id", "block").orderBy("step")
     candidate = F.when(F.col("val_loss").isNotNull(), F.struct("val_loss", "step", "epoch"))
-    local = steps.withColumn("epoch", F.row_number().over(in_block).cast("bigint")).withColumn(
-        "best", F.min(candidate).over(in_block)
-    )
+    local = steps.withColumn("epoch", F.row_number().over(in_block).cast("bigint")).withColumns({
+        "best": F.min(candidate).over(in_block.rowsBetween(Window.unboundedPreceding, 0)),
+        "ends_block": F.lead("step").over(in_block).isNull(),
+    })
 
-    earlier = Window.partitionBy("run_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    whole_run = Window.partitionBy("run_id")
+    earlier = whole_run.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     renumbered_best = F.col("best").withField("epoch", F.col("best.epoch") + F.col("epochs_before"))
     carried = (
-        local.groupBy("run_id", "block")
-        .agg(F.count("*").alias("epochs"), F.min("best").alias("best"))
-        .withColumn("epochs_before", F.coalesce(F.sum("epochs").over(earlier), F.lit(0)))
-        .withColumn("best_before", F.min(renumbered_best).over(earlier))
-        .drop("epochs", "best")
+        local.where("ends_block")
+        .withColumn("epochs_before", F.coalesce(F.sum("epoch").over(earlier), F.lit(0)))
+        .select(
+            "run_id",
+            "block",
+            "epochs_before",
+            F.min(renumbered_best).over(earlier).alias("best_before"),
+            F.sum("epoch").over(whole_run).alias("n_logged"),
+            F.min("best.val_loss").over(whole_run).alias("lowest_logged"),
+        )
     )
     return local.join(carried, ["run_id", "block"]).withColumns({
         "epoch": F.col("epoch") + F.col("epochs_before"),
@@ -51,38 +61,36 @@ def _progress(losses: DataFrame) -> DataFrame:
 
 def _verdicts(progress: DataFrame) -> DataFrame:
     """One row per run and value of the ``patience`` column."""
-    stale = F.col("epoch") - F.coalesce("best.epoch", F.lit(0))
-    moment = F.struct("epoch", "step", "best")
-    ends = progress.groupBy("run_id", "patience").agg(
-        F.min(F.when(stale == F.col("patience"), moment)).alias("stop"), F.max(moment).alias("last")
-    )
-    end = F.coalesce("stop", "last")
-    return ends.select(
-        "run_id",
-        "patience",
-        end["best"]["step"].alias("best_step"),
-        end["best"]["val_loss"].alias("best_val_loss"),
-        end["step"].alias("stop_step"),
-        F.col("stop").isNotNull().alias("stopped_early"),
-        end["epoch"].cast("int").alias("n_epochs"),
-        F.col("last.epoch").alias("n_logged"),
-        F.col("last.best.val_loss").alias("lowest_logged"),
+    runs_out = F.col("epoch") - F.coalesce("best.epoch", F.lit(0)) == F.col("patience")
+    ending = F.struct(
+        F.col("best.step").alias("best_step"),
+        F.col("best.val_loss").alias("best_val_loss"),
+        F.col("step").alias("stop_step"),
+        runs_out.alias("stopped_early"),
+        F.col("epoch").cast("int").alias("n_epochs"),
+        "n_logged",
+        "lowest_logged",
     )
+    endings = progress.where(runs_out | (F.col("epoch") == F.col("n_logged")))
+    first = endings.groupBy("run_id", "patience").agg(F.min_by(ending, "epoch").alias("ending"))
+    return first.select("run_id", "patience", "ending.*")
 
 
-def early_stopping(losses: DataFrame, patience: int | Column = 10) -> DataFrame:
+def early_stopping(losses: DataFrame, patience: int | DataFrame = 10) -> DataFrame:
     """Per run: where it stops, or else its last step, and the best step up to there.
 
-    ``patience`` is a number, or a column that is the same on all rows of a run.
+    ``patience`` is one number, or a table of ``run_id`` and ``patience``.
     """
-    steps = losses.select("run_id", "step", "val_loss", F.lit(patience).alias("patience"))
-    return _verdicts(_progress(steps)).drop("n_logged", "lowest_logged")
+    if isinstance(patience, DataFrame):
+        progress = attach_group_facts(_progress(losses), patience, ["run_id"])
+    else:
+        progress = _progress(losses).withColumn("patience", F.lit(patience))
+    return _verdicts(progress).drop("n_logged", "lowest_logged")
 
 
 def patience_sweep(losses: DataFrame, patiences: Sequence[int] = (1, 2, 3, 5, 10, 20)) -> DataFrame:
     """Per patience, over the runs with a finite loss: the epochs saved and the loss given up."""
-    progress = _progress(losses.select("run_id", "step", "val_loss"))
-    verdicts = _verdicts(progress.withColumn("patience", F.explode(F.lit(list(patiences)))))
+    verdicts = _verdicts(_progress(losses).withColumn("patience", F.explode(F.lit(list(patiences)))))
     counts = F.col("lowest_logged").isNotNull()
 
     def total(value: Column) -> Column:

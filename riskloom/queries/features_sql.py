@@ -52,6 +52,11 @@ CATEGORY_POSITIVE_RATES = f"""
 STANDARDIZE_FEATURES = f"""
     SELECT row_id, {each(_z_score('@') + ' AS @')} FROM {RAW} WINDOW own AS ()"""
 
+# What prepare_features returns, but for the random split_name.
+PREPARED_FEATURE_VALUES = f"""
+    SELECT row_id, {each(_z_score('@') + ' AS @', RECIPE.numeric_features)}, {_INDICATORS}, is_diabetic
+    FROM {_binned(CAPPED)} WINDOW own AS ()"""
+
 FIT_PREPARATION = f"""
     WITH clipped AS {CAPPED}
     SELECT feature, CASE WHEN capped THEN lower_fence END AS cap_low,

@@ -17,7 +17,7 @@ from importlib import resources
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -57,6 +57,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_and_measure(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[int]]:
+    """``checkpoint``, with counts that are taken on the way at no extra cost. Null counts as 0."""
+    observation, names = Observation(), [f"measure_{no}" for no in range(len(aggregates))]
+    kept = checkpoint(df.observe(observation, *[a.alias(name) for a, name in zip(aggregates, names)]))
+    measured = observation.get
+    return kept, [measured.get(name) or 0 for name in names]
+
+
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once into a shared Parquet table, for readers that want only parts of it."""
     path = work_folder(df.sparkSession, "table")

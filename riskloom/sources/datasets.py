@@ -80,15 +80,15 @@ class Datasets:
 
     @property
     def schemas(self) -> DataFrame:
-        """One row per readable file: ``n_rows``, ``column_names`` and ``column_types``."""
+        """One row per readable file: ``column_names`` and ``column_types``."""
         header = F.sort_array(F.collect_list(F.struct("column_no", "column_name", "column_type")))
-        return self.columns.groupBy("path", "n_rows").agg(
+        return self.columns.groupBy("path").agg(
             header["column_name"].alias("column_names"), header["column_type"].alias("column_types")
         )
 
     def rows_of(self, chosen: DataFrame) -> DataFrame:
-        """The rows of some readable files. ``chosen`` has ``path``, ``n_rows`` and facts to add."""
-        return attach_group_facts(self.decoded_rows, chosen, ["path"], size="n_rows")
+        """The rows of some readable files. ``chosen`` has their ``path`` and facts to add."""
+        return attach_group_facts(self.decoded_rows, chosen, ["path"])
 
     @cached_property
     def typed_rows(self) -> DataFrame:
@@ -183,8 +183,8 @@ def _decode_in_pieces(files: DataFrame, piece_bytes: int) -> tuple[DataFrame, Da
         summaries = checkpoint(linked.where("alone").drop("link", "alone").unionByName(new_summaries))
         rows = rows.unionByName(new_rows)
 
-    offsets = summaries.select(*_PIECE, "n_rows", F.sum("n_rows").over(earlier).alias("offset"))
-    rows = attach_group_facts(rows, offsets, _PIECE, size="n_rows")
+    offsets = summaries.select(*_PIECE, F.sum("n_rows").over(earlier).alias("offset"))
+    rows = attach_group_facts(rows, offsets, _PIECE)
     per_file = summaries.groupBy("path").agg(
         F.sum("n_rows").alias("n_rows"),
         *[F.min(name).alias(name) for name in ("column_names", "declared_types", "error")],

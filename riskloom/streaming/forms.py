@@ -12,7 +12,7 @@ from riskloom.functions.columns import utc_date
 from riskloom.learning.scoring import RiskModel
 from riskloom.operators.cleaning import coerce_numeric
 from riskloom.operators.profiling import range_aggregates
-from riskloom.operators.reshaping import long_form
+from riskloom.operators.reshaping import LongForm
 from riskloom.screening import KEY, MEASURES
 from riskloom.sources.versions import KeyedTable
 from riskloom.streaming.job import StreamingJob, store_changes
@@ -76,13 +76,11 @@ class DailyProfile(StreamingJob):
             *MEASURES,
         )
         distinct = coerce_numeric(dated.dropDuplicates([KEY]), MEASURES)
-        values = long_form(
-            distinct, {name: F.col(name) for name in MEASURES}, ["measured_on", "is_late"], "feature"
-        )
-        days = values.groupBy("measured_on", "feature").agg(
+        cells = {name: F.struct(F.col(name).alias("number"), "is_late") for name in MEASURES}
+        days = LongForm(distinct, cells, ["measured_on"], "feature").agg(
             F.count("*").alias("n_rows"),
-            F.count_if("is_late").alias("n_late"),
-            F.count("value").alias("n_values"),
-            *range_aggregates(F.col("value")),
+            F.count_if("value.is_late").alias("n_late"),
+            F.count("value.number").alias("n_values"),
+            *range_aggregates(F.col("value.number")),
         )
         return self._for_each_batch(days, partial(store_changes, self.table))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.operators.experiments import parameter
-from riskloom.operators.joins import attach_group_facts
 from riskloom.operators.stopping import early_stopping
 from riskloom.sources.versions import KeyedTable
 from riskloom.streaming.job import StreamingJob
@@ -39,13 +38,12 @@ class StoppingMonitor(StreamingJob):
 
         def judge(arrived: DataFrame, batch: int) -> None:
             new = steps.upsert(arrived.dropDuplicates(["run_id", "step"]), batch)
-            history = steps.read(before=batch + 1, matching=new.select("run_id").distinct())
-            patiences = history.groupBy("run_id").count().join(runs, "run_id", "left").select(
-                "run_id", "count", own_patience(default_patience).alias("patience")
-            )
-            verdicts = early_stopping(
-                attach_group_facts(history, patiences, ["run_id"], size="count"), F.col("patience")
+            touched = new.select("run_id").distinct()
+            history = steps.read(before=batch + 1, matching=touched)
+            patiences = touched.join(runs, "run_id", "left").select(
+                "run_id", own_patience(default_patience).alias("patience")
             )
+            verdicts = early_stopping(history, patiences)
             stop_step = F.when(F.col("stopped_early"), F.col("stop_step"))
             self.table.upsert(verdicts.withColumn("stop_step", stop_step), batch)
 
