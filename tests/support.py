@@ -77,3 +77,11 @@ def rank_auc(scores, labels):
 
 def mean_cross_entropy(probabilities, labels):
     return -np.log(np.where(np.asarray(labels) == 1, probabilities, 1 - probabilities)).mean()
+
+
+def pearson(left, right):
+    """The number of finite pairs and their correlation, if it is defined."""
+    left, right = np.array(left, float), np.array(right, float)
+    both = np.isfinite(left) & np.isfinite(right)
+    varies = len(set(left[both])) > 1 and len(set(right[both])) > 1
+    return int(both.sum()), float(np.corrcoef(left[both], right[both])[0, 1]) if varies else None
