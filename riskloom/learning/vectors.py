@@ -8,13 +8,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskloom.functions.columns import whole_quotient
 
 FAN_IN = 32
-PARTS_SCHEMA = "slot int, part int, vector binary"
 
 _PARTS = pa.schema({"slot": pa.int32(), "part": pa.int32(), "vector": pa.binary()})
+PARTS_SCHEMA = from_arrow_schema(_PARTS)
 
 
 def as_matrix(arrays: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
