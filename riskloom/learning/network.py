@@ -33,7 +33,7 @@ NETWORK_SCHEMA = (
     "bn_var: array<double>>>, out_weights array<double>, out_bias double"
 )
 
-# Matrix products round differently at the ragged edge of a matrix. Scoring in padded tiles of one
+# A matrix product's last bits differ at the ragged edge of a matrix. Scoring in padded tiles of one
 # shape gives equal rows equal logits wherever they stand, and keeps the work in the CPU cache.
 _TILE_ROWS = 192
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import attach_group_facts
-from riskloom.runtime import checkpoint
+from riskloom.runtime import checkpoint, shuffle_partitions
 
 SLICE = "_slice"
 
@@ -28,7 +28,7 @@ def range_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
 
 def one_slice_per_task(sliced: DataFrame) -> DataFrame:
     """Prepare for windows within slices. Left to hashing, several slices might meet in one task."""
-    return sliced.repartitionById(int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")), SLICE)
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
 
 
 def earlier_slices(keys: Sequence[str]) -> WindowSpec:
@@ -46,11 +46,12 @@ def with_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
 
     The rows are shuffled once. ``order`` should leave no ties within a group.
     """
-    ordered = checkpoint(
-        range_slices(df, keys, order)
-        .sortWithinPartitions(*keys, *order)
-        .withColumn("_serial", F.monotonically_increasing_id())
-    )
+    return number_slices(range_slices(df, keys, order).sortWithinPartitions(*keys, *order), keys)
+
+
+def number_slices(ordered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``with_positions`` for rows of which each group's slice already lies together and in order."""
+    ordered = checkpoint(ordered.withColumn("_serial", F.monotonically_increasing_id()))
     spans = (
         ordered.groupBy(*keys, SLICE)
         .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))

@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import named, whole_quotient
-from riskloom.operators.ordering import with_positions
+from riskloom.operators.ordering import SLICE, number_slices, with_positions
 from riskloom.operators.selection import RankSelector
+from riskloom.runtime import shuffle_partitions
 
 DEFAULT_SEED = 42
 VALIDATION = "validation"
+SLICES_PER_PARTITION = 16
 
 Sizes = Mapping[Hashable, Sequence[int]]
 
@@ -31,6 +33,17 @@ def draw(key: str, seed: int, *purpose: str | Column) -> Column:
     return 1.0 + F.shiftrightunsigned(bits, 12) / 2.0**52
 
 
+def with_random_positions(df: DataFrame, keys: Sequence[str], number: Column, key: str) -> DataFrame:
+    """``with_positions`` in the order of a ``draw``, for a few groups.
+
+    Draws are uniform, so equal ranges of them are even slices and the rows need not be sampled.
+    """
+    n_slices = SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession)
+    sliced = df.withColumns({"_draw": number, SLICE: F.floor(number * n_slices)})
+    ordered = sliced.repartition(SLICE).sortWithinPartitions(SLICE, *keys, "_draw", named(key))
+    return number_slices(ordered.drop("_draw"), keys)
+
+
 def share_of(count: Column, share: float) -> Column:
     """``share`` of a row count, rounded down, in exact arithmetic."""
     fraction = _exact(share)
@@ -142,15 +155,7 @@ def assign_batches(
 
     A group's last batch may be shorter, and is kept.
     """
-    position = F.col("position")
-    batch_no = whole_quotient(position, batch_size)
-    remaining = F.col("group_size") - batch_no * batch_size
-    numbered = with_positions(df, keys, order).withColumns({
-        "batch_no": batch_no,
-        "slot": (position % batch_size).cast("int"),
-        "batch_size": F.least(remaining, F.lit(batch_size)).cast("int"),
-    })
-    return numbered.drop("position", "group_size")
+    return _batched(with_positions(df, keys, order), batch_size)
 
 
 def shuffled_batches(
@@ -158,5 +163,16 @@ def shuffled_batches(
 ) -> DataFrame:
     """One row per row and ``epoch``, batched in an order that is drawn afresh for each epoch."""
     per_epoch = df.withColumn("epoch", F.explode(F.lit(list(epochs))))
-    order = [draw(key, seed, "epoch", F.col("epoch")), named(key)]
-    return assign_batches(per_epoch, ["epoch"], order, batch_size)
+    number = draw(key, seed, "epoch", F.col("epoch"))
+    return _batched(with_random_positions(per_epoch, ["epoch"], number, key), batch_size)
+
+
+def _batched(numbered: DataFrame, batch_size: int) -> DataFrame:
+    position = F.col("position")
+    batch_no = whole_quotient(position, batch_size)
+    remaining = F.col("group_size") - batch_no * batch_size
+    return numbered.withColumns({
+        "batch_no": batch_no,
+        "slot": (position % batch_size).cast("int"),
+        "batch_size": F.least(remaining, F.lit(batch_size)).cast("int"),
+    }).drop("position", "group_size")

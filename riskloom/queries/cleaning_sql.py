@@ -1,16 +1,13 @@
 """DuckDB SQL for the loading and cleaning queries."""
 
 from riskloom.functions.parsing import MISSING_TOKENS
-from riskloom.queries.inputs_sql import CLEANED, DIAGNOSES, FORMS, RAW, each, number, stacked
+from riskloom.queries.inputs_sql import CLEANED, DIAGNOSES, FORMS, each, number, stacked
 from riskloom.screening import FEATURES, LABEL, MEASURES
 
 LOAD_SPLITS = f"""
     SELECT row_id, split_name, [{each('@', FEATURES)}] AS features, label
     FROM {CLEANED} WHERE split_name IN ('train', 'test')"""
 
-READ_CSV = f"""
-    SELECT * REPLACE (CASE WHEN site NOT IN {MISSING_TOKENS} THEN site END AS site) FROM {RAW}"""
-
 CLEANING_REPORT = f"""
     WITH cells AS (
         SELECT split_name, name, value, count(*) AS n,

@@ -67,7 +67,8 @@ FIT_PREPARATION = f"""
             CASE WHEN min(value) = max(value) THEN 1 ELSE stddev_pop(value) END AS spread,
             quantile_cont(value, [0.25, 0.5, 0.75])
                 FILTER (name IN ('weight', 'annual_income')) AS edges
-        FROM {stacked('clipped', RECIPE.numeric_features)} GROUP BY name)
+        FROM {sql.listed(RECIPE.numeric_features)}
+        LEFT JOIN {stacked('clipped', RECIPE.numeric_features)} USING (name) GROUP BY name)
     LEFT JOIN {OUTLIERS} USING (feature)"""
 
 PREPARE_PER_SITE = f"""

@@ -31,6 +31,11 @@ def stacked(table: str, names, value: str = "@", keep: str = "") -> str:
     return f"({each(select, names, ' UNION ALL ')})"
 
 
+def listed(names) -> str:
+    """A subquery with one row per ``name``."""
+    return f"(SELECT unnest({list(names)}) AS name)"
+
+
 def pearson(x: str, y: str) -> str:
     """Aggregate: the correlation over complete pairs, null where a side is constant."""
     both = f"FILTER ({x} IS NOT NULL AND {y} IS NOT NULL)"
@@ -158,14 +163,14 @@ FENCES = f"""(
     SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence
     FROM (
         SELECT name AS feature, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
-        FROM {stacked(RAW, MEASURES)} GROUP BY name))"""
+        FROM {listed(MEASURES)} LEFT JOIN {stacked(RAW, MEASURES)} USING (name) GROUP BY name))"""
 
 OUTLIERS = f"""(
-    SELECT *, outlier_pct > 1 AS capped
+    SELECT *, coalesce(outlier_pct > 1, false) AS capped
     FROM (
         SELECT f.*, count(*) FILTER (value NOT BETWEEN lower_fence AND upper_fence) AS n_outliers,
-            100 * n_outliers / count(*) AS outlier_pct
-        FROM {stacked(RAW, MEASURES)} JOIN {FENCES} f ON name = feature
+            100 * n_outliers / nullif(count(name), 0) AS outlier_pct
+        FROM {stacked(RAW, MEASURES)} RIGHT JOIN {FENCES} f ON name = feature
         GROUP BY feature, q1, q3, iqr, lower_fence, upper_fence))"""
 
 _CAPS = each("any_value([lower_fence, upper_fence]) FILTER (capped AND feature = '@') AS @_caps")

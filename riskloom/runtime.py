@@ -72,6 +72,11 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def use_all_cores(df: DataFrame) -> DataFrame:
     """Spread a scan with fewer partitions than cores before heavy work. Large scans stay put."""
     cores = df.sparkSession.sparkContext.defaultParallelism

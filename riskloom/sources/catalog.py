@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import os
 import posixpath
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache, reduce
 from operator import or_
 from typing import BinaryIO
@@ -43,10 +43,40 @@ def list_files(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, levels).dropDuplicates(["path"])
 
 
+class StorageError(Exception):
+    """The storage failed, which says nothing about the file. The task should be tried again."""
+
+
+class _StoredFile(io.RawIOBase):
+    """Tells failed reads from damaged content, for which decoders raise OSError too."""
+
+    def __init__(self, path: str):
+        file_system, location = _locate(path)
+        self._file = self._attempt(file_system.open_input_file, location)
+        self.seek, self.tell = self._file.seek, self._file.tell
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        return self._attempt(self._file.readinto, buffer)
+
+    @staticmethod
+    def _attempt(operation: Callable, argument):
+        try:
+            return operation(argument)
+        except (FileNotFoundError, PermissionError):
+            raise
+        except OSError as error:
+            raise StorageError(error) from error
+
+
 def open_file(path: str) -> BinaryIO:
     """Open a file for reading inside a task."""
-    file_system, location = _locate(path)
-    return io.BufferedReader(file_system.open_input_file(location), buffer_size=1 << 20)
+    return io.BufferedReader(_StoredFile(path), buffer_size=1 << 20)
 
 
 def data_files(files: DataFrame, roots: Sequence[str] | None = None) -> DataFrame:

@@ -91,20 +91,14 @@ class Datasets:
         return attach_group_facts(self.decoded_rows, chosen, ["path"])
 
     @cached_property
-    def typed_rows(self) -> DataFrame:
-        """The rows of all readable files, each with its file's schema."""
-        return self.rows_of(self.schemas)
-
-    @property
     def cells(self) -> DataFrame:
         """One row per cell, holding its ``number_value`` or its ``text_value``, or neither."""
-        zipped = F.arrays_zip("column_names", "column_types", "cells")
-        cell, column_type = F.col("col.cells"), F.col("col.column_types")
-        return self.typed_rows.select("path", "row_no", F.posexplode(zipped)).select(
+        cell, column_type = F.col("col"), F.get("column_types", "pos")
+        return self.rows_of(self.schemas).select("*", F.posexplode("cells")).select(
             "path",
             "row_no",
             (F.col("pos") + 1).alias("column_no"),
-            F.col("col.column_names").alias("column_name"),
+            F.get("column_names", "pos").alias("column_name"),
             column_type.alias("column_type"),
             number_value(cell, column_type).alias("number_value"),
             text_value(cell, column_type).alias("text_value"),

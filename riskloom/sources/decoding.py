@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-from riskloom.sources.catalog import open_file
+from riskloom.sources.catalog import StorageError, open_file
 from riskloom.sources.workbook import first_sheet_rows
 
 CELLS_PER_BATCH = 250_000
@@ -81,11 +81,10 @@ def _records(
                 columns |= {"row_no": np.arange(len(cells)) + summary["n_rows"] + 1, "cells": cells}
                 summary["n_rows"] += len(cells)
                 yield pa.record_batch(columns, schema=RECORD)
+    except (StorageError, MemoryError):
+        raise
     except Exception as error:
-        # Damage surfaces as many kinds of error. Trouble with the machine must fail the task
-        # instead, so that Spark tries it again.
-        if isinstance(error, (MemoryError, ConnectionError, TimeoutError)):
-            raise
+        # Damaged content surfaces as almost any kind of error, depending on where it lies.
         summary["error"] = f"{type(error).__name__}: {error}"
         summary["ends_mid_row"] = isinstance(error, UnfinishedRow)
     yield pa.RecordBatch.from_pylist([summary], RECORD)

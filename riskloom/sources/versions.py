@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskloom.operators.joins import attach_group_facts
 from riskloom.runtime import local_frame
 from riskloom.sources import storage
 
@@ -137,9 +138,8 @@ class KeyedTable:
     ) -> DataFrame:
         paths = self._paths(before)
         rows = read_all(self.spark, paths, self._stored_schema)
-        if matching is not None:
-            wanted = matching.select(F.struct(*matching.columns).alias("_wanted"))
-            rows = rows.join(wanted, F.struct(*matching.columns) == F.col("_wanted"), "semi")
+        if paths and matching is not None:
+            rows = attach_group_facts(rows, matching.distinct(), matching.columns)
         if len(paths) <= 1:
             return rows
         newest = F.max_by(F.struct(*rows.columns), "_batch").alias("_row")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 import re
 from collections.abc import Iterator
+from functools import cache
 from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -49,29 +50,35 @@ def _elements(archive: ZipFile, part: str, tag: str) -> Iterator[Element]:
                 element.clear()
 
 
+def _namespace(element: Element) -> str:
+    """The prefix of the tags in this element's part. Searching with it is faster than a wildcard."""
+    return element.tag[: element.tag.find("}") + 1]
+
+
 def _text(item: Element) -> str:
-    runs = item.findall("{*}t") + item.findall("{*}r/{*}t")
-    text = "".join(run.text or "" for run in runs)
+    space = _namespace(item)
+    text = "".join(run.findtext(f"{space}t", "") for run in [item, *item.findall(f"{space}r")])
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
 
 
-def _cells(row: Element, shared: list[str]) -> list[str | None]:
-    values, column = {}, 0
-    for cell in row.findall("{*}c"):
-        letters = cell.get("r", "").rstrip("0123456789")
-        stated = sum((ord(letter) - 64) * 26**place for place, letter in enumerate(letters[::-1]))
-        column = stated or column + 1
-        if (value := _value(cell, shared)) is not None:
-            values[column] = value
-    return [values.get(column) for column in range(1, max(values, default=0) + 1)]
+@cache
+def _column_number(letters: str) -> int:
+    if len(letters) > 3:
+        raise ValueError(f"no sheet has a column {letters}")
+    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(letters[::-1]))
 
 
-def _value(cell: Element, shared: list[str]) -> str | None:
-    inline, stored = cell.find("{*}is"), cell.findtext("{*}v")
-    if inline is not None:
-        return _text(inline)
-    if stored and cell.get("t") == "s":
-        return shared[int(stored)]
-    if stored and cell.get("t") == "b":
-        return "true" if stored in ("1", "true") else "false"
-    return stored
+def _cells(row: Element, shared: list[str]) -> list[str | None]:
+    space, values, column = _namespace(row), {}, 0
+    for cell in row.findall(f"{space}c"):
+        column = _column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
+        inline, stored, kind = cell.find(f"{space}is"), cell.findtext(f"{space}v"), cell.get("t")
+        if inline is not None:
+            values[column] = _text(inline)
+        elif stored and kind == "s":
+            values[column] = shared[int(stored)]
+        elif stored and kind == "b":
+            values[column] = "true" if stored in ("1", "true") else "false"
+        elif stored:
+            values[column] = stored
+    return [values.get(column) for column in range(1, max(values, default=0) + 1)]

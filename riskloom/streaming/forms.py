@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,13 +21,27 @@ from riskloom.sources.versions import KeyedTable
 from riskloom.streaming.job import StreamingJob, store_changes
 
 
+def without_copies(forms: DataFrame) -> DataFrame:
+    """Each form once, however late a copy comes. The state is one key per form.
+
+    Unlike its batch twin, Spark's streaming deduplication shuffles every copy to its key's task.
+    Thinning each Arrow batch first keeps a form that is resent endlessly from swamping that task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[KEY], return_index=True)[1])
+
+    return forms.mapInArrow(thin, forms.schema).dropDuplicates([KEY])
+
+
 class FormScores(StreamingJob):
-    """Scores every form exactly once. The state is one key per form."""
+    """Scores every form exactly once."""
 
     def start(self, forms: DataFrame, model: RiskModel) -> StreamingQuery:
         """Append the score of each form that has not been seen before."""
         needed = forms.select(KEY, "person_id", *model.preparation.recipe.inputs)
-        scores = model.score(needed.dropDuplicates([KEY])).drop("logit")
+        scores = model.score(without_copies(needed)).drop("logit")
         return self._start(scores.writeStream.format("parquet").option("path", f"{self.folder}/scores"))
 
     def read(self) -> DataFrame:
@@ -75,7 +92,7 @@ class DailyProfile(StreamingJob):
             (delay > late_after_hours * 3_600_000_000).alias("is_late"),
             *MEASURES,
         )
-        distinct = coerce_numeric(dated.dropDuplicates([KEY]), MEASURES)
+        distinct = coerce_numeric(without_copies(dated), MEASURES)
         cells = {name: F.struct(F.col(name).alias("number"), "is_late") for name in MEASURES}
         days = LongForm(distinct, cells, ["measured_on"], "feature").agg(
             F.count("*").alias("n_rows"),

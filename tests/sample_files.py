@@ -52,7 +52,9 @@ def workbook_bytes(rows_xml, shared_xml=""):
         ),
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{shared_xml}</sst>',
         "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{MAIN}"><sheetData/></worksheet>',
-        "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{MAIN}"><sheetData>{rows_xml}</sheetData></worksheet>',
+        "xl/worksheets/sheet2.xml": (
+            f'<worksheet xmlns="{MAIN}"><sheetData>{rows_xml}</sheetData></worksheet>'
+        ),
     }
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
@@ -130,6 +132,7 @@ def _inferred(name, texts):
 
 
 def _declared(name, values):
-    kind = {"int": "long", "dou": "double", "flo": "double", "boo": "boolean"}.get(str(values.type)[:3], "string")
+    kinds = {"int": "long", "double": "double", "float": "double", "bool": "boolean"}
+    kind = kinds.get(str(values.type).rstrip("0123456789"), "string")
     convert = {"string": str, "boolean": lambda value: str(value).lower()}.get(kind, float)
     return name, kind, [None if v is None or v != v else convert(v) for v in values.to_pylist()]

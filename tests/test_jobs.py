@@ -92,7 +92,8 @@ def test_a_restart_reuses_the_preparation_and_records_the_run_once(spark, raw, t
     monkeypatch.setattr(training, "prepare", stop)
     with pytest.raises(InterruptedError):
         training.prepare_and_train(raw.withColumn("weight", F.col("weight") + 1), output, "other rows", QUICK)
-    result, *_ = [training.prepare_and_train(raw, output, name, QUICK) for name in ("first", "first", "second")]
+    for name in ("first", "second", "first"):
+        result = training.prepare_and_train(raw, output, name, QUICK)
 
     store = RunStore(spark, f"{output}/runs")
     assert sorted(column(store.table("runs"), "run_name")) == ["first", "second"]
@@ -104,7 +105,8 @@ def test_a_restart_reuses_the_preparation_and_records_the_run_once(spark, raw, t
 
     from_raw = models.load_risk_model(spark, f"{output}/model").score(raw).toPandas().set_index(KEY)
     returned = result.test_scores.toPandas()
-    assert returned.probability.tolist() == pytest.approx(from_raw.probability[returned.row_id].tolist(), abs=1e-6)
+    expected = from_raw.probability[returned.row_id].tolist()
+    assert returned.probability.tolist() == pytest.approx(expected, abs=1e-6)
 
 
 def test_a_restarted_sweep_skips_finished_runs(spark, small_tables, tmp_path, monkeypatch):
@@ -120,7 +122,8 @@ def test_a_restarted_sweep_skips_finished_runs(spark, small_tables, tmp_path, mo
 
 def test_retraining_saves_the_new_model_beside_the_old(spark, small_tables, tmp_path):
     model = inputs.newest_model(spark, small_tables)
-    training.retrain(inputs.diagnosed_forms(spark, small_tables), model, "received_at", str(tmp_path), options=QUICK)
+    forms = inputs.diagnosed_forms(spark, small_tables)
+    training.retrain(forms, model, "received_at", str(tmp_path), options=QUICK)
     saved = models.networks_of(models.read_networks(spark, f"{tmp_path}/model"))
     assert list(saved) == [model.model_id, model.model_id + 1]
     assert saved[model.model_id].to_record() == model.network.to_record()

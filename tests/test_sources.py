@@ -1,17 +1,20 @@
 """Finding and decoding files in real folders. All damaged content here is made up for the test."""
 
+import io
 import math
 from datetime import date
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
 
 from riskloom.plans.exploration import explore
 from riskloom.screening import DATASET_KEYWORDS
-from riskloom.sources import readers
+from riskloom.sources import catalog, readers
 from riskloom.sources.catalog import data_files, find_datasets, list_files
 from riskloom.sources.datasets import load_datasets
+from riskloom.sources.decoding import decode_pieces
 from riskloom.sources.splits import read_splits, write_splits
 from tests.sample_files import parquet_bytes, sheet_rows, workbook_bytes, write_files
 from tests.support import assert_same_rows, column, settings
@@ -83,7 +86,11 @@ def test_exploring_only_absent_folders_gives_empty_reports(spark, tmp_path):
 
 
 def test_csv_rules(spark):
-    text = '﻿\r\nn,"a, b",n,ok\r\n1,"two\r\n\r\nlines, ""quoted""",NA,TRUE\r\n\r\n 2 ,5\'10"\r\n3,"NA",.5,false'
+    lines = [
+        "﻿", 'n,"a, b",n,ok', '1,"two', "", 'lines, ""quoted""",NA,TRUE', "", " 2 ,5'10\"",
+        '3,"NA",.5,false',
+    ]
+    text = "\r\n".join(lines)
     assert contents(decode(spark, {"x.csv": text.encode()})) == {"x.csv": [
         ("n", "long", [1, 2, 3]),
         ("a, b", "string", ['two\r\n\r\nlines, "quoted"', "5'10\"", None]),
@@ -167,6 +174,26 @@ def test_read_csv_infers_types_around_missing_tokens(spark, tmp_path):
     assert declared.dtypes[0] == ("n", "int") and column(declared, "day") == [None, None]
 
 
+def test_a_large_csv_with_line_breaks_in_cells_is_read_in_pieces(spark, tmp_path, monkeypatch):
+    write_files(tmp_path, {"x.csv": b"n,note\n" + b"".join(b'%d,"a\nb"\n' % no for no in range(50))})
+    monkeypatch.setattr(readers, "PIECE_BYTES", 128)
+    rows = readers.read_csv(spark, f"{tmp_path}/x.csv", row_id="row_id")
+    assert_same_rows(rows, [(no, no, "a\nb") for no in range(50)])
+
+
+@pytest.mark.parametrize("file_format", catalog.FORMATS)
+def test_failing_storage_fails_the_task_instead_of_blaming_the_file(monkeypatch, file_format):
+    class Flaky(io.BytesIO):
+        def readinto(self, buffer):
+            raise OSError("connection reset")
+
+    file_system = SimpleNamespace(open_input_file=lambda path: Flaky(bytes(100)))
+    monkeypatch.setattr(catalog, "_locate", lambda path: (file_system, path))
+    piece = {"path": "x", "file_format": file_format, "start": 0, "end": 100}
+    with pytest.raises(catalog.StorageError):
+        list(decode_pieces([pa.RecordBatch.from_pylist([piece])]))
+
+
 def test_rows_without_a_key_are_numbered_in_file_order(spark, tmp_path):
     write_files(tmp_path, {
         "x.csv": b"a.b\n" + b"".join(b"%d\n" % no for no in range(2000)),

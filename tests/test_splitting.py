@@ -38,7 +38,8 @@ def test_impossible_splits_are_refused(counts, message):
 
 def test_sizes_are_exact(spark):
     split = splitting.stratified_split(labelled(spark, 7, 4), "id", "y")
-    assert tally(split, "split_name", "y") == {("train", 0): 5, ("train", 1): 3, ("test", 0): 2, ("test", 1): 1}
+    expected = {("train", 0): 5, ("train", 1): 3, ("test", 0): 2, ("test", 1): 1}
+    assert tally(split, "split_name", "y") == expected
     held_out = splitting.validation_split(split.where("split_name = 'train'"), "id")
     assert tally(held_out, "used_for") == {("fit",): 6, ("validation",): 2}
 

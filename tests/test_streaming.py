@@ -58,7 +58,10 @@ def run_in_parts(inbox, names, start, crash_at=None):
         for name in names:
             inbox.deliver(name, part)
         if crash_at and part == 1:
-            with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+            with (
+                pytest.MonkeyPatch.context() as patch,
+                pytest.raises(StreamingQueryException, match="stopped"),
+            ):
                 patch.setattr(storage, "write_bytes", failing)
                 start().awaitTermination()
         start().awaitTermination()

@@ -10,7 +10,7 @@ from riskloom.learning import per_group, shards, trainer, vectors
 from riskloom.learning.full_batch import fine_tune
 from riskloom.learning.inspection import compare_networks
 from riskloom.learning.learner import Backpropagation, Learner
-from riskloom.learning.network import Network, cross_entropy
+from riskloom.learning.network import cross_entropy
 from riskloom.learning.options import OPTIMIZERS, TrainingOptions
 from riskloom.learning.scoring import score
 from riskloom.operators import metrics, splitting
@@ -67,7 +67,8 @@ def test_the_saved_network_gives_the_best_validation_loss(spark, examples, run,
     held_out = splitting.validation_split(examples, "id").where("used_for = 'validation'")
     scored = score(held_out, publish_model(spark, str(tmp_path), run.network), NAMES)
     in_drawn_order = scored.withColumn("draw", splitting.draw("id", 42, splitting.VALIDATION))
-    assert metrics.log_loss(in_drawn_order, "draw").first().batch_mean_loss == pytest.approx(run.best_val_loss)
+    losses = metrics.log_loss(in_drawn_order, "draw").first()
+    assert losses.batch_mean_loss == pytest.approx(run.best_val_loss)
 
 
 def test_runs_trained_together_equal_runs_trained_alone(examples, run):
@@ -78,7 +79,7 @@ def test_runs_trained_together_equal_runs_trained_alone(examples, run):
     assert together[0].history == together[2].history and together[0].n_epochs == 2
 
 
-def test_a_resumed_run_repeats_no_epoch_and_ignores_a_half_written_state(examples, run, tmp_path, monkeypatch):
+def test_resuming_repeats_no_epoch_and_ignores_a_half_written_state(examples, run, tmp_path, monkeypatch):
     def fit(**more):
         return trainer.fit_network(
             examples, "id", NAMES, run.options, progress_folder=str(tmp_path), save_interval=0, **more
@@ -91,7 +92,12 @@ def test_a_resumed_run_repeats_no_epoch_and_ignores_a_half_written_state(example
     (job / "00000005-0a1b2c3d").write_bytes(b"PK\x03")
 
     steps, run_pass = [], trainer.run_pass
-    monkeypatch.setattr(trainer, "run_pass", lambda rows, work: steps.append(work[0].step) or run_pass(rows, work))
+
+    def counted(rows, work):
+        steps.append(work[0].step)
+        return run_pass(rows, work)
+
+    monkeypatch.setattr(trainer, "run_pass", counted)
     resumed = fit()
     assert steps == [4, 5, 6] and resumed.history == run.history
     assert (resumed.network.parameters == run.network.parameters).all()
@@ -143,7 +149,8 @@ def test_full_batch_tuning_equals_the_same_updates_on_one_matrix(examples, point
 def test_a_groups_network_is_the_same_in_one_task_sharded_or_alone(examples, monkeypatch):
     monkeypatch.setattr(per_group, "MAX_GROUPS", 2)
     options = TrainingOptions(epochs=2, **SMALL)
-    sites = examples.withColumn("site", F.get(F.lit(["big", "big", "left", "right"]), F.col("id").cast("int") % 5))
+    site = F.get(F.lit(["big", "big", "left", "right"]), F.col("id").cast("int") % 5)
+    sites = examples.withColumn("site", site)
     in_tasks, sharded = (
         per_group.fit_per_group(sites, "site", "id", NAMES, options, task_rows).checkpoint()
         for task_rows in (10_000, 100)

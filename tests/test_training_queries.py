@@ -60,7 +60,8 @@ def test_train_with_options(spark, medium_tables, cleaned, held_out):
     n_train = len(cleaned) - len(held_out)
     assert record[:4] == (4 * n_train // 5, n_train - 4 * n_train // 5, len(held_out), 12481)
     assert record.n_epochs == min(record.best_step + 11, 200)
-    assert (record.tp + record.fn, record.fp + record.tn) == (held_out.label.sum(), (1 - held_out.label).sum())
+    assert record.tp + record.fn == held_out.label.sum()
+    assert record.fp + record.tn == (1 - held_out.label).sum()
     assert record.roc_auc > best_single_auc(held_out) + 0.05
     assert record.test_loss < 0.9 * constant_loss(held_out)
 
@@ -89,7 +90,8 @@ def test_resume_training(spark, medium_tables, held_out):
 
 def test_full_batch_fine_tune_starts_from_the_stored_networks_loss(spark, small_tables):
     train = f"(FROM {inputs_sql.CLEANED} WHERE split_name = 'train')"
-    stated = f"SELECT avg({inputs_sql.loss()}) FROM {inputs_sql.scored(train)} GROUP BY model_id ORDER BY model_id"
+    scored = inputs_sql.scored(train)
+    stated = f"SELECT avg({inputs_sql.loss()}) FROM {scored} GROUP BY model_id ORDER BY model_id"
     losses = queries.full_batch_fine_tune(spark, small_tables).toPandas()
     losses = losses.pivot(index=["model_id", "optimizer"], columns="n_updates", values="mean_loss")
     assert losses[0].tolist() == pytest.approx(np.repeat(run_sql(small_tables, stated)[0], 3), rel=1e-9)
@@ -106,7 +108,8 @@ def test_sweep(spark, medium_tables, held_out):
 
 
 def test_cross_validation(spark, medium_tables, cleaned):
-    scores = matched(queries.cross_validate_network(spark, medium_tables), cleaned[cleaned.split_name == "train"])
+    train_rows = cleaned[cleaned.split_name == "train"]
+    scores = matched(queries.cross_validate_network(spark, medium_tables), train_rows)
     sizes = scores.groupby(["label", "fold"]).size().unstack().to_numpy()
     assert sizes.shape == (2, 5) and np.ptp(sizes, axis=1).max() <= 1
     assert_beats_baselines(scores)
@@ -130,7 +133,8 @@ def test_retraining_improves_on_the_latest_forms(spark, medium_tables, stored_sc
     forms = run_sql(medium_tables, f"{arrivals} ORDER BY received_at, row_id").to_pandas()
     scores = matched(queries.retrain_on_new_labels(spark, medium_tables), forms[4 * len(forms) // 5 :])
     assert scores.old_probability.tolist() == pytest.approx(stored_scores[scores.row_id].tolist())
-    old, new = (mean_cross_entropy(scores[name], scores.label) for name in ("old_probability", "new_probability"))
+    old = mean_cross_entropy(scores.old_probability, scores.label)
+    new = mean_cross_entropy(scores.new_probability, scores.label)
     assert new < old
 
 
