@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from riskloom.sources import storage
 
 _setup_lock = threading.RLock()
+_applied_setting = weakref.WeakKeyDictionary()
 _shipped_to = weakref.WeakSet()
 
 
@@ -33,15 +34,16 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out. It gets a temporary folder that lasts as long
     as the process.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _setup_lock:
+        if configured and _applied_setting.get(context) != configured:
+            context.setCheckpointDir(configured)
+            _applied_setting[context] = configured
         if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder and not context.master.startswith("local"):
+            if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            if not folder:
-                folder = tempfile.mkdtemp(prefix="riskloom-")
-                atexit.register(shutil.rmtree, folder, ignore_errors=True)
+            folder = tempfile.mkdtemp(prefix="riskloom-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
             context.setCheckpointDir(folder)
         return context.getCheckpointDir()
 
