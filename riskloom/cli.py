@@ -14,9 +14,8 @@ from riskloom.learning.options import TrainingOptions
 from riskloom.plans import training
 from riskloom.plans.consolidation import ConsolidatedTable
 from riskloom.plans.exploration import explore
-from riskloom.plans.preparation import prepare
+from riskloom.plans.preparation import prepare, read_raw
 from riskloom.plans.scoring import score_forms
-from riskloom.runtime import materialize
 from riskloom.session import build_session
 from riskloom.sources.catalog import data_files, list_files
 from riskloom.sources.datasets import load_datasets
@@ -52,7 +51,7 @@ def _consolidate(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _prepare(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    prepare(_raw_table(spark, arguments.raw), arguments.output, **_preparation_options(arguments))
+    prepare(read_raw(spark, arguments.raw), arguments.output, **_preparation_options(arguments))
     for name in ("ranges", "outliers", "splits", "correlations", "summary"):
         path = f"{current_path(spark, arguments.output)}/reports/{name}"
         _show(path, spark.read.parquet(path))
@@ -72,7 +71,7 @@ def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _prepare_and_train(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result = training.prepare_and_train(
-        _raw_table(spark, arguments.raw),
+        read_raw(spark, arguments.raw),
         arguments.output,
         arguments.run_name,
         arguments.options,
@@ -87,15 +86,6 @@ def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _show("scores", score_forms(forms, model, arguments.output))
 
 
-def _raw_table(spark: SparkSession, path: str) -> DataFrame:
-    """The raw rows in a form that is cheap to scan, as preparation does several times."""
-    consolidated = ConsolidatedTable(spark, path)
-    if consolidated.exists():
-        return materialize(consolidated.keyed_rows())
-    rows = read_dataset(spark, path, screening.KEY)
-    return materialize(rows) if path.rstrip("/").endswith((".csv", ".xlsx")) else rows
-
-
 def _preparation_options(arguments: argparse.Namespace) -> dict:
     return {
         "recipe": replace(screening.RECIPE, unscaled=tuple(arguments.extra_features)),

@@ -22,6 +22,19 @@ def mean(value: Column) -> Column:
     return F.when(is_constant(value), F.min(value)).otherwise(F.avg(value))
 
 
+def repeatable_mean(value: Column) -> Column:
+    """The mean of values of about unit size, equal to the last bit in any order of rows.
+
+    Each value is cut into parts on fixed binary grids, and such parts add up without any error
+    (Demmel and Nguyen, 2013).
+    """
+    total = F.lit(0.0)
+    for unit in (2.0**-12, 2.0**-28, 2.0**-44):
+        part = F.rint(value * (1 / unit)) * unit
+        total, value = total + F.sum(part), value - part
+    return F.try_divide(total, F.count(value))
+
+
 def sample_std(value: Column) -> Column:
     """Standard deviation with n - 1 in the denominator; null below two values."""
     return F.when(is_constant(value) & (F.count(value) > 1), 0.0).otherwise(F.stddev_samp(value))

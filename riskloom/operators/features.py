@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -79,6 +80,11 @@ class Scaling(NamedTuple):
         """The value's z-score."""
         return (value - F.lit(self.center)) / F.lit(self.spread)
 
+    def coarsened(self) -> Scaling:
+        """Nearly the same scaling, without the digits that depend on the order of summing."""
+        unit = float(f"{self.spread:.6e}")
+        return Scaling(round(self.center / unit, 3) * unit, unit)
+
 
 def scaling_aggregate(value: Column) -> Column:
     """Aggregate: a struct of the mean and population standard deviation, 1 for a constant."""
@@ -91,6 +97,24 @@ def fit_scaling(df: DataFrame, columns: Sequence[str]) -> dict[str, Scaling]:
     return {name: Scaling(*found) for name, found in zip(columns, fitted)}
 
 
+def fit_repeatable_scaling(df: DataFrame, columns: Sequence[str]) -> dict[str, Scaling]:
+    """``fit_scaling`` with a second scan that makes even the last bits independent of row order.
+
+    Training amplifies any difference in its input, so it could not be repeated otherwise.
+    """
+    scalings = fit_scaling(df, columns)
+    frames = {name: scaling.coarsened() for name, scaling in scalings.items() if scaling.center is not None}
+    if not frames:
+        return scalings
+    mean = statistics.repeatable_mean
+    moments = [F.struct(statistics.is_constant(z), mean(z), mean(z * z)) for z in map(named, frames)]
+    found = apply_scaling(df, frames).agg(*moments).collect()[0]
+    for (name, (origin, unit)), (is_constant, first, second) in zip(frames.items(), found):
+        if not is_constant:
+            scalings[name] = Scaling(origin + first * unit, math.sqrt(second - first**2) * unit)
+    return scalings
+
+
 def apply_scaling(df: DataFrame, scalings: Mapping[str, Scaling]) -> DataFrame:
     """Z-score columns in place. Missing stays missing."""
     return df.withColumns({name: scaling.apply(finite(name)) for name, scaling in scalings.items()})

@@ -31,9 +31,15 @@ def one_slice_per_task(sliced: DataFrame) -> DataFrame:
     return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
 
 
+def all_slices(keys: Sequence[str]) -> WindowSpec:
+    """In a table with one row per group and slice: the group's slices, at most a few per task."""
+    # Without keys all summaries form one group. Naming it spares the log a false alarm.
+    return Window.partitionBy(*keys or [F.col(SLICE) >= 0])
+
+
 def earlier_slices(keys: Sequence[str]) -> WindowSpec:
-    """In a table with one row per group and slice: the group's slices before this one."""
-    return Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    """Those of ``all_slices`` that come before this one."""
+    return all_slices(keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def total_before(name: str, window: WindowSpec) -> Column:
@@ -57,7 +63,7 @@ def number_slices(ordered: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
         .withColumns({
             "_earlier": total_before("_rows", earlier_slices(keys)),
-            "group_size": F.sum("_rows").over(Window.partitionBy(*keys)),
+            "group_size": F.sum("_rows").over(all_slices(keys)),
         })
     )
     return (
@@ -84,7 +90,7 @@ def with_running_totals(
             SLICE,
             F.lit(True).alias("_opens"),
             *[total_before(name, earlier_slices(keys)).alias(name) for name in counts],
-            *[F.sum(name).over(Window.partitionBy(*keys)).alias(f"total_{name}") for name in counts],
+            *[F.sum(name).over(all_slices(keys)).alias(f"total_{name}") for name in counts],
         )
     )
     so_far = (

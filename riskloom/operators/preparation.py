@@ -1,14 +1,14 @@
 """Fitting a whole recipe at once, and applying the fitted state to any rows.
 
 One selection finds the quantiles of all columns, for fences and bins alike. One scan then counts
-the outliers and another finds the scalings; no row is shuffled. Applying the state is a projection
+the outliers and two find the scalings; no row is shuffled. Applying the state is a projection
 of literals, so it also works on streams.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -105,6 +105,17 @@ class Preparation:
 
 def fit_preparation(df: DataFrame, recipe: Recipe, strict: bool = True) -> Preparation:
     """Fit caps, bin edges and scalings. With ``strict``, repeated bin edges are an error."""
+    unscaled = fit_caps_and_edges(df, recipe, strict)
+    to_scale = [name for name in recipe.numeric_features if name not in recipe.unscaled]
+    scaled = {
+        name: unscaled.states[name]._replace(**scaling._asdict())
+        for name, scaling in features.fit_repeatable_scaling(unscaled.derive(df), to_scale).items()
+    }
+    return replace(unscaled, states=unscaled.states | scaled)
+
+
+def fit_caps_and_edges(df: DataFrame, recipe: Recipe, strict: bool = True) -> Preparation:
+    """The part of ``fit_preparation`` that ``derive`` needs. The result scales nothing."""
     require_columns(df, recipe.inputs, numeric=True)
     wanted = {name: list(FENCE_QUANTILES) for name in recipe.inputs}
     for binning in recipe.binnings:
@@ -128,10 +139,7 @@ def fit_preparation(df: DataFrame, recipe: Recipe, strict: bool = True) -> Prepa
         name: FeatureState(*caps.get(name, (None, None)), edges.get(name, ()), center=0.0, spread=1.0)
         for name in recipe.numeric_features
     }
-    to_scale = [name for name in states if name not in recipe.unscaled]
-    scalings = features.fit_scaling(Preparation(recipe, states).derive(df), to_scale)
-    scaled = {name: states[name]._replace(**scaling._asdict()) for name, scaling in scalings.items()}
-    return Preparation(recipe, states | scaled, fences)
+    return Preparation(recipe, states, fences)
 
 
 def cap_and_scale_within(
@@ -186,7 +194,7 @@ def drift_report(df: DataFrame, preparation: Preparation, keys: Sequence[str]) -
     views = {}
     for name in preparation.recipe.measures:
         state, value = preparation.states[name], finite(name)
-        capped = state.capped(value)
+        capped = clip(value, state.cap_low, state.cap_high)
         in_top_bin = capped > state.edges[-1] if state.edges else F.lit(None)
         views[name] = F.struct(
             (capped != value).alias("outside"),

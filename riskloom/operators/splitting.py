@@ -137,7 +137,7 @@ def _deal(
     cuts = selector.select(starts)
     part = F.lit(0)
     for name, rank in starts:
-        cut, in_stratum = cuts[name, rank], stratum.eqNullSafe(F.lit(name))
+        cut, in_stratum = cuts[name, rank], F.equal_null(stratum, F.lit(name))
         beyond = number >= cut.low
         if rank > cut.below:
             # The cut falls between rows that drew the same number, so their keys decide.

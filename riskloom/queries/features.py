@@ -66,14 +66,14 @@ def interaction(spark: SparkSession, tables: str) -> DataFrame:
 def derive_features(spark: SparkSession, tables: str) -> DataFrame:
     """Weight quartile, exercise level and income quartile, from the capped measures."""
     raw = health_records(spark, tables)
-    derived = preparation.fit_preparation(raw, RECIPE).derive(raw)
+    derived = preparation.fit_caps_and_edges(raw, RECIPE).derive(raw)
     return derived.select(KEY, "weight_category", "exercise_level", "income_category")
 
 
 def category_positive_rates(spark: SparkSession, tables: str) -> DataFrame:
     """The positive rate by weight quartile and income quartile."""
     raw = health_records(spark, tables)
-    return job.category_positive_rates(raw, preparation.fit_preparation(raw, RECIPE, strict=False))
+    return job.category_positive_rates(raw, preparation.fit_caps_and_edges(raw, RECIPE, strict=False))
 
 
 def standardize_features(spark: SparkSession, tables: str) -> DataFrame:

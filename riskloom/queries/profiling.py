@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import correlation, profiling
 from riskloom.operators.cleaning import clean_features
 from riskloom.operators.features import interaction
-from riskloom.operators.preparation import fit_preparation
+from riskloom.operators.preparation import fit_caps_and_edges
 from riskloom.plans import preparation as job
 from riskloom.queries.inputs import health_records
 from riskloom.runtime import use_all_cores
@@ -97,7 +97,7 @@ def wide_correlation_matrix(spark: SparkSession, tables: str) -> DataFrame:
 def target_correlations(spark: SparkSession, tables: str) -> DataFrame:
     """The capped features, ranked by their correlation with the label."""
     raw = health_records(spark, tables)
-    return job.capped_correlations(raw, fit_preparation(raw, RECIPE, strict=False))
+    return job.capped_correlations(raw, fit_caps_and_edges(raw, RECIPE, strict=False))
 
 
 def top_correlates(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     # Iterative jobs run the same plans again and again; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Loading ICU takes every JVM seconds, and the JDK lower-cases file names just as well.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every Column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

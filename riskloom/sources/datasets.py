@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -105,9 +105,11 @@ class Datasets:
         )
 
     def report_errors(self, path: str) -> None:
-        """Write the table of unreadable files and log where it is."""
-        self.errors.write.parquet(path)
-        _log.info("unreadable files are listed in %s", path)
+        """Write the table of unreadable files and, if there are any, log where it is."""
+        written = Observation()
+        self.errors.observe(written, F.count("*").alias("files")).write.parquet(path)
+        if count := written.get.get("files"):
+            _log.warning("%d files cannot be read; they are listed with their errors in %s", count, path)
 
 
 def load_datasets(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> Datasets:

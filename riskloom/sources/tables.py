@@ -58,7 +58,8 @@ def stream_table(
     if not storage.is_folder(spark, path):
         # The file source takes a folder or a pattern, but not the plain name of a single file.
         path = posixpath.join(folder, f"{{{name}}}.parquet")
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark would pass over a delivered file that is dated a week before the newest.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

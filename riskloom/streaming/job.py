@@ -6,7 +6,9 @@ still count exactly once, so state is kept for good, in RocksDB rather than on t
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,6 +22,22 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_settings_lock = threading.Lock()
+
+
+@contextmanager
+def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in what the session leaves unset, just long enough for a starting query to copy it."""
+    with _settings_lock:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
 
 class StreamingJob:
     """A stream with its checkpoint and tables under ``folder``, from where it also restarts.
@@ -38,16 +56,8 @@ class StreamingJob:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        conf = self.spark.conf
-        # A query copies the settings as it starts, so the session can have its own back at once.
-        unset = [name for name in _STATE_STORE if conf.get(name, None) is None]
-        for name in unset:
-            conf.set(name, _STATE_STORE[name])
-        try:
+        with _default_settings(self.spark, _STATE_STORE):
             return writer.trigger(**self._trigger).start()
-        finally:
-            for name in unset:
-                conf.unset(name)
 
     def _for_each_batch(
         self, changes: DataFrame, handle: Callable[[DataFrame, int], object]

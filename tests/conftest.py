@@ -14,6 +14,11 @@ def spark(tmp_path_factory):
     session = build_session("local[*]", {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs gain more from quick compilation than from well-optimised code.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+        ),
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from UTC, so that a result that leans on the session's time zone shows it.
         "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -1,12 +1,18 @@
 """Helpers for comparing results."""
 
+import importlib
 import math
+import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
+import pytest
+
+import riskloom.queries
 
 
 @contextmanager
@@ -22,6 +28,23 @@ def settings(spark, changes):
             spark.conf.set(name, value)
 
 
+def run_queries(spark, tables, queries):
+    """Run queries side by side, as small ones leave most cores idle. Gives each one's future table."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {query: pool.submit(lambda run: run(spark, tables).toArrow(), query) for query in queries}
+
+
+def stated_queries():
+    """A test case for each query that has SQL beside it: the function and the statement."""
+    for found in pkgutil.iter_modules(riskloom.queries.__path__, "riskloom.queries."):
+        if found.name.endswith("_sql") and not found.name.endswith("inputs_sql"):
+            module = importlib.import_module(found.name.removesuffix("_sql"))
+            for name, statement in vars(importlib.import_module(found.name)).items():
+                query = getattr(module, name.lower(), None)
+                if name.isupper() and getattr(query, "__module__", None) == module.__name__:
+                    yield pytest.param(query, statement, id=name.lower())
+
+
 def run_sql(tables, statement):
     """A statement's result as an Arrow table, with each Parquet table in the folder as a view."""
     with duckdb.connect() as connection:
