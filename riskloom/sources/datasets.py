@@ -12,10 +12,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskloom.functions.parsing import inferred_type, parse_boolean, without_missing_tokens
 from riskloom.operators.joins import attach_group_facts, side_by_side
-from riskloom.runtime import checkpoint, materialize, ship_package, use_all_cores
+from riskloom.runtime import checkpoint, checkpoint_and_measure, materialize, ship_package, use_all_cores
 from riskloom.sources import decoding
 
 PIECE_BYTES = 64 * 1024 * 1024
+MIN_PIECE_BYTES = 1024 * 1024
+
+# Every piece of a file that is held in a table carries a copy of its content.
+MAX_CONTENT_COPIES = 16
 
 _PIECE = ["path", "start", "end"]
 _log = logging.getLogger(__name__)
@@ -115,16 +119,18 @@ class Datasets:
 def load_datasets(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> Datasets:
     """Decode catalogued files once, into the shared folder. A bad file spoils only itself.
 
-    Files are taken from the ``content`` column if there is one. Otherwise they are read from their
-    paths, and a large CSV or Parquet file is cut into pieces for many tasks.
+    Files are taken from the ``content`` column if there is one, and else read from their paths.
+    A CSV or Parquet file that is too much for one task is cut into pieces for many.
     """
-    if "content" in files.columns:
-        whole = files.select(
-            "path", "file_format", F.lit(0).alias("start"), F.col("n_bytes").alias("end"), "content"
-        )
-        summaries, rows = _decode(use_all_cores(whole))
+    total, largest = (size or 0 for size in files.agg(F.sum("n_bytes"), F.max("n_bytes")).collect()[0])
+    n_tasks = max(files.sparkSession.sparkContext.defaultParallelism, total // piece_bytes)
+    piece_bytes = min(piece_bytes, max(total // n_tasks, MIN_PIECE_BYTES))
+    if largest > piece_bytes:
+        summaries, rows = _decode_in_pieces(files, piece_bytes, n_tasks)
     else:
-        summaries, rows = _decode_in_pieces(files, piece_bytes)
+        whole = files.withColumns({"start": F.lit(0), "end": F.col("n_bytes")})
+        is_read_already = "content" in files.columns
+        summaries, rows = _decode(use_all_cores(whole) if is_read_already else whole.repartition(n_tasks))
     readable = F.col("error").isNull()
     facts = [F.when(readable, F.col(n)).alias(n) for n in ("n_rows", "column_names", "declared_types")]
     return Datasets(
@@ -136,7 +142,8 @@ def load_datasets(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> Datasets:
 def _decode(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The summary of each piece, and its rows numbered from 1."""
     ship_package(pieces.sparkSession)
-    records = pieces.mapInArrow(decoding.decode_pieces, from_arrow_schema(decoding.RECORD))
+    needed = [name for name in (*_PIECE, "file_format", "content") if name in pieces.columns]
+    records = pieces.select(needed).mapInArrow(decoding.decode_pieces, from_arrow_schema(decoding.RECORD))
     cells = F.when(F.col("path").endswith(".parquet"), F.col("cells")).otherwise(
         F.transform("cells", without_missing_tokens)
     )
@@ -148,36 +155,36 @@ def _decode(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _decode_in_pieces(files: DataFrame, piece_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The summary of each file, and its rows numbered across its pieces."""
-    spark = files.sparkSession
-    total_bytes = files.agg(F.sum("n_bytes")).collect()[0][0] or 0
-    n_tasks = max(spark.sparkContext.defaultParallelism, total_bytes // piece_bytes)
+def _cut(files: DataFrame, piece_bytes: int) -> DataFrame:
+    """One row per file and byte range. A workbook, which has at most a million rows, stays whole."""
+    size, step = F.col("n_bytes"), F.lit(piece_bytes)
+    if "content" in files.columns:
+        step = F.greatest(step, F.ceil(size / MAX_CONTENT_COPIES))
+    step = F.when(F.col("file_format") == "xlsx", size + 1).otherwise(step)
+    starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), step)
+    return files.withColumn("start", F.explode(starts)).withColumn("end", F.col("start") + step)
 
-    def decode(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-        file_format = F.substring_index("path", ".", -1).alias("file_format")
-        return _decode(pieces.select(*_PIECE, file_format).repartition(n_tasks, "path", "start"))
 
-    size = F.col("n_bytes")
-    step = F.when(F.col("file_format") == "xlsx", size + 1).otherwise(piece_bytes)
-    starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), step)
-    pieces = files.withColumn("start", F.explode(starts)).withColumn("end", F.col("start") + step)
-    summaries, rows = decode(pieces)
+def _decode_in_pieces(files: DataFrame, piece_bytes: int, n_tasks: int) -> tuple[DataFrame, DataFrame]:
+    """The summary of each file, and its rows numbered across its pieces.
 
-    # A CSV piece begins at a line break, which may lie inside a quoted cell. The piece before it
-    # then ends in the middle of a row, and the two are decoded again as one.
+    A CSV piece begins at a line break, which may lie inside a quoted cell. The piece before it then
+    ends in the middle of a row, and the two are decoded again as one, until no such cut is left.
+    """
+    summaries, rows = _decode(_cut(files, piece_bytes).repartition(n_tasks))
     earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     while True:
         linked = summaries.withColumn("link", F.count_if(~F.col("ends_mid_row")).over(earlier))
         linked = linked.withColumn("alone", F.count("*").over(Window.partitionBy("path", "link")) == 1)
+        linked, (n_linked,) = checkpoint_and_measure(linked, F.count_if(~F.col("alone")))
+        summaries = linked.where("alone").drop("link", "alone")
+        if not n_linked:
+            break
         merged = linked.where(~F.col("alone")).groupBy("path", "link").agg(
             F.min("start").alias("start"), F.max("end").alias("end")
         )
-        if merged.isEmpty():
-            break
-        new_summaries, new_rows = decode(merged)
-        summaries = checkpoint(linked.where("alone").drop("link", "alone").unionByName(new_summaries))
-        rows = rows.unionByName(new_rows)
+        new_summaries, new_rows = _decode(attach_group_facts(files, merged, ["path"]).repartition(n_tasks))
+        summaries, rows = summaries.unionByName(new_summaries), rows.unionByName(new_rows)
 
     offsets = summaries.select(*_PIECE, F.sum("n_rows").over(earlier).alias("offset"))
     rows = attach_group_facts(rows, offsets, _PIECE)

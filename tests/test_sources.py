@@ -20,8 +20,12 @@ from tests.sample_files import parquet_bytes, sheet_rows, workbook_bytes, write_
 from tests.support import assert_same_rows, column, settings
 
 
+def file_table(spark, files):
+    return data_files(spark.createDataFrame(files.items(), "path string, content binary"))
+
+
 def decode(spark, files):
-    return load_datasets(data_files(spark.createDataFrame(files.items(), "path string, content binary")))
+    return load_datasets(file_table(spark, files))
 
 
 def contents(datasets):
@@ -148,8 +152,8 @@ def test_parquet_keeps_its_declared_types(spark):
     ]}
 
 
-@pytest.mark.parametrize("piece_bytes", [64, 1000])
-def test_large_files_read_in_pieces_equal_files_read_whole(spark, tmp_path, piece_bytes):
+@pytest.mark.parametrize(("source", "piece_bytes"), [("folder", 64), ("folder", 1000), ("table", 64)])
+def test_large_files_read_in_pieces_equal_files_read_whole(spark, tmp_path, source, piece_bytes):
     notes = ["plain", '"a,b,c,d\n\nsecond ""line"""', "5'10\"", "é体", '"' + "long\n" * 30 + '"']
     text = "no,note\n" + "".join(f"{no},{notes[no % 7 % 5]}\n" for no in range(60))
     files = {
@@ -159,8 +163,9 @@ def test_large_files_read_in_pieces_equal_files_read_whole(spark, tmp_path, piec
         "sheet.xlsx": workbook_bytes(sheet_rows([["no"], [1], [2]])),
     }
     write_files(tmp_path, files)
-    whole = decode(spark, {f"{tmp_path}/{name}": content for name, content in files.items()})
-    pieces = load_datasets(data_files(list_files(spark, [str(tmp_path)])), piece_bytes)
+    table = file_table(spark, {f"{tmp_path}/{name}": content for name, content in files.items()})
+    listed = table if source == "table" else data_files(list_files(spark, [str(tmp_path)]))
+    whole, pieces = load_datasets(table), load_datasets(listed, piece_bytes)
     assert_same_rows(pieces.files, whole.files)
     assert contents(pieces) == contents(whole) and len(contents(whole)) == 3
 
