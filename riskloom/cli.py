@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import screening
 from riskloom.learning.options import TrainingOptions
+from riskloom.operators.cleaning import select_numeric
 from riskloom.plans import training
 from riskloom.plans.consolidation import ConsolidatedTable
 from riskloom.plans.exploration import explore
@@ -51,7 +52,8 @@ def _consolidate(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _prepare(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    prepare(read_raw(spark, arguments.raw), arguments.output, **_preparation_options(arguments))
+    raw = read_raw(spark, arguments.raw)
+    prepare(raw, arguments.output, **_preparation_options(raw, arguments))
     for name in ("ranges", "outliers", "splits", "correlations", "summary"):
         path = f"{current_path(spark, arguments.output)}/reports/{name}"
         _show(path, spark.read.parquet(path))
@@ -70,12 +72,9 @@ def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _prepare_and_train(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    raw = read_raw(spark, arguments.raw)
     result = training.prepare_and_train(
-        read_raw(spark, arguments.raw),
-        arguments.output,
-        arguments.run_name,
-        arguments.options,
-        **_preparation_options(arguments),
+        raw, arguments.output, arguments.run_name, arguments.options, **_preparation_options(raw, arguments)
     )
     _show(f"run {result.run_id}", result.record())
 
@@ -86,9 +85,10 @@ def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _show("scores", score_forms(forms, model, arguments.output))
 
 
-def _preparation_options(arguments: argparse.Namespace) -> dict:
+def _preparation_options(raw: DataFrame, arguments: argparse.Namespace) -> dict:
+    known = [screening.KEY, screening.LABEL, *screening.FEATURES, *arguments.ignore]
     return {
-        "recipe": replace(screening.RECIPE, unscaled=tuple(arguments.extra_features)),
+        "recipe": replace(screening.RECIPE, unscaled=tuple(select_numeric(raw, exclude=known).columns)),
         "fit_on": arguments.fit_on,
         "test_share": arguments.test_share,
     }
@@ -96,7 +96,7 @@ def _preparation_options(arguments: argparse.Namespace) -> dict:
 
 def _show(title: str, table: DataFrame) -> None:
     print(title)
-    table.show(truncate=40)
+    table.orderBy(*table.columns[:3]).show(truncate=100)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -107,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     raw.add_argument("raw", help="a CSV, workbook or Parquet dataset, or the output of consolidate")
     raw.add_argument("--fit_on", choices=("all", "train"), default="all", help="rows to fit the features on")
     raw.add_argument("--test_share", type=float, default=0.2, help="default: %(default)s")
-    raw.add_argument("--extra_features", nargs="*", default=(), help="further columns to cap and keep")
+    raw.add_argument("--ignore", nargs="*", default=(), help="numeric columns that are no features")
 
     network = argparse.ArgumentParser(add_help=False)
     network.add_argument("--run_name", default=training.DEFAULT_RUN_NAME, help="default: %(default)s")

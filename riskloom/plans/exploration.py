@@ -30,13 +30,14 @@ def explore(
 
     Files whose name contains a keyword are profiled: ``previews``, ``profiles``, ``texts``,
     ``classes`` and ``correlations``. If no name does, every data file gets a short preview instead.
-    Either way ``columns`` lists what was found, and ``errors`` the files that could not be read.
+    Either way ``files`` and ``columns`` list what was found, and ``errors`` what could not be read.
     The roots are real folders, or paths in the table ``files``.
     """
     catalog = find_datasets(spark, roots, keywords, files)
     datasets = load_datasets(catalog.where("selected"))
     columns = datasets.columns
     reports = {
+        "files": lambda: catalog.select("path", "file_format", "matched", "selected"),
         "columns": lambda: columns,
         "errors": lambda: datasets.errors,
         "previews": lambda: dataset_reports.previews(datasets, PREVIEW_ROWS),

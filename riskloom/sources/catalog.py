@@ -30,7 +30,9 @@ def list_files(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     in one process, and would pass over empty files and names that start with a dot or underscore.
     """
     ship_package(spark)
-    folders = local_frame(spark, [(root.rstrip("/") or "/",) for root in roots], "path string")
+    # Tasks have working directories of their own, so relative paths are resolved here.
+    resolved = [root.rstrip("/") if ":/" in root else os.path.abspath(root) for root in roots]
+    folders = local_frame(spark, zip(resolved), "path string")
     levels = []
     while not levels or not folders.isEmpty():
         entries = materialize(
@@ -107,10 +109,8 @@ def find_datasets(
     A file is ``matched`` if its own name contains a keyword. The matched files are ``selected``,
     or all files if none matches.
     """
-    listed = list_files(spark, roots) if files is None else files
-    catalog = data_files(listed, roots).withColumn(
-        "matched", contains_any(F.col("file_name"), keywords)
-    )
+    listed = data_files(list_files(spark, roots)) if files is None else data_files(files, roots)
+    catalog = listed.withColumn("matched", contains_any(F.col("file_name"), keywords))
     nothing_matches = catalog.where("matched").isEmpty()
     return catalog.withColumn("selected", F.col("matched") | F.lit(nothing_matches))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,6 +22,8 @@ MIN_PIECE_BYTES = 1024 * 1024
 # Every piece of a file that is held in a table carries a copy of its content.
 MAX_CONTENT_COPIES = 16
 
+Keep = Callable[[DataFrame], DataFrame]
+
 _PIECE = ["path", "start", "end"]
 _log = logging.getLogger(__name__)
 
@@ -116,21 +119,22 @@ class Datasets:
             _log.warning("%d files cannot be read; they are listed with their errors in %s", count, path)
 
 
-def load_datasets(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> Datasets:
+def load_datasets(files: DataFrame, piece_bytes: int = PIECE_BYTES, keep: Keep = materialize) -> Datasets:
     """Decode catalogued files once, into the shared folder. A bad file spoils only itself.
 
     Files are taken from the ``content`` column if there is one, and else read from their paths.
-    A CSV or Parquet file that is too much for one task is cut into pieces for many.
+    A CSV or Parquet file that is too much for one task is cut into pieces for many. ``keep``
+    stores the decoded rows; unlike a table, a ``checkpoint`` is one that Spark can clean up by itself.
     """
     total, largest = (size or 0 for size in files.agg(F.sum("n_bytes"), F.max("n_bytes")).collect()[0])
     n_tasks = max(files.sparkSession.sparkContext.defaultParallelism, total // piece_bytes)
     piece_bytes = min(piece_bytes, max(total // n_tasks, MIN_PIECE_BYTES))
     if largest > piece_bytes:
-        summaries, rows = _decode_in_pieces(files, piece_bytes, n_tasks)
+        summaries, rows = _decode_in_pieces(files, piece_bytes, n_tasks, keep)
     else:
         whole = files.withColumns({"start": F.lit(0), "end": F.col("n_bytes")})
-        is_read_already = "content" in files.columns
-        summaries, rows = _decode(use_all_cores(whole) if is_read_already else whole.repartition(n_tasks))
+        spread = use_all_cores(whole) if "content" in files.columns else whole.repartition(n_tasks)
+        summaries, rows = _decode(spread, keep)
     readable = F.col("error").isNull()
     facts = [F.when(readable, F.col(n)).alias(n) for n in ("n_rows", "column_names", "declared_types")]
     return Datasets(
@@ -139,7 +143,7 @@ def load_datasets(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> Datasets:
     )
 
 
-def _decode(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _decode(pieces: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
     """The summary of each piece, and its rows numbered from 1."""
     ship_package(pieces.sparkSession)
     needed = [name for name in (*_PIECE, "file_format", "content") if name in pieces.columns]
@@ -147,7 +151,7 @@ def _decode(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     cells = F.when(F.col("path").endswith(".parquet"), F.col("cells")).otherwise(
         F.transform("cells", without_missing_tokens)
     )
-    records = materialize(records.withColumn("cells", cells))
+    records = keep(records.withColumn("cells", cells))
     is_row = F.col("row_no").isNotNull()
     return (
         records.where(~is_row).drop("row_no", "cells"),
@@ -165,13 +169,15 @@ def _cut(files: DataFrame, piece_bytes: int) -> DataFrame:
     return files.withColumn("start", F.explode(starts)).withColumn("end", F.col("start") + step)
 
 
-def _decode_in_pieces(files: DataFrame, piece_bytes: int, n_tasks: int) -> tuple[DataFrame, DataFrame]:
+def _decode_in_pieces(
+    files: DataFrame, piece_bytes: int, n_tasks: int, keep: Keep
+) -> tuple[DataFrame, DataFrame]:
     """The summary of each file, and its rows numbered across its pieces.
 
     A CSV piece begins at a line break, which may lie inside a quoted cell. The piece before it then
     ends in the middle of a row, and the two are decoded again as one, until no such cut is left.
     """
-    summaries, rows = _decode(_cut(files, piece_bytes).repartition(n_tasks))
+    summaries, rows = _decode(_cut(files, piece_bytes).repartition(n_tasks), keep)
     earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     while True:
         linked = summaries.withColumn("link", F.count_if(~F.col("ends_mid_row")).over(earlier))
@@ -183,7 +189,8 @@ def _decode_in_pieces(files: DataFrame, piece_bytes: int, n_tasks: int) -> tuple
         merged = linked.where(~F.col("alone")).groupBy("path", "link").agg(
             F.min("start").alias("start"), F.max("end").alias("end")
         )
-        new_summaries, new_rows = _decode(attach_group_facts(files, merged, ["path"]).repartition(n_tasks))
+        pieces = attach_group_facts(files, merged, ["path"])
+        new_summaries, new_rows = _decode(pieces.repartition(n_tasks), keep)
         summaries, rows = summaries.unionByName(new_summaries), rows.unionByName(new_rows)
 
     offsets = summaries.select(*_PIECE, F.sum("n_rows").over(earlier).alias("offset"))

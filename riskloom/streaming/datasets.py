@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.parsing import contains_any
 from riskloom.operators.dataset_reports import shapes
+from riskloom.runtime import checkpoint
 from riskloom.sources.catalog import data_files
 from riskloom.sources.datasets import load_datasets
 from riskloom.sources.versions import KeyedTable
@@ -35,6 +36,7 @@ class DatasetCatalogue(StreamingJob):
 
         def add(arrived: DataFrame, batch: int) -> None:
             matched = contains_any(F.substring_index("path", "/", -1), keywords)
-            self.table.upsert(shapes(load_datasets(arrived)).withColumn("matched", matched), batch)
+            datasets = load_datasets(arrived, keep=checkpoint)
+            self.table.upsert(shapes(datasets).withColumn("matched", matched), batch)
 
         return self._for_each_batch(data_files(files, roots), add)

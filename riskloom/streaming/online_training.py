@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,19 @@ from riskloom.streaming.job import StreamingJob, store_changes
 from riskloom.streaming.outcomes import with_current_label
 
 
+class _ModelVersion(NamedTuple):
+    number: int
+    n_examples: int
+    learner: Learner
+
+    def to_record(self) -> dict:
+        return self.learner.network.to_record() | {
+            "model_version": self.number,
+            "n_examples": self.n_examples,
+            "state": self.learner.to_vector().tobytes(),
+        }
+
+
 class OnlineTraining(StreamingJob):
     """Scores each form once, then learns from it when its diagnosis is known.
 
@@ -85,38 +99,33 @@ class OnlineTraining(StreamingJob):
         new_forms = now.join(known, KEY, "anti")
         lessons = now.dropna(subset="label").join(known, [KEY, "label"], "anti")
 
-        learnt_at = self._period(F.greatest("received_at", "reported_at"))
-        stage_ends = self._stage_ends(lessons, learnt_at)
-
-        def stages_before(period: Column) -> Column:
-            return sum(((period > end).cast("int") for end in stage_ends), F.lit(0))
-
-        version, n_examples, learner = self._latest_model(batch)
-        learners, updates = [learner], []
+        learnt_in = self._period(F.greatest("received_at", "reported_at"))
+        stage_ends = self._stage_ends(lessons, learnt_in)
+        versions = [self._version_before(batch)]
         if stage_ends:
-            staged = lessons.withColumn("group", stages_before(learnt_at))
-            with Shards(staged, KEY, self._options.batch_size, self._options.seed, 1.0) as shards:
-                for stage, layout in shards.layouts.items():
-                    step = version + stage
-                    options = replace(self._options, epochs=step + 1)
-                    (outcome,) = run_pass(shards, [Assignment(stage, options, learner, step)])
-                    learner, n_examples = learner.with_vector(outcome.state), n_examples + layout.n_fit
-                    learners.append(learner)
-                    updates.append(
-                        {"model_version": step + 1, "n_examples": n_examples}
-                        | {"state": outcome.state.tobytes(), **learner.network.to_record()}
-                    )
-        self.models.upsert(local_frame(self.spark, updates, self.models.schema).coalesce(1), batch)
-
-        staged_forms = new_forms.withColumn("stage", stages_before(self._period(F.col("received_at"))))
-        scored = score_with_own(staged_forms, [each.network for each in learners], self._features, "stage")
-        self.table.upsert(scored.withColumn("model_version", F.col("stage") + version), batch)
+            versions += self._learn(versions[0], lessons.withColumn("group", _stage(learnt_in, stage_ends)))
+        records = [version.to_record() for version in versions[1:]]
+        self.models.upsert(local_frame(self.spark, records, self.models.schema).coalesce(1), batch)
+
+        staged = new_forms.withColumn("stage", _stage(self._period(F.col("received_at")), stage_ends))
+        networks = [version.learner.network for version in versions]
+        scored = score_with_own(staged, networks, self._features, "stage")
+        self.table.upsert(scored.withColumn("model_version", versions[0].number + F.col("stage")), batch)
+
+    def _learn(self, version: _ModelVersion, lessons: DataFrame) -> Iterator[_ModelVersion]:
+        """One pass over each stage's examples in turn, each giving a new version."""
+        with Shards(lessons, KEY, self._options.batch_size, self._options.seed, fit_share=1.0) as shards:
+            for stage, layout in shards.layouts.items():
+                assignment = Assignment(stage, self._options, version.learner, version.number)
+                learner = version.learner.with_vector(run_pass(shards, [assignment])[0].state)
+                version = _ModelVersion(version.number + 1, version.n_examples + layout.n_fit, learner)
+                yield version
 
     def _period(self, moment: Column) -> Column:
         return F.floor(F.unix_seconds(moment) / self._period_seconds)
 
     def _stage_ends(self, lessons: DataFrame, period: Column) -> list[int]:
-        """The last period of each update.
+        """The last period of each update. Only one count per calendar period is collected.
 
         Neighbouring periods are merged until an update has a full mini-batch and a batch has at
         most ``MAX_GROUPS`` updates. A lone example cannot be batch-normalised and gives no update.
@@ -134,10 +143,15 @@ class OnlineTraining(StreamingJob):
                 gathered = 0
         return ends
 
-    def _latest_model(self, batch: int) -> tuple[int, int, Learner]:
+    def _version_before(self, batch: int) -> _ModelVersion:
         stored = self.models.read(before=batch).select("model_version", "n_examples", "state")
         latest = stored.orderBy(F.desc("model_version")).first()
         if latest is None:
-            return 0, 0, self._first_learner
+            return _ModelVersion(0, 0, self._first_learner)
         learner = self._first_learner.with_vector(np.frombuffer(latest.state))
-        return latest.model_version, latest.n_examples, learner
+        return _ModelVersion(latest.model_version, latest.n_examples, learner)
+
+
+def _stage(period: Column, stage_ends: Sequence[int]) -> Column:
+    """The number of stages that have ended before a period."""
+    return sum(((period > end).cast("int") for end in stage_ends), F.lit(0))

@@ -2,6 +2,7 @@
 
 import io
 import math
+import os
 from datetime import date
 from decimal import Decimal
 from types import SimpleNamespace
@@ -51,7 +52,7 @@ def roots(tmp_path):
         "b_old/diab.csv": b"x\n1\n",
     })
     (tmp_path / "a/loop").symlink_to(tmp_path / "a")
-    return [f"{tmp_path}/a/", f"file://{tmp_path}/b", f"{tmp_path}/absent"]
+    return [os.path.relpath(tmp_path / "a") + "/", f"file://{tmp_path}/b", f"{tmp_path}/absent"]
 
 
 def test_folders_are_searched_at_any_depth_for_matching_names(spark, roots):
@@ -80,7 +81,8 @@ def test_exploration_reports_bad_files_and_carries_on(spark, roots, tmp_path):
 
 def test_without_a_match_every_file_is_previewed(spark, roots, tmp_path):
     reports = explore(spark, roots, f"{tmp_path}/out", keywords=["insulin"])
-    assert reports.keys() == {"columns", "errors", "previews"} and reports["previews"].count() == 6
+    assert reports.keys() == {"files", "columns", "errors", "previews"}
+    assert reports["files"].count() == reports["previews"].count() == 6
     other = reports["previews"].where("path LIKE '%other.csv'").first()
     assert (other.n_rows, other.first_rows) == (4, [["1"], ["2"], ["3"]])
 
