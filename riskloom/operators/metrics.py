@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import classification as C
-from riskloom.functions.columns import finite, named, whole_quotient
+from riskloom.functions.columns import clip, finite, named, whole_quotient
 from riskloom.operators import ordering
 from riskloom.operators.joins import join_groups, side_by_side
 from riskloom.operators.ordering import SLICE
@@ -179,6 +179,41 @@ def roc_curve(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def auc_interval(scored: DataFrame, keys: Sequence[str] = (), z: float = 1.96) -> DataFrame:
+    """The AUC with its standard error (DeLong et al., 1988) and an interval of ``z`` such errors.
+
+    The error is null unless both classes have at least two rows.
+    """
+    tallies = ordering.with_running_totals(
+        _tallies(scored, keys, F.col("logit")), keys, ["score"], ["n_positive", "n_negative"]
+    )
+
+    def placement(own: str, other: str) -> tuple[Column, Column]:
+        """Over one class's rows: the mean share of the other class below, and that mean's variance."""
+        share = F.try_divide(F.col(f"running_{other}") - F.col(other) / 2, F.col(f"total_{other}"))
+        mean, square = (F.try_divide(F.sum(F.col(own) * x), F.sum(own)) for x in (share, share * share))
+        return mean, F.try_divide(F.abs(square - mean * mean), F.sum(own) - 1)
+
+    auc, variance = placement("n_positive", "n_negative")
+    error = F.sqrt(variance + placement("n_negative", "n_positive")[1])
+    return tallies.groupBy(*keys).agg(
+        auc.alias("roc_auc"),
+        error.alias("std_error"),
+        clip(auc - z * error, 0.0, 1.0).alias("auc_low"),
+        clip(auc + z * error, 0.0, 1.0).alias("auc_high"),
+    )
+
+
+def calibration(scored: DataFrame, keys: Sequence[str] = (), n_bands: int = 10) -> DataFrame:
+    """Per ``band`` of probability, from 0: the mean predicted risk beside the observed one."""
+    band = F.least(F.floor(F.col("probability") * n_bands), F.lit(n_bands - 1)).cast("int")
+    return classify(scored).groupBy(*keys, band.alias("band")).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("positive_rate"),
+    )
+
+
 def threshold_sweep(
     scored: DataFrame, keys: Sequence[str] = (), percents: Sequence[int] = range(5, 100, 5)
 ) -> DataFrame:

@@ -47,6 +47,16 @@ def approx_roc_auc(spark: SparkSession, tables: str) -> DataFrame:
     return metrics.approx_roc_auc(logged_logits(spark, tables), BY_RUN)
 
 
+def run_auc_intervals(spark: SparkSession, tables: str) -> DataFrame:
+    """Each run's AUC with a 95% interval, to tell a better model from a luckier test set."""
+    return metrics.auc_interval(logged_logits(spark, tables), BY_RUN)
+
+
+def run_calibration(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each run's probabilities can be read as risks: predicted against observed, by tenth."""
+    return metrics.calibration(logged_logits(spark, tables), BY_RUN)
+
+
 def run_roc_curves(spark: SparkSession, tables: str) -> DataFrame:
     """Each run's full ROC and precision-recall curves."""
     return metrics.roc_curve(logged_logits(spark, tables), BY_RUN)

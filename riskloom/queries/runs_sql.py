@@ -28,6 +28,11 @@ RUN_ROC_AUC = f"""
     SELECT run_id, tp + fn AS n_positive, fp + tn AS n_negative, roc_auc
     FROM {quality(USABLE_LOGITS, 'run_id')}"""
 
+RUN_CALIBRATION = f"""
+    SELECT run_id, least(floor(10 * p), 9)::INT AS band, count(*) AS n_rows,
+        avg(p) AS mean_probability, avg(label) AS positive_rate
+    FROM (SELECT *, {probability()} AS p FROM {USABLE_LOGITS}) GROUP BY run_id, band"""
+
 RUN_ROC_CURVES = f"""
     SELECT DISTINCT run_id, dense_rank() OVER downwards AS point_no, logit AS threshold_logit,
         (sum(label) OVER downwards)::BIGINT AS tp, (sum(1 - label) OVER downwards)::BIGINT AS fp,

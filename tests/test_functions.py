@@ -23,6 +23,7 @@ def test_decimal_literals_are_numbers(spark):
 
 
 def test_everything_else_is_no_number(spark):
+    # Mistyped cells, made up for the test.
     texts = [
         None, "", " ", "abc", "1d", "2f", "1,000", "0x1F", "0x1p3", "inf", "Infinity", "NaN", "1e999",
         "180 lb", "１２", "1 2", ".", "-", "1e", "5\n", "\t5", "9" * 50_000 + "x",

@@ -68,6 +68,22 @@ def test_auc_counts_every_pair_across_slices(scored, groups, many_slices):
     assert_same_rows(metrics.roc_auc(scored.withColumn("logit", F.cbrt("logit") + 1), ["run"]), expected)
 
 
+def test_the_aucs_error_follows_from_each_rows_share_of_won_pairs(scored, groups, many_slices):
+    expected = [("one class", None, None)]
+    for name, (labels, logits) in list(groups.items())[:3]:
+        wins = (np.sign(logits[labels == 1][:, None] - logits[labels == 0]) + 1) / 2
+        variance = sum(shares.var(ddof=1) / len(shares) for shares in (wins.mean(axis=0), wins.mean(axis=1)))
+        expected.append((name, wins.mean(), math.sqrt(variance)))
+    intervals = metrics.auc_interval(scored, ["run"])
+    assert_same_rows(intervals.select("run", "roc_auc", "std_error"), expected)
+
+
+def test_every_runs_interval_surrounds_its_exact_auc(spark, tables):
+    intervals = runs.run_auc_intervals(spark, tables)
+    assert_same_rows(*(df.select("run_id", "roc_auc") for df in (intervals, runs.run_roc_auc(spark, tables))))
+    assert all(0 <= r.auc_low <= r.roc_auc <= r.auc_high <= 1 for r in intervals.dropna().collect())
+
+
 def test_curves_count_the_rows_at_or_above_each_logit(scored, groups, many_slices):
     expected = [
         (name, no, float(edge), int(labels[logits >= edge].sum()), int((1 - labels)[logits >= edge].sum()))

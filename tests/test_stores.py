@@ -82,6 +82,7 @@ def test_loading_a_path_again_replaces_only_its_rows(spark, tmp_path):
     def load(files):
         table.load(load_datasets(data_files(spark.createDataFrame(files.items(), ["path", "content"]))))
 
+    # The faults in these files are made up for the test.
     load({
         "a.csv": b"y,x,x\n1,0.1,9\n2,junk,9\n",
         "b.xlsx": workbook_bytes(sheet_rows([["x", "y"], [0.1, 1]])),

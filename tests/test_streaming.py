@@ -15,6 +15,7 @@ from riskloom.streaming.forms import DailyProfile, FormScores, LatestRisk
 from riskloom.streaming.losses import StoppingMonitor
 from riskloom.streaming.online_training import OnlineTraining
 from riskloom.streaming.outcomes import LiveMetrics
+from tests.sample_files import write_files
 from tests.support import assert_same_rows, run_sql
 
 
@@ -107,6 +108,16 @@ def test_dataset_catalogue(spark, small_tables, inbox, tmp_path):
     assert_same_rows(job.table.read().drop("error"), streams.stream_new_datasets(spark, small_tables))
 
 
+def test_the_catalogue_can_watch_a_real_folder(spark, tmp_path):
+    job = DatasetCatalogue(spark, f"{tmp_path}/job")
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    for name, content in {"pima.csv": b"a,b\n1,\n", "deep/other.csv": b"a\n1\n2\n"}.items():
+        write_files(tmp_path / "mounted", {name: content})
+        reader = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", True)
+        job.start(reader.load(f"{tmp_path}/mounted"), None, DATASET_KEYWORDS).awaitTermination()
+    assert_same_rows(job.table.read().select("matched", "n_rows", "n_missing"), [(True, 1, 1), (False, 2, 0)])
+
+
 def test_online_training_is_not_changed_by_a_crash(spark, small_tables, model, tmp_path):
     names = ["intake_rows", "intake_labels"]
 
