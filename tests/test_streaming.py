@@ -11,7 +11,7 @@ from riskloom.screening import DATA_ROOTS, DATASET_KEYWORDS
 from riskloom.sources import storage
 from riskloom.sources.tables import read_table, stream_table
 from riskloom.streaming.datasets import DatasetCatalogue
-from riskloom.streaming.forms import DailyProfile, FormScores, LatestRisk
+from riskloom.streaming.forms import DailyProfile, FormScores, LatestRisk, without_copies
 from riskloom.streaming.losses import StoppingMonitor
 from riskloom.streaming.online_training import OnlineTraining
 from riskloom.streaming.outcomes import LiveMetrics
@@ -74,6 +74,17 @@ def test_form_scores(spark, small_tables, inbox, model, tmp_path):
     assert_same_rows(job.read(), run_sql(small_tables, streams_sql.STREAM_SCORE_INTAKE))
 
 
+def test_an_endlessly_resent_form_is_thinned_before_the_shuffle(spark, tmp_path):
+    resent = spark.range(30_000, numPartitions=2).selectExpr("if(id < 5, id, 0) AS row_id")
+    resent.write.parquet(f"{tmp_path}/forms")
+    distinct = without_copies(spark.readStream.schema(resent.schema).parquet(f"{tmp_path}/forms"))
+    writer = distinct.writeStream.format("noop").option("checkpointLocation", f"{tmp_path}/checkpoint")
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 5 and state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_latest_risk(spark, small_tables, inbox, model, tmp_path):
     job = LatestRisk(spark, f"{tmp_path}/job")
     run_in_parts(inbox, ["intake_rows"], lambda: job.start(inbox.stream("intake_rows"), model), "risks")

@@ -134,6 +134,14 @@ def test_many_parts_are_summed_in_a_tree(spark):
     assert {slot: total.tolist() for slot, total in sums.items()} == {1: [1100, 604450], 2: [1100, 1208900]}
 
 
+def test_training_on_more_shards_than_one_sum_takes_is_repeatable(examples, monkeypatch):
+    monkeypatch.setattr(shards, "MAX_SHARD_BATCHES", 5)
+    options = TrainingOptions(epochs=2, batch_size=16, **SMALL)
+    first, second = (trainer.fit_network(examples, "id", NAMES, options) for _ in range(2))
+    assert first.layout.n_shards > vectors.FAN_IN
+    assert first.history == second.history and first.val_losses[1] < first.val_losses[0]
+
+
 def test_full_batch_tuning_equals_the_same_updates_on_one_matrix(examples, points, run):
     features, labels = (part.astype(float) for part in points)
     starts = [(run.network.with_inputs("bca"), TrainingOptions(optimizer=name)) for name in OPTIMIZERS]
