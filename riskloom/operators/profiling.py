@@ -19,7 +19,7 @@ from riskloom.operators.quantiles import (
     grouped_quantiles,
     sketched_quantiles,
 )
-from riskloom.operators.reshaping import LongForm
+from riskloom.operators.reshaping import LongForm, with_blank_row
 from riskloom.runtime import local_frame
 from riskloom.screening import LABEL_KEYWORDS
 
@@ -96,13 +96,13 @@ def describe_numeric(
     if keys:
         return values.labelled(describe_values(values.rows, values.group))
     found = column_quantiles(df, dict.fromkeys(columns, list(QUARTILES.values())))
-    quartiles = local_frame(
-        df.sparkSession,
-        [(name, *(at[p].value for p in QUARTILES.values())) for name, at in found.items()],
-        "column_name string, q1 double, median double, q3 double",
-    )
+    rows = [
+        (name, *(found[name][p].value if name in found else None for p in QUARTILES.values()))
+        for name in columns
+    ]
+    quartiles = local_frame(df.sparkSession, rows, "column_name string, q1 double, median double, q3 double")
     summary = side_by_side(values.agg(*_counts_and_ranges()), quartiles, ["column_name"])
-    return summary.select("column_name", "n_rows", "n_values", *STATISTICS)
+    return summary.fillna(0, ["n_rows", "n_values"]).select("column_name", "n_rows", "n_values", *STATISTICS)
 
 
 def approx_quartiles(
@@ -130,7 +130,7 @@ def approx_quartiles(
 
 def _text_values(df: DataFrame, columns: Sequence[str] | None) -> LongForm:
     columns = columns_of_type(df, T.StringType) if columns is None else columns
-    return LongForm(df, {name: named(name).cast("string") for name in columns})
+    return LongForm(with_blank_row(df), {name: named(name).cast("string") for name in columns})
 
 
 def describe_texts(values: DataFrame, keys: Sequence[str]) -> DataFrame:

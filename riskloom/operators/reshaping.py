@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import named
 
 
+def with_blank_row(df: DataFrame) -> DataFrame:
+    """Add a row of nulls. Summaries that skip nulls then list every column, even of an empty table."""
+    blank = df.sparkSession.range(0, 1, numPartitions=1).drop("id")
+    return df.unionByName(blank, allowMissingColumns=True)
+
+
 class LongForm:
     """``rows`` has one row per input row and entry of ``values``: ``group`` and ``value``.
 

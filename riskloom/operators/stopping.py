@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import finite
 from riskloom.operators.joins import attach_group_facts
+from riskloom.runtime import local_frame
 
 # Steps are distinct 32-bit integers, so neither a block nor a run's list of blocks can exceed 2^16.
 BLOCK_BITS = 16
@@ -96,7 +97,8 @@ def patience_sweep(losses: DataFrame, patiences: Sequence[int] = (1, 2, 3, 5, 10
     def total(value: Column) -> Column:
         return F.sum(F.when(counts, value.cast("bigint")).otherwise(0))
 
-    return verdicts.groupBy("patience").agg(
+    listed = local_frame(losses.sparkSession, zip(patiences), "patience int")
+    return verdicts.unionByName(listed, allowMissingColumns=True).groupBy("patience").agg(
         F.count_if(counts).alias("n_runs"),
         total(F.col("stopped_early")).alias("n_stopped"),
         total(F.col("n_epochs")).alias("epochs_used"),

@@ -1,10 +1,13 @@
 """DuckDB SQL for the profiling queries."""
 
-from riskloom.queries.inputs_sql import CAPPED, CLEANED, RAW, each, finite, pearson, stacked
+from riskloom.queries.inputs_sql import CAPPED, CLEANED, RAW, each, finite, listed, pearson, stacked
 from riskloom.screening import FEATURES, LABEL, MEASURES, RECIPE
 
 _NUMERIC = (*MEASURES, LABEL)
 _VALUES = stacked("health_records", _NUMERIC, finite("@"), "row_id, site")
+_ALL_COLUMNS = f"(FROM {listed(_NUMERIC)} LEFT JOIN {_VALUES} USING (name))"
+_TEXTS = ("site", *MEASURES, "note")
+_RANKED = (*RECIPE.numeric_features, LABEL)
 _STATISTICS = """
     count(value) AS n_values, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min_value,
     quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
@@ -32,7 +35,7 @@ MISSING_COUNTS = f"""
 
 HEAD = "SELECT * FROM health_records ORDER BY row_id LIMIT 5"
 
-DESCRIBE_NUMERIC = f"SELECT name AS column_name, {_STATISTICS} FROM {_VALUES} GROUP BY name"
+DESCRIBE_NUMERIC = f"SELECT name AS column_name, {_STATISTICS} FROM {_ALL_COLUMNS} GROUP BY name"
 
 SITE_PROFILES = f"""
     SELECT site, name AS column_name, count(*) AS n_rows, {_STATISTICS}
@@ -43,7 +46,7 @@ DESCRIBE_TEXT_COLUMNS = f"""
         first(value ORDER BY n DESC, value) AS top_value, nullif(max(n), 0) AS top_count
     FROM (
         SELECT name, value, count(value) AS n
-        FROM {stacked('intake_rows', ('site', *MEASURES, 'note'))} GROUP BY name, value)
+        FROM {listed(_TEXTS)} LEFT JOIN {stacked('intake_rows', _TEXTS)} USING (name) GROUP BY name, value)
     GROUP BY name"""
 
 FEATURE_RANGES = f"""
@@ -65,7 +68,8 @@ CLASS_BALANCE = """
 CORRELATION_MATRIX = f"""
     SELECT a.name AS left_name, b.name AS right_name, count(a.value + b.value) AS n_pairs,
         {pearson('a.value', 'b.value')} AS r
-    FROM {_VALUES} a JOIN {_VALUES} b USING (row_id) GROUP BY a.name, b.name"""
+    FROM {_ALL_COLUMNS} a JOIN {_ALL_COLUMNS} b ON a.row_id IS NOT DISTINCT FROM b.row_id
+    GROUP BY a.name, b.name"""
 
 WIDE_CORRELATION_MATRIX = f"""
     WITH cells AS (
@@ -82,7 +86,7 @@ TARGET_CORRELATIONS = f"""
     WITH capped AS {CAPPED}
     SELECT name AS feature, count(value + label) AS n_pairs, {pearson('value', 'label')} AS r,
         (row_number() OVER (ORDER BY r DESC NULLS LAST, name))::INT AS r_rank
-    FROM {stacked('capped', (*RECIPE.numeric_features, LABEL), keep='is_diabetic AS label')}
+    FROM {listed(_RANKED)} LEFT JOIN {stacked('capped', _RANKED, keep='is_diabetic AS label')} USING (name)
     GROUP BY name"""
 
 DATASET_SUMMARY = f"""

@@ -89,12 +89,17 @@ def _for_all_runs(patiences: list[int]) -> str:
 
 EARLY_STOPPING = f"SELECT * EXCLUDE (patience, n_logged, lowest) FROM {_for_all_runs([10])}"
 
+_PATIENCES = [1, 2, 3, 5, 10, 20]
+
 PATIENCE_SWEEP = f"""
-    SELECT patience, count(*) AS n_runs, count(*) FILTER (stopped_early) AS n_stopped,
-        sum(n_epochs)::BIGINT AS epochs_used, sum(n_logged - n_epochs)::BIGINT AS epochs_saved,
+    SELECT patience, count(run_id) AS n_runs, count(*) FILTER (stopped_early) AS n_stopped,
+        coalesce(sum(n_epochs), 0)::BIGINT AS epochs_used,
+        coalesce(sum(n_logged - n_epochs), 0)::BIGINT AS epochs_saved,
         count(*) FILTER (best_val_loss IS DISTINCT FROM lowest) AS n_worse,
         avg(best_val_loss) AS mean_best_loss
-    FROM {_for_all_runs([1, 2, 3, 5, 10, 20])} WHERE lowest IS NOT NULL GROUP BY patience"""
+    FROM (SELECT unnest({_PATIENCES}) AS patience)
+    LEFT JOIN (FROM {_for_all_runs(_PATIENCES)} WHERE lowest IS NOT NULL) USING (patience)
+    GROUP BY patience"""
 
 LOSS_CURVES = f"""
     SELECT coalesce(params['optimizer'], 'unknown') AS optimizer,
