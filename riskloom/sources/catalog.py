@@ -6,7 +6,7 @@ import io
 import os
 import posixpath
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache, reduce
+from functools import reduce
 from operator import or_
 from typing import BinaryIO
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.parsing import contains_any
 from riskloom.runtime import local_frame, materialize, ship_package
+from riskloom.sources import storage
 
 FORMATS = ("csv", "xlsx", "parquet")
 
@@ -53,7 +54,7 @@ class _StoredFile(io.RawIOBase):
     """Tells failed reads from damaged content, for which decoders raise OSError too."""
 
     def __init__(self, path: str):
-        file_system, location = _locate(path)
+        file_system, location = storage.locate_in_task(path)
         self._file = self._attempt(file_system.open_input_file, location)
         self.seek, self.tell = self._file.seek, self._file.tell
 
@@ -115,24 +116,10 @@ def find_datasets(
     return catalog.withColumn("selected", F.col("matched") | F.lit(nothing_matches))
 
 
-@lru_cache
-def _file_system(scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    scheme, is_uri, rest = path.partition("://")
-    if not is_uri:
-        return fs.LocalFileSystem(), path.removeprefix("file:")
-    authority, _, location = rest.partition("/")
-    file_system, top = _file_system(scheme, authority)
-    return file_system, posixpath.join(top, location)
-
-
 def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for folder in batch["path"].to_pylist():
-            file_system, location = _locate(folder)
+            file_system, location = storage.locate_in_task(folder)
             found = {folder: file_system.get_file_info(location)}
             if not found[folder].is_file:
                 inside = file_system.get_file_info(fs.FileSelector(location, allow_not_found=True))

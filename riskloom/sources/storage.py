@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import posixpath
+from functools import lru_cache
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +18,27 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address that Spark would read a path as, so that it means the same in every task."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def locate_in_task(path: str) -> tuple[fs.FileSystem, str]:
+    """The PyArrow file system of a full address or a mounted path, and the path within it."""
+    scheme, is_uri, rest = path.partition("://")
+    if not is_uri:
+        return fs.LocalFileSystem(), path.removeprefix("file:")
+    authority, _, location = rest.partition("/")
+    file_system, top = _arrow_file_system(scheme, authority)
+    return file_system, posixpath.join(top, location)
+
+
+@lru_cache
+def _arrow_file_system(scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)
