@@ -75,7 +75,7 @@ def later_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when every run of 35 words that occurs twice goes."""
-    kept_words = F.array_join(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0), " ")
+    kept_words = F.concat_ws(" ", F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0))
     cut = remove_repeated_words(read_table(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
