@@ -30,7 +30,7 @@ def explore(
 
     Files whose name contains a keyword are profiled: ``previews``, ``profiles``, ``texts``,
     ``classes`` and ``correlations``. If no name does, every data file gets a short preview instead.
-    Either way ``files`` and ``columns`` list what was found, and ``errors`` what could not be read.
+    Either way ``files`` and ``columns`` list what was found, and ``errors`` what was not read in full.
     The roots are real folders, or paths in the table ``files``.
     """
     catalog = find_datasets(spark, roots, keywords, files)
@@ -39,7 +39,7 @@ def explore(
     reports = {
         "files": lambda: catalog.select("path", "file_format", "matched", "selected"),
         "columns": lambda: columns,
-        "errors": lambda: datasets.errors,
+        "errors": lambda: datasets.losses,
         "previews": lambda: dataset_reports.previews(datasets, PREVIEW_ROWS),
     }
     if not catalog.where("matched").isEmpty():

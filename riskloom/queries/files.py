@@ -30,8 +30,8 @@ def _explore(spark: SparkSession, tables: str, keywords: Sequence[str]) -> dict[
 def _cells(spark: SparkSession, tables: str, file_format: str) -> DataFrame:
     files = catalog.data_files(read_table(spark, tables, "data_files"))
     datasets = load_datasets(files.where(F.col("file_format") == file_format))
-    errors = work_folder(spark, "unreadable")
-    return run_together(spark, lambda: datasets.cells, lambda: datasets.report_errors(errors))[0]
+    losses = work_folder(spark, "unread")
+    return run_together(spark, lambda: datasets.cells, lambda: datasets.report_losses(losses))[0]
 
 
 def find_datasets(spark: SparkSession, tables: str) -> DataFrame:

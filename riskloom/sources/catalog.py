@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import logging
 import os
 import posixpath
 from collections.abc import Callable, Iterator, Sequence
@@ -22,18 +23,17 @@ from riskloom.sources import storage
 FORMATS = ("csv", "xlsx", "parquet")
 
 _ENTRY = pa.schema({"path": pa.string(), "n_bytes": pa.int64(), "is_folder": pa.bool_()})
+_log = logging.getLogger(__name__)
 
 
 def list_files(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
-    """The ``path`` and ``n_bytes`` of every file under the roots. Absent roots are skipped.
+    """The ``path`` and ``n_bytes`` of every file under the roots. Absent roots are logged and skipped.
 
     Tasks list one level of folders at a time. Spark's own file sources would hold the whole listing
     in one process, and would pass over empty files and names that start with a dot or underscore.
     """
     ship_package(spark)
-    # Tasks have working directories of their own, so relative paths are resolved here.
-    resolved = [root.rstrip("/") if ":/" in root else os.path.abspath(root) for root in roots]
-    folders = local_frame(spark, zip(resolved), "path string")
+    folders = local_frame(spark, [(_resolved(spark, root),) for root in roots], "path string")
     levels = []
     while not levels or not folders.isEmpty():
         entries = materialize(
@@ -46,6 +46,15 @@ def list_files(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, levels).dropDuplicates(["path"])
 
 
+def _resolved(spark: SparkSession, root: str) -> str:
+    """A root without a scheme lies where Spark would look for it: on the default file system."""
+    address = root.rstrip("/") if ":/" in root else storage.qualified(spark, root).removeprefix("file:")
+    file_system, location = storage.locate_in_task(address)
+    if file_system.get_file_info(location).type == fs.FileType.NotFound:
+        _log.warning("skipping %s, which does not exist", address)
+    return address
+
+
 class StorageError(Exception):
     """The storage failed, which says nothing about the file. The task should be tried again."""
 

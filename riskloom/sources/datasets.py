@@ -13,18 +13,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskloom.functions.parsing import inferred_type, parse_boolean, without_missing_tokens
 from riskloom.operators.joins import attach_group_facts, side_by_side
-from riskloom.runtime import checkpoint, checkpoint_and_measure, materialize, ship_package, use_all_cores
+from riskloom.runtime import checkpoint, materialize, ship_package, use_all_cores
 from riskloom.sources import decoding
+from riskloom.sources.csv_pieces import between_rows
 
 PIECE_BYTES = 64 * 1024 * 1024
 MIN_PIECE_BYTES = 1024 * 1024
 
-# Every piece of a file that is held in a table carries a copy of its content.
-MAX_CONTENT_COPIES = 16
-
 Keep = Callable[[DataFrame], DataFrame]
 
-_PIECE = ["path", "start", "end"]
+_PIECE = ["path", "start"]
+_HEADER_FACTS = ("column_names", "unique_names", "declared_types")
 _log = logging.getLogger(__name__)
 
 
@@ -48,8 +47,9 @@ def text_value(cell: Column, column_type: Column) -> Column:
 class Datasets:
     """Decoded files.
 
-    ``files`` has one row per file: ``path``, ``readable``, ``error``, ``n_rows``, ``column_names``
-    and ``declared_types``. ``decoded_rows`` has ``path``, ``row_no`` from 1 and ``cells``, texts
+    ``files`` has one row per file: ``path``, ``readable``, ``error``, ``n_rows``, ``column_names`` as
+    written, their ``unique_names``, ``declared_types``, and ``n_stray_cells``, the cells of a workbook
+    that stand under no header. ``decoded_rows`` has ``path``, ``row_no`` from 1 and ``cells``, texts
     that are null where missing. It may hold rows of a file that proved unreadable further on, so
     use it together with ``files``, as ``rows_of`` does.
     """
@@ -111,21 +111,28 @@ class Datasets:
             text_value(cell, column_type).alias("text_value"),
         )
 
-    def report_errors(self, path: str) -> None:
-        """Write the table of unreadable files and, if there are any, log where it is."""
+    @property
+    def losses(self) -> DataFrame:
+        """The files that were not read in full: their ``error``, or else their ``n_stray_cells``."""
+        is_incomplete = ~F.col("readable") | (F.col("n_stray_cells") > 0)
+        return self.files.where(is_incomplete).select("path", "error", "n_stray_cells")
+
+    def report_losses(self, path: str) -> None:
+        """Write ``losses`` and, if there are any, log where."""
         written = Observation()
-        self.errors.observe(written, F.count("*").alias("files")).write.parquet(path)
+        self.losses.observe(written, F.count("*").alias("files")).write.parquet(path)
         if count := written.get.get("files"):
-            _log.warning("%d files cannot be read; they are listed with their errors in %s", count, path)
+            _log.warning("%d files are unreadable or have cells under no header; see %s", count, path)
 
 
 def load_datasets(files: DataFrame, piece_bytes: int = PIECE_BYTES, keep: Keep = materialize) -> Datasets:
     """Decode catalogued files once, into the shared folder. A bad file spoils only itself.
 
     Files are taken from the ``content`` column if there is one, and else read from their paths.
-    A CSV or Parquet file that is too much for one task is cut into pieces for many. ``keep``
-    stores the decoded rows; unlike a table, a ``checkpoint`` is one that Spark can clean up by itself.
+    A file that is too much for one task is cut into pieces for many. ``keep`` stores the decoded
+    rows; unlike a table, a ``checkpoint`` is one that Spark can clean up by itself.
     """
+    ship_package(files.sparkSession)
     total, largest = (size or 0 for size in files.agg(F.sum("n_bytes"), F.max("n_bytes")).collect()[0])
     n_tasks = max(files.sparkSession.sparkContext.defaultParallelism, total // piece_bytes)
     piece_bytes = min(piece_bytes, max(total // n_tasks, MIN_PIECE_BYTES))
@@ -136,7 +143,7 @@ def load_datasets(files: DataFrame, piece_bytes: int = PIECE_BYTES, keep: Keep =
         spread = use_all_cores(whole) if "content" in files.columns else whole.repartition(n_tasks)
         summaries, rows = _decode(spread, keep)
     readable = F.col("error").isNull()
-    facts = [F.when(readable, F.col(n)).alias(n) for n in ("n_rows", "column_names", "declared_types")]
+    facts = [F.when(readable, F.col(n)).alias(n) for n in ("n_rows", *_HEADER_FACTS, "n_stray_cells")]
     return Datasets(
         summaries.select("path", readable.alias("readable"), "error", *facts),
         rows.select("path", "row_no", "cells"),
@@ -145,9 +152,7 @@ def load_datasets(files: DataFrame, piece_bytes: int = PIECE_BYTES, keep: Keep =
 
 def _decode(pieces: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
     """The summary of each piece, and its rows numbered from 1."""
-    ship_package(pieces.sparkSession)
-    needed = [name for name in (*_PIECE, "file_format", "content") if name in pieces.columns]
-    records = pieces.select(needed).mapInArrow(decoding.decode_pieces, from_arrow_schema(decoding.RECORD))
+    records = _as_pieces(pieces).mapInArrow(decoding.decode_pieces, from_arrow_schema(decoding.RECORD))
     cells = F.when(F.col("path").endswith(".parquet"), F.col("cells")).otherwise(
         F.transform("cells", without_missing_tokens)
     )
@@ -159,44 +164,61 @@ def _decode(pieces: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _cut(files: DataFrame, piece_bytes: int) -> DataFrame:
-    """One row per file and byte range. A workbook, which has at most a million rows, stays whole."""
-    size, step = F.col("n_bytes"), F.lit(piece_bytes)
-    if "content" in files.columns:
-        step = F.greatest(step, F.ceil(size / MAX_CONTENT_COPIES))
-    step = F.when(F.col("file_format") == "xlsx", size + 1).otherwise(step)
+def _as_pieces(ranges: DataFrame) -> DataFrame:
+    return ranges.select([name for name in decoding.Piece._fields if name in ranges.columns])
+
+
+def _spread(ranges: DataFrame, n_tasks: int) -> DataFrame:
+    """Deal byte ranges out to tasks. Of a file that is held in a table, each takes along only its own."""
+    if "content" in ranges.columns:
+        start, end = F.col("start").cast("int"), F.col("end").cast("int")
+        ranges = ranges.withColumn("content", F.substring("content", start + 1, end - start))
+    return _as_pieces(ranges).repartition(n_tasks)
+
+
+def _cut(files: DataFrame, step: Column) -> DataFrame:
+    """One row per file and range of ``step`` bytes."""
+    size = F.col("n_bytes")
     starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), step)
-    return files.withColumn("start", F.explode(starts)).withColumn("end", F.col("start") + step)
+    return files.withColumn("start", F.explode(starts)).withColumn("end", F.least(F.col("start") + step, size))
 
 
-def _decode_in_pieces(
-    files: DataFrame, piece_bytes: int, n_tasks: int, keep: Keep
-) -> tuple[DataFrame, DataFrame]:
-    """The summary of each file, and its rows numbered across its pieces.
+def _pieces(files: DataFrame, piece_bytes: int, n_tasks: int) -> DataFrame:
+    """CSV is cut between rows, and a stored Parquet file between row groups.
 
-    A CSV piece begins at a line break, which may lie inside a quoted cell. The piece before it then
-    ends in the middle of a row, and the two are decoded again as one, until no such cut is left.
+    A workbook, which has at most a million rows, stays whole, as does Parquet that fits in a table's cell.
     """
-    summaries, rows = _decode(_cut(files, piece_bytes).repartition(n_tasks), keep)
-    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    while True:
-        linked = summaries.withColumn("link", F.count_if(~F.col("ends_mid_row")).over(earlier))
-        linked = linked.withColumn("alone", F.count("*").over(Window.partitionBy("path", "link")) == 1)
-        linked, (n_linked,) = checkpoint_and_measure(linked, F.count_if(~F.col("alone")))
-        summaries = linked.where("alone").drop("link", "alone")
-        if not n_linked:
-            break
-        merged = linked.where(~F.col("alone")).groupBy("path", "link").agg(
-            F.min("start").alias("start"), F.max("end").alias("end")
-        )
-        pieces = attach_group_facts(files, merged, ["path"])
-        new_summaries, new_rows = _decode(pieces.repartition(n_tasks), keep)
-        summaries, rows = summaries.unionByName(new_summaries), rows.unionByName(new_rows)
+    size, file_format = F.col("n_bytes"), F.col("file_format")
+    is_long_csv = (file_format == "csv") & (size > piece_bytes)
+    long_csv = files.where(is_long_csv)
+    aligned = between_rows(_spread(_cut(long_csv, F.lit(piece_bytes)), n_tasks))
+    by_row_group = (file_format == "parquet") & F.lit("content" not in files.columns)
+    others = _cut(files.where(~is_long_csv), F.when(by_row_group, piece_bytes).otherwise(size + 1))
+    pieces = attach_group_facts(long_csv, aligned, ["path"]).unionByName(others, allowMissingColumns=True)
+    return _spread(pieces, n_tasks)
+
 
-    offsets = summaries.select(*_PIECE, F.sum("n_rows").over(earlier).alias("offset"))
-    rows = attach_group_facts(rows, offsets, _PIECE)
+def _decode_in_pieces(
+    files: DataFrame, piece_bytes: int, n_tasks: int, keep: Keep
+) -> tuple[DataFrame, DataFrame]:
+    """The summary of each file, and its rows numbered across its pieces and padded to its header."""
+    summaries, rows = _decode(_pieces(files, piece_bytes, n_tasks), keep)
+    so_far = Window.partitionBy("path").orderBy("start")
+    places = summaries.select(
+        *_PIECE,
+        (F.sum("n_rows").over(so_far) - F.col("n_rows")).alias("offset"),
+        F.max(F.array_size("column_names")).over(so_far).alias("width"),
+    )
+    padding = F.array_repeat(F.lit(None).cast("string"), F.col("width") - F.size("cells"))
+    rows = attach_group_facts(rows, places, _PIECE).withColumns(
+        {"row_no": F.col("row_no") + F.col("offset"), "cells": F.concat("cells", padding)}
+    )
+    too_long = F.when(
+        F.max("widest_row") > F.max(F.array_size("column_names")), f"ValueError: {decoding.ROW_TOO_LONG}"
+    )
     per_file = summaries.groupBy("path").agg(
-        F.sum("n_rows").alias("n_rows"),
-        *[F.min(name).alias(name) for name in ("column_names", "declared_types", "error")],
+        *[F.sum(name).alias(name) for name in ("n_rows", "n_stray_cells")],
+        *[F.min(name).alias(name) for name in _HEADER_FACTS],
+        F.coalesce(F.min("error"), too_long).alias("error"),
     )
-    return per_file, rows.withColumn("row_no", F.col("row_no") + F.coalesce("offset", F.lit(0)))
+    return per_file, rows

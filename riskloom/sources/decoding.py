@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Iterable, Iterator
-from itertools import chain, islice
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, count, islice
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
@@ -22,7 +23,8 @@ from riskloom.sources.catalog import StorageError, open_file
 from riskloom.sources.workbook import first_sheet_rows
 
 CELLS_PER_BATCH = 250_000
-MAX_CELL_CHARACTERS = 1 << 28
+ROW_TOO_LONG = "a row has more cells than the header"
+OPEN_QUOTE = "a quoted cell is never closed"
 
 _TEXTS = pa.list_(pa.string())
 
@@ -30,110 +32,158 @@ _TEXTS = pa.list_(pa.string())
 RECORD = pa.schema({
     "path": pa.string(),
     "start": pa.int64(),
-    "end": pa.int64(),
     "row_no": pa.int64(),
     "cells": _TEXTS,
     "n_rows": pa.int64(),
+    "widest_row": pa.int64(),
+    "n_stray_cells": pa.int64(),
     "column_names": _TEXTS,
+    "unique_names": _TEXTS,
     "declared_types": _TEXTS,
     "error": pa.string(),
-    "ends_mid_row": pa.bool_(),
 })
 
 
-class UnfinishedRow(ValueError):
-    """The piece ends inside a quoted cell."""
+class Piece(NamedTuple):
+    """A byte range of a file. Without ``content``, its own bytes, it is read from the ``path``."""
 
+    path: str
+    file_format: str
+    start: int
+    end: int
+    content: bytes | None = None
+    never_closes: bool | None = None
 
-class _Decoded(NamedTuple):
-    column_names: list[str]
-    declared_types: list[str] | None
-    batches: Iterator[pa.ListArray]
+
+def piece_records(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
+    """The pieces in a task's input, one at a time."""
+    for batch in batches:
+        yield from (Piece(**batch.slice(number, 1).to_pylist()[0]) for number in range(batch.num_rows))
+
+
+def piece_bytes(piece: Piece) -> bytes:
+    """The bytes of a piece."""
+    if piece.content is not None:
+        return piece.content
+    with open_file(piece.path) as stream:
+        stream.seek(piece.start)
+        return stream.read(piece.end - piece.start)
+
+
+def unique_names(header: Sequence[str]) -> list[str]:
+    """Column names as pandas makes them: ``Unnamed: 0`` for a blank first one, ``a.1`` for a second ``a``."""
+    taken, names = set(header), {}
+    for position, written in enumerate(header):
+        name = stem = written or f"Unnamed: {position}"
+        if name in (names if written else taken):
+            name = next(f"{stem}.{number}" for number in count(1) if f"{stem}.{number}" not in taken)
+        taken.add(name)
+        names[name] = position
+    return list(names)
 
 
 def decode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The records of each piece. A piece without ``content`` is read from its ``path``."""
+    """The records of each piece. A CSV piece must consist of whole rows."""
     pending, n_bytes = [], 0
-    for batch in batches:
-        for number in range(batch.num_rows):
-            for records in _records(**batch.slice(number, 1).to_pylist()[0]):
-                pending.append(records)
-                n_bytes += records.nbytes
-                if n_bytes >= 1 << 20:
-                    yield pa.concat_batches(pending)
-                    pending, n_bytes = [], 0
+    for records in chain.from_iterable(map(_records, piece_records(batches))):
+        pending.append(records)
+        n_bytes += records.nbytes
+        if n_bytes >= 1 << 20:
+            yield pa.concat_batches(pending)
+            pending, n_bytes = [], 0
     if pending:
         yield pa.concat_batches(pending)
 
 
-def _records(
-    path: str, file_format: str, start: int, end: int, content: bytes | None = None
-) -> Iterator[pa.RecordBatch]:
-    piece = {"path": path, "start": start, "end": end}
-    summary = piece | {"n_rows": 0, "ends_mid_row": False}
+def _records(piece: Piece) -> Iterator[pa.RecordBatch]:
+    place = {"path": piece.path, "start": piece.start}
+    summary = place | {"n_rows": 0, "widest_row": 0, "n_stray_cells": 0}
     try:
-        with open_file(path) if content is None else io.BytesIO(content) as stream:
-            names, types, batches = _DECODERS[file_format](stream, start, end)
-            summary |= {"column_names": names, "declared_types": types}
-            for cells in batches:
-                columns = {field.name: pa.nulls(len(cells), field.type) for field in RECORD}
-                columns |= {name: pa.repeat(value, len(cells)) for name, value in piece.items()}
-                columns |= {"row_no": np.arange(len(cells)) + summary["n_rows"] + 1, "cells": cells}
-                summary["n_rows"] += len(cells)
-                yield pa.record_batch(columns, schema=RECORD)
+        for cells in _DECODERS[piece.file_format](piece, summary):
+            columns = {field.name: pa.nulls(len(cells), field.type) for field in RECORD}
+            columns |= {name: pa.repeat(value, len(cells)) for name, value in place.items()}
+            columns |= {"row_no": np.arange(len(cells)) + summary["n_rows"] + 1, "cells": cells}
+            summary["n_rows"] += len(cells)
+            summary["widest_row"] = max(summary["widest_row"], pc.max(cells.value_lengths()).as_py() or 0)
+            yield pa.record_batch(columns, schema=RECORD)
     except (StorageError, MemoryError):
         raise
     except Exception as error:
         # Damaged content surfaces as almost any kind of error, depending on where it lies.
         summary["error"] = f"{type(error).__name__}: {error}"
-        summary["ends_mid_row"] = isinstance(error, UnfinishedRow)
+    if "column_names" in summary:
+        summary["unique_names"] = unique_names(summary["column_names"])
     yield pa.RecordBatch.from_pylist([summary], RECORD)
 
 
-def _header(rows: Iterator[list]) -> list[str]:
+def _whole_file(piece: Piece) -> BinaryIO:
+    return open_file(piece.path) if piece.content is None else io.BytesIO(piece.content)
+
+
+def _take_header(rows: Iterator[list], summary: dict) -> int:
     header = next(rows, None)
     if header is None:
         raise ValueError("the file is empty")
-    return [name or "" for name in header]
+    summary["column_names"] = [name or "" for name in header]
+    return len(header)
 
 
-def _batched(rows: Iterator[list], width: int) -> Iterator[pa.ListArray]:
-    while batch := list(islice(rows, CELLS_PER_BATCH // width + 1)):
-        if max(map(len, batch)) > width:
-            raise ValueError(f"a row has more than the header's {width} cells")
-        yield pa.array([row + [None] * (width - len(row)) for row in batch], _TEXTS)
+def _padded(row: list, width: int) -> list:
+    if len(row) > width:
+        raise ValueError(ROW_TOO_LONG)
+    return row + [None] * (width - len(row))
 
 
-def _lines(stream: BinaryIO, start: int, end: float) -> Iterator[str]:
-    """The lines that begin in a byte range."""
-    position = stream.seek(max(start - 1, 0)) + (len(stream.readline()) if start else 0)
-    while position < end and (chunk := stream.readline()):
-        for line in chunk.splitlines(keepends=True):
-            yield line.decode("utf-8" if position else "utf-8-sig")
-            position += len(line)
+def _batched(rows: Iterable[list]) -> Iterator[pa.ListArray]:
+    batch, n_cells = [], 0
+    for row in rows:
+        batch.append(row)
+        n_cells += len(row)
+        if n_cells >= CELLS_PER_BATCH:
+            yield pa.array(batch, _TEXTS)
+            batch, n_cells = [], 0
+    if batch:
+        yield pa.array(batch, _TEXTS)
 
 
-def _csv_rows(lines: Iterable[str]) -> Iterator[list[str]]:
-    csv.field_size_limit(MAX_CELL_CHARACTERS)
+def csv_rows(lines: Iterable[str]) -> Iterator[list[str]]:
+    """The cells of each row. Blank lines are no rows."""
+    csv.field_size_limit(sys.maxsize)
     row = []
     # The added blank line comes out as an empty row, unless an open quote swallows it.
     for row in csv.reader(chain(lines, ["\n"])):
         if row:
             yield row
     if row:
-        raise UnfinishedRow("a quoted cell is never closed")
+        raise ValueError(OPEN_QUOTE)
+
+
+def _decode_csv(piece: Piece, summary: dict) -> Iterator[pa.ListArray]:
+    """Only a file's first piece knows the header, so the others' rows are left as long as they are."""
+    if piece.never_closes:
+        raise ValueError(OPEN_QUOTE)
+    encoding = "utf-8" if piece.start else "utf-8-sig"
+    rows = csv_rows(io.TextIOWrapper(io.BytesIO(piece_bytes(piece)), encoding, newline=""))
+    try:
+        if not piece.start:
+            width = _take_header(rows, summary)
+            rows = (_padded(row, width) for row in rows)
+        yield from _batched(rows)
+    except UnicodeDecodeError:
+        raise ValueError("the text is not valid UTF-8") from None
 
 
-def _decode_csv(stream: BinaryIO, start: int, end: int) -> _Decoded:
-    names = _header(_csv_rows(_lines(stream, 0, np.inf)))
-    rows = islice(_csv_rows(_lines(stream, start, end)), 0 if start else 1, None)
-    return _Decoded(names, None, _batched(rows, len(names)))
+def _decode_workbook(piece: Piece, summary: dict) -> Iterator[pa.ListArray]:
+    """Cells to the right of the header belong to no column. They are left out, and counted."""
 
+    def under_header(row: list) -> list:
+        summary["n_stray_cells"] += sum(cell is not None for cell in row[width:])
+        return _padded(row[:width], width)
 
-def _decode_workbook(stream: BinaryIO, start: int, end: int) -> _Decoded:
-    rows = first_sheet_rows(stream)
-    names = _header(rows)
-    return _Decoded(names, None, _batched((row[: len(names)] for row in rows), len(names)))
+    with _whole_file(piece) as stream:
+        rows = first_sheet_rows(stream)
+        width = _take_header(rows, summary)
+        yield from _batched(map(under_header, rows))
 
 
 def _declared_type(kind: pa.DataType) -> str:
@@ -163,14 +213,15 @@ def _transposed(batch: pa.RecordBatch) -> pa.ListArray:
     return pa.FixedSizeListArray.from_arrays(by_row, batch.num_columns).cast(_TEXTS)
 
 
-def _decode_parquet(stream: BinaryIO, start: int, end: int) -> _Decoded:
-    size = stream.seek(0, io.SEEK_END)
-    file = pq.ParquetFile(stream)
-    schema, n_groups = file.schema_arrow, file.num_row_groups
-    own_groups = [group for group in range(n_groups) if start <= group * size // n_groups < end]
-    batch_size = CELLS_PER_BATCH // max(len(schema), 1) + 1
-    batches = file.iter_batches(batch_size, own_groups, use_threads=False) if own_groups else []
-    return _Decoded(schema.names, list(map(_declared_type, schema.types)), map(_transposed, batches))
+def _decode_parquet(piece: Piece, summary: dict) -> Iterator[pa.ListArray]:
+    with _whole_file(piece) as stream:
+        size = stream.seek(0, io.SEEK_END)
+        file = pq.ParquetFile(stream)
+        schema, n_groups = file.schema_arrow, file.num_row_groups
+        summary |= {"column_names": schema.names, "declared_types": list(map(_declared_type, schema.types))}
+        if own := [group for group in range(n_groups) if piece.start <= group * size // n_groups < piece.end]:
+            batch_size = CELLS_PER_BATCH // max(len(schema), 1) + 1
+            yield from map(_transposed, file.iter_batches(batch_size, own, use_threads=False))
 
 
 _DECODERS = {"csv": _decode_csv, "xlsx": _decode_workbook, "parquet": _decode_parquet}

@@ -9,13 +9,15 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from riskloom.plans.exploration import explore
 from riskloom.screening import DATASET_KEYWORDS
-from riskloom.sources import catalog, readers
+from riskloom.sources import catalog, csv_pieces, readers, storage
 from riskloom.sources.catalog import data_files, find_datasets, list_files
-from riskloom.sources.datasets import load_datasets
-from riskloom.sources.decoding import decode_pieces
+from riskloom.sources.datasets import _pieces, load_datasets
+from riskloom.sources.decoding import csv_rows, decode_pieces
 from riskloom.sources.splits import read_splits, write_splits
 from tests.sample_files import parquet_bytes, sheet_rows, workbook_bytes, write_files
 from tests.support import assert_same_rows, column, settings
@@ -161,6 +163,9 @@ def test_large_files_read_in_pieces_equal_files_read_whole(spark, tmp_path, sour
     files = {
         "notes.csv": text.encode(),
         "late fault.csv": text.encode() + b"1,2,3\n",
+        "late bad byte.csv": text.encode() + b"\xe9\n",
+        "open quote.csv": b'no,note\n1,"' + b"never closed\n" * 100,
+        "late header.csv": b"\xef\xbb\xbf" + b"\r\n" * 100 + b'"long\n' + b"name" * 50 + b'",b\r' + b"1\r" * 600,
         "groups.parquet": parquet_bytes({"no": range(100)}, row_group_size=7),
         "sheet.xlsx": workbook_bytes(sheet_rows([["no"], [1], [2]])),
     }
@@ -169,7 +174,62 @@ def test_large_files_read_in_pieces_equal_files_read_whole(spark, tmp_path, sour
     listed = table if source == "table" else data_files(list_files(spark, [str(tmp_path)]))
     whole, pieces = load_datasets(table), load_datasets(listed, piece_bytes)
     assert_same_rows(pieces.files, whole.files)
-    assert contents(pieces) == contents(whole) and len(contents(whole)) == 3
+    assert contents(pieces) == contents(whole) and len(contents(whole)) == 4
+
+
+@given(st.text('a,"\r\n', max_size=16), st.integers(0, 16))
+def test_scanning_two_halves_finds_the_row_end_that_a_parser_would(text, cut):
+    def ends_a_row(length):
+        try:
+            list(csv_rows(io.StringIO(text[:length], newline="")))
+        except ValueError:
+            return False
+        return text[length - 1] in "\r\n"
+
+    state, _ = csv_pieces.scan(text[:cut].encode(), 0)
+    expected = next((end - cut for end in range(cut + 1, len(text) + 1) if ends_a_row(end)), 0)
+    assert csv_pieces.scan(text[cut:].encode(), state)[1] == expected
+
+
+def test_a_file_of_mostly_quoted_line_breaks_is_cut_evenly_and_shipped_once(spark):
+    content = b"no,note\n" + b"".join(b'%d,"%b"\n' % (no, b"line\n" * 40) for no in range(400))
+    step = len(content) // 16 + 1
+    pieces = _pieces(file_table(spark, {"x.csv": content}), step, 16).orderBy("start")
+    own_bytes = column(pieces, "content")
+    assert len(own_bytes) == 16 and max(map(len, own_bytes)) < 1.1 * step and b"".join(own_bytes) == content
+
+
+@pytest.mark.parametrize("note", ["plain", '"two\nlines"'])
+@pytest.mark.parametrize("piece_bytes", [40, readers.PIECE_BYTES])
+def test_csv_has_one_set_of_rules_at_every_size(spark, tmp_path, monkeypatch, note, piece_bytes):
+    monkeypatch.setattr(readers, "PIECE_BYTES", piece_bytes)
+    content = "".join([",a,a,a.1\n", *(f'{no},"x,""y""",NA,{note}\n' for no in range(9)), "9\n"]).encode()
+    write_files(tmp_path, {
+        "a b+c/p0.csv": content,
+        "a b+c/part-00001": content,
+        "long.csv": content + b"3,1,000,4,5\n",
+        "latin.csv": content + b"\xe9\n",
+    })
+    rows = readers.read_csv_text(spark, f"{tmp_path}/a b+c")
+    assert rows.columns == ["Unnamed: 0", "a", "a.2", "a.1"]
+    expected = [(str(no), 'x,"y"', None, note.strip('"')) for no in range(9)] + [("9", None, None, None)]
+    assert_same_rows(rows, expected * 2)
+    for name, message in ("long.csv", "more cells than the header"), ("latin.csv", "not valid UTF-8"):
+        with pytest.raises(ValueError, match=message):
+            readers.read_csv_text(spark, f"{tmp_path}/{name}")
+
+
+def test_a_workbook_keeps_repeated_columns_and_reports_stray_cells(spark, tmp_path, caplog):
+    write_files(tmp_path, {"x.xlsx": workbook_bytes(sheet_rows([["a", "a"], [1, 2, "stray", "too"]]))})
+    assert readers.read_excel(spark, str(tmp_path)).first().asDict() == {"a": 1, "a.1": 2}
+    assert "such as 2 in" in caplog.text
+
+
+def test_roots_without_a_scheme_lie_on_the_default_file_system(spark, tmp_path, monkeypatch, caplog):
+    write_files(tmp_path, {"data/x.csv": b"a\n"})
+    monkeypatch.setattr(storage, "qualified", lambda spark, path: f"file:{tmp_path}{path}")
+    assert column(list_files(spark, ["/data", "/gone"]), "path") == [f"{tmp_path}/data/x.csv"]
+    assert "/gone, which does not exist" in caplog.text
 
 
 def test_read_csv_infers_types_around_missing_tokens(spark, tmp_path):
@@ -195,7 +255,7 @@ def test_failing_storage_fails_the_task_instead_of_blaming_the_file(monkeypatch,
             raise OSError("connection reset")
 
     file_system = SimpleNamespace(open_input_file=lambda path: Flaky(bytes(100)))
-    monkeypatch.setattr(catalog, "_locate", lambda path: (file_system, path))
+    monkeypatch.setattr(storage, "locate_in_task", lambda path: (file_system, path))
     piece = {"path": "x", "file_format": file_format, "start": 0, "end": 100}
     with pytest.raises(catalog.StorageError):
         list(decode_pieces([pa.RecordBatch.from_pylist([piece])]))
@@ -242,5 +302,5 @@ def test_a_split_is_a_file_or_a_folder_and_must_be_there(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="own_test.csv; the folder holds notes.txt, own_train.csv"):
         read_splits(spark, str(tmp_path), "id", prefix="own_")
     write_files(tmp_path, {"own_test.csv/1.csv": b"y,x\n0,6\n", "own_test.csv/2.csv": b"y,x\n1,7\n"})
-    expected = [(0, "train", "5", "1"), (0, "test", "6", "0"), (1, "test", "7", "1")]
+    expected = [(0, "train", "5", "1"), (1, "test", "6", "0"), (2, "test", "7", "1")]
     assert_same_rows(read_splits(spark, str(tmp_path), "id", prefix="own_"), expected)
