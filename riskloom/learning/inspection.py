@@ -41,11 +41,15 @@ def _matchups(
 
 
 def compare_networks(
-    examples: DataFrame, networks: Mapping[int, Network], feature_names: Sequence[str]
+    examples: DataFrame,
+    firsts: Mapping[int, Network],
+    seconds: Mapping[int, Network],
+    feature_names: Sequence[str],
 ) -> DataFrame:
-    """For every two networks: the rows that each gets right, and the gaps in probability."""
+    """For each first network and each second with a higher id: who is right, and the gaps in probability."""
+    networks = {**firsts, **seconds}
     ids = sorted(networks)
-    pairs = list(combinations(range(len(ids)), 2))
+    pairs = [(a, b) for a, b in combinations(range(len(ids)), 2) if ids[a] in firsts and ids[b] in seconds]
     compared = _matchups(examples, [networks[number] for number in ids], feature_names, pairs)
     names = [
         F.lit([ids[pair[side]] for pair in pairs]).cast("array<bigint>")[F.col("matchup")].alias(name)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +52,13 @@ def sum_parts(parts: DataFrame, n_parts: int) -> dict[int, np.ndarray]:
     return _add_in_order(parts.collect())
 
 
+def sum_in_tree(vectors: Sequence[np.ndarray]) -> np.ndarray:
+    """What ``sum_parts`` gives for these parts, to the last bit."""
+    while len(vectors) > FAN_IN:
+        vectors = [sum(vectors[first : first + FAN_IN]) for first in range(0, len(vectors), FAN_IN)]
+    return sum(vectors)
+
+
 def _add_in_order(rows: list) -> dict[int, np.ndarray]:
     sums = {}
     for row in sorted(rows, key=lambda row: row["part"]):

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.learning.network import Network
 from riskloom.learning.scoring import RiskModel
 from riskloom.operators.cleaning import assemble_features, coerce_numeric
 from riskloom.operators.labels import current_labels
@@ -56,12 +55,12 @@ def stored_preparation(spark: SparkSession, tables: str) -> Preparation:
     return Preparation.from_frame(read_table(spark, tables, "saved_preparation"), RECIPE)
 
 
-def stored_networks(spark: SparkSession, tables: str) -> dict[int, Network]:
-    """All stored networks by ``model_id``."""
-    return models.networks_of(read_table(spark, tables, "saved_models"))
+def stored_networks(spark: SparkSession, tables: str) -> DataFrame:
+    """The table of all stored networks."""
+    return read_table(spark, tables, "saved_models")
 
 
 def newest_model(spark: SparkSession, tables: str) -> RiskModel:
     """The stored preparation with the network of the highest ``model_id``."""
-    newest = models.newest_network(read_table(spark, tables, "saved_models"))
+    newest = models.newest_network(stored_networks(spark, tables))
     return RiskModel(stored_preparation(spark, tables), *newest)

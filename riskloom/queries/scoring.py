@@ -13,6 +13,7 @@ from riskloom.plans.scoring import score_forms
 from riskloom.queries import inputs
 from riskloom.runtime import checkpoint, use_all_cores, work_folder
 from riskloom.screening import FEATURES, KEY, LABEL
+from riskloom.sources.models import for_all_networks
 from riskloom.sources.tables import read_table
 
 QUALITY = ("n_rows", "mean_loss", *CONFUSION_RATIOS, "roc_auc")
@@ -23,10 +24,14 @@ def _quality(scored: DataFrame, keys: list[str]) -> DataFrame:
     return summary.select(*keys, *QUALITY)
 
 
+def _scored_by_each(examples: DataFrame, tables: str) -> DataFrame:
+    stored = inputs.stored_networks(examples.sparkSession, tables)
+    return for_all_networks(stored, lambda networks: score_with_each(examples, networks, FEATURES))
+
+
 def score_prepared_rows(spark: SparkSession, tables: str) -> DataFrame:
     """The logit, probability and prediction of every prepared row by every stored network."""
-    networks = inputs.stored_networks(spark, tables)
-    scored = score_with_each(inputs.examples(spark, tables), networks, FEATURES)
+    scored = _scored_by_each(inputs.examples(spark, tables), tables)
     return scored.select("model_id", KEY, "logit", "probability", "prediction")
 
 
@@ -38,8 +43,7 @@ def score_new_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def evaluate_saved_models(spark: SparkSession, tables: str) -> DataFrame:
     """The six test metrics of every stored network on the test split."""
-    networks = inputs.stored_networks(spark, tables)
-    scored = score_with_each(inputs.examples(spark, tables, "test"), networks, FEATURES)
+    scored = _scored_by_each(inputs.examples(spark, tables, "test"), tables)
     rows = checkpoint(scored.select("model_id", KEY, "label", "logit"))
     return metrics.evaluate(rows, KEY, ["model_id"]).select("model_id", "n_rows", *metrics.TEST_METRICS)
 
@@ -54,17 +58,24 @@ def evaluate_on_new_labels(spark: SparkSession, tables: str) -> DataFrame:
     """Every stored network's quality on the diagnosed forms, by month of arrival."""
     forms = inputs.diagnosed_forms(spark, tables).withColumn("month_start", utc_month("received_at"))
     examples = to_examples(forms, inputs.stored_preparation(spark, tables))
-    scored = score_with_each(examples, inputs.stored_networks(spark, tables), FEATURES)
+    scored = _scored_by_each(examples, tables)
     return _quality(scored, ["model_id", "month_start"])
 
 
 def compare_saved_models(spark: SparkSession, tables: str) -> DataFrame:
     """Where every two stored networks agree and differ on the test split."""
     test = inputs.examples(spark, tables, "test")
-    return inspection.compare_networks(test, inputs.stored_networks(spark, tables), FEATURES)
+    stored = inputs.stored_networks(spark, tables)
+
+    def against_all(firsts: dict) -> DataFrame:
+        later = stored.where(stored["model_id"] >= min(firsts))
+        return for_all_networks(later, lambda seconds: inspection.compare_networks(test, firsts, seconds, FEATURES))
+
+    return for_all_networks(stored, against_all)
 
 
 def feature_ablation(spark: SparkSession, tables: str) -> DataFrame:
     """How much each stored network's test loss rises when one feature is missing."""
     test = inputs.examples(spark, tables, "test")
-    return inspection.feature_ablation(test, inputs.stored_networks(spark, tables), FEATURES)
+    stored = inputs.stored_networks(spark, tables)
+    return for_all_networks(stored, lambda networks: inspection.feature_ablation(test, networks, FEATURES))

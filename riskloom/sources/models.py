@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import asdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +14,14 @@ from riskloom.learning.network import NETWORK_SCHEMA, Network
 from riskloom.learning.scoring import RiskModel
 from riskloom.operators.preparation import STATE_SCHEMA, Preparation
 from riskloom.recipe import Recipe
-from riskloom.runtime import local_frame
+from riskloom.runtime import checkpoint, local_frame
 from riskloom.sources import storage
 from riskloom.sources.versions import VersionedFolder, current_path
 
 MODEL_SCHEMA = f"model_id bigint, {NETWORK_SCHEMA}"
 
-# Networks that are used together travel to every task, so their number is limited.
-MAX_NETWORKS = 256
+# Networks that are used together travel to every task, so a table of them is taken in pages.
+NETWORKS_PER_PAGE = 256
 
 
 def network_table(spark: SparkSession, networks: Mapping[int, Network]) -> DataFrame:
@@ -29,23 +30,36 @@ def network_table(spark: SparkSession, networks: Mapping[int, Network]) -> DataF
     return local_frame(spark, rows, MODEL_SCHEMA)
 
 
-def networks_of(table: DataFrame) -> dict[int, Network]:
-    """The networks in a table, by ascending ``model_id``."""
-    records = table.limit(MAX_NETWORKS + 1).toArrow().to_pylist()
-    if not 0 < len(records) <= MAX_NETWORKS:
-        raise ValueError(f"select from 1 to {MAX_NETWORKS} stored models to use at once")
-    records.sort(key=lambda record: record["model_id"])
-    return {record["model_id"]: Network.from_record(record) for record in records}
+def network_pages(table: DataFrame) -> Iterator[dict[int, Network]]:
+    """The networks in a table by ascending ``model_id``, a page at a time. There must be at least one."""
+
+    def first_page(rows: DataFrame) -> dict[int, Network]:
+        records = rows.orderBy("model_id").limit(NETWORKS_PER_PAGE).toArrow().to_pylist()
+        return {record["model_id"]: Network.from_record(record) for record in records}
+
+    if not (page := first_page(table)):
+        raise ValueError("there are no stored models")
+    while page:
+        yield page
+        page = first_page(table.where(F.col("model_id") > max(page))) if len(page) == NETWORKS_PER_PAGE else {}
+
+
+def for_all_networks(table: DataFrame, work: Callable[[dict[int, Network]], DataFrame]) -> DataFrame:
+    """The union of ``work`` over all pages. A full page's rows are stored, which frees its networks."""
+    results = [
+        checkpoint(work(page)) if len(page) == NETWORKS_PER_PAGE else work(page) for page in network_pages(table)
+    ]
+    return reduce(DataFrame.unionByName, results)
 
 
 def newest_network(table: DataFrame) -> tuple[int, Network]:
     """The highest ``model_id`` in a table, and its network."""
-    return networks_of(table.orderBy(F.desc("model_id")).limit(1)).popitem()
+    return next(network_pages(table.orderBy(F.desc("model_id")).limit(1))).popitem()
 
 
 def save_networks(spark: SparkSession, networks: Mapping[int, Network], folder: str) -> None:
-    """Write the table ``networks`` into an output folder."""
-    network_table(spark, networks).coalesce(1).write.parquet(f"{folder}/networks")
+    """Add networks to the table ``networks`` of an output folder."""
+    network_table(spark, networks).coalesce(1).write.parquet(f"{folder}/networks", "append")
 
 
 def read_networks(spark: SparkSession, folder: str) -> DataFrame:

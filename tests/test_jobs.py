@@ -16,13 +16,14 @@ from riskloom.operators.preparation import fit_preparation
 from riskloom.plans import model_selection, preparation, training
 from riskloom.plans.scoring import score_forms
 from riskloom.plans.site_models import train_per_site
-from riskloom.queries import features, inputs
+from riskloom.queries import features, inputs, scoring, scoring_sql
 from riskloom.queries.features_sql import PREPARED_FEATURE_VALUES
 from riskloom.screening import FEATURES, KEY, LABEL, MEASURES, RECIPE
 from riskloom.sources import models
 from riskloom.sources.runs import RunStore
 from riskloom.sources.versions import VersionedFolder, current_path
 from riskloom.stages import FeaturePreparer, NetworkClassifier
+from tests.sample_files import write_files
 from tests.support import assert_same_rows, column, run_sql
 
 QUICK = TrainingOptions(hidden_dims=(8, 6, 4), epochs=2)
@@ -109,6 +110,41 @@ def test_a_restart_reuses_the_preparation_and_records_the_run_once(spark, raw, t
     assert returned.probability.tolist() == pytest.approx(expected, abs=1e-6)
 
 
+def test_other_test_rows_make_another_run(spark, tmp_path):
+    def split(n_rows):
+        return b"x,is_diabetic\n" + b"".join(b"%d,%d\n" % (no % 2, no % 2) for no in range(n_rows))
+
+    for n_test in (100, 250, 250):
+        write_files(tmp_path, {"train.csv": split(300), "test.csv": split(n_test)})
+        result = training.train(spark, str(tmp_path), f"{tmp_path}/out", options=QUICK)
+        assert result.record().first().n_test == n_test
+    recorded = RunStore(spark, f"{tmp_path}/out/runs").results(["n_test", "n_shards"])
+    assert_same_rows(recorded.drop("run_id"), [(100.0, 1.0), (250.0, 1.0)])
+
+
+def test_a_sweep_lists_a_diverged_run_and_returns_the_others(spark, small_tables, tmp_path, monkeypatch):
+    def diverging(rows, work, run_pass=trainer.run_pass):
+        return [
+            outcome._replace(val_loss=math.nan) if task.options.optimizer == "sgd" else outcome
+            for task, outcome in zip(work, run_pass(rows, work))
+        ]
+
+    monkeypatch.setattr(trainer, "run_pass", diverging)
+    train, test = (inputs.examples(spark, small_tables, split) for split in ("train", "test"))
+    swept = model_selection.sweep(train, test, KEY, FEATURES, str(tmp_path), QUICK, ["relu"], ["adam", "sgd"])
+    outcomes = swept.select("optimizer", F.isnull("roc_auc"), "chosen")
+    assert_same_rows(outcomes, [("adam", False, True), ("sgd", True, False)])
+    statuses = RunStore(spark, f"{tmp_path}/runs").table("runs").select("run_name", "status")
+    assert_same_rows(statuses, [("sweep-relu-adam", "FINISHED"), ("sweep-relu-sgd", "FAILED")])
+
+
+@pytest.mark.parametrize("name", ["evaluate_saved_models", "compare_saved_models", "feature_ablation"])
+def test_more_stored_models_than_a_page_give_the_full_result(spark, small_tables, monkeypatch, name):
+    monkeypatch.setattr(models, "NETWORKS_PER_PAGE", 2)
+    expected = run_sql(small_tables, getattr(scoring_sql, name.upper()))
+    assert_same_rows(getattr(scoring, name)(spark, small_tables), expected)
+
+
 def test_a_restarted_sweep_skips_finished_runs(spark, small_tables, tmp_path, monkeypatch):
     train, test = (inputs.examples(spark, small_tables, split) for split in ("train", "test"))
     arguments = train, test, KEY, FEATURES, str(tmp_path), QUICK, ["relu", "tanh"], ["sgd"]
@@ -124,7 +160,7 @@ def test_retraining_saves_the_new_model_beside_the_old(spark, small_tables, tmp_
     model = inputs.newest_model(spark, small_tables)
     forms = inputs.diagnosed_forms(spark, small_tables)
     training.retrain(forms, model, "received_at", str(tmp_path), options=QUICK)
-    saved = models.networks_of(models.read_networks(spark, f"{tmp_path}/model"))
+    (saved,) = models.network_pages(models.read_networks(spark, f"{tmp_path}/model"))
     assert list(saved) == [model.model_id, model.model_id + 1]
     assert saved[model.model_id].to_record() == model.network.to_record()
 

@@ -1,6 +1,7 @@
 """Training on Spark: the layout of shards, repeatability, resuming, and networks per group."""
 
 import os
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from riskloom.sources.models import publish_model
 from tests.support import assert_same_rows
 
 NAMES = ("a", "b", "c")
-SMALL = {"hidden_dims": (8, 6, 4), "learning_rate": 0.02}
+SMALL = {"hidden_dims": (8, 6, 4), "learning_rate": 0.02, "shard_rows": 2000}
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +43,7 @@ def run(examples):
 @pytest.mark.parametrize("block_rows", [shards.BLOCK_ROWS, 256])
 def test_shards_hold_each_row_once_on_its_side_of_the_validation_split(examples, monkeypatch, block_rows):
     monkeypatch.setattr(shards, "BLOCK_ROWS", block_rows)
-    with shards.Shards(examples, "id", batch_size=64, seed=42) as laid_out:
+    with shards.Shards(examples, "id", TrainingOptions(**SMALL)) as laid_out:
         assert laid_out.layouts[0][:3] == (3201, 801, 2)
         assert laid_out.blocks.select(F.spark_partition_id(), "shard").distinct().count() == 2
         blocks = list(shards.unpack(laid_out.blocks.toArrow().to_batches()))
@@ -134,9 +135,8 @@ def test_many_parts_are_summed_in_a_tree(spark):
     assert {slot: total.tolist() for slot, total in sums.items()} == {1: [1100, 604450], 2: [1100, 1208900]}
 
 
-def test_training_on_more_shards_than_one_sum_takes_is_repeatable(examples, monkeypatch):
-    monkeypatch.setattr(shards, "MAX_SHARD_BATCHES", 5)
-    options = TrainingOptions(epochs=2, batch_size=16, **SMALL)
+def test_training_on_more_shards_than_one_sum_takes_is_repeatable(examples):
+    options = replace(TrainingOptions(epochs=2, batch_size=16, **SMALL), shard_rows=80)
     first, second = (trainer.fit_network(examples, "id", NAMES, options) for _ in range(2))
     assert first.layout.n_shards > vectors.FAN_IN
     assert first.history == second.history and first.val_losses[1] < first.val_losses[0]
@@ -155,8 +155,8 @@ def test_full_batch_tuning_equals_the_same_updates_on_one_matrix(examples, point
 
 
 def test_a_groups_network_is_the_same_in_one_task_sharded_or_alone(examples, monkeypatch):
-    monkeypatch.setattr(per_group, "MAX_GROUPS", 2)
-    options = TrainingOptions(epochs=2, **SMALL)
+    monkeypatch.setattr(per_group, "GROUPS_PER_PAGE", 2)
+    options = replace(TrainingOptions(epochs=2, **SMALL), shard_rows=300)
     site = F.get(F.lit(["big", "big", "left", "right"]), F.col("id").cast("int") % 5)
     sites = examples.withColumn("site", site)
     in_tasks, sharded = (
@@ -173,4 +173,32 @@ def test_a_groups_network_is_the_same_in_one_task_sharded_or_alone(examples, mon
 
 
 def test_one_network_has_nothing_to_be_compared_with(examples, run):
-    assert compare_networks(examples, {1: run.network}, NAMES).count() == 0
+    assert compare_networks(examples, {1: run.network}, {1: run.network}, NAMES).count() == 0
+
+
+def test_tasks_that_hold_many_shards_give_the_weights_of_a_single_task(spark, examples):
+    n_shards = vectors.FAN_IN * spark.sparkContext.defaultParallelism
+    options = replace(TrainingOptions(epochs=1, batch_size=2, **SMALL), shard_rows=3201 // n_shards)
+    with shards.Shards(examples, "id", options) as laid_out:
+        assert laid_out.blocks.rdd.getNumPartitions() == -(-laid_out.layouts[0].n_shards // vectors.FAN_IN)
+    site = examples.withColumn("site", F.lit("only"))
+    in_task, spread = (per_group.fit_per_group(site, "site", "id", NAMES, options, rows) for rows in (9000, 9))
+    assert in_task.collect() == spread.select(in_task.columns).collect()
+
+
+def test_more_runs_than_a_page_are_all_trained(examples, run, monkeypatch):
+    monkeypatch.setattr(trainer, "GROUPS_PER_PAGE", 2)
+    runs = [trainer.Run.new(NAMES, replace(run.options, epochs=1), group) for group in range(3)]
+    trainer.train_networks(examples.withColumn("group", F.explode(F.lit([0, 1, 2]))), "id", runs)
+    assert [paged.history for paged in runs] == [run.history[:1]] * 3
+
+
+@pytest.mark.parametrize("task_rows", [10_000, 100])
+def test_a_group_that_diverges_spoils_no_other(examples, task_rows):
+    is_broken = F.col("id") % 2 == 0
+    features = F.when(is_broken, F.lit([float("inf")] * 3)).otherwise(F.col("features"))
+    sites = examples.withColumns({"broken": is_broken, "features": features})
+    options = TrainingOptions(epochs=2, **SMALL)
+    networks = per_group.fit_per_group(sites, "broken", "id", NAMES, options, task_rows).checkpoint()
+    assert_same_rows(networks.select("broken", "failed"), [(True, True), (False, False)])
+    assert per_group.score_per_group(sites, networks, "broken", "id", NAMES).count() == 2001
