@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import finite
 from riskloom.operators.reshaping import LongForm
-from riskloom.operators.selection import RankSelector, holds, select_in_groups
+from riskloom.operators.selection import RankSelector, TooManySeries, holds, select_in_groups
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -48,10 +48,21 @@ def column_quantiles(
 ) -> ColumnQuantiles:
     """The wanted quantiles of each column's finite values. Columns without any are left out.
 
-    They are exact unless ``rank_error`` allows an estimate, which takes a single scan.
+    They are exact unless ``rank_error`` allows an estimate, which takes a single scan. Columns whose
+    histograms are too large together are taken half at a time.
     """
     if rank_error:
         return _estimated(df, wanted, rank_error)
+    try:
+        return _exact(df, wanted)
+    except TooManySeries:
+        if len(wanted) == 1:
+            raise
+    entries = list(wanted.items())
+    return column_quantiles(df, dict(entries[0::2])) | column_quantiles(df, dict(entries[1::2]))
+
+
+def _exact(df: DataFrame, wanted: Mapping[str, Sequence[float]]) -> ColumnQuantiles:
     names = list(wanted)
     selector = RankSelector(LongForm(df, {name: finite(name) for name in names}, name="series").rows)
     positions = {

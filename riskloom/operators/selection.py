@@ -28,6 +28,8 @@ from riskloom.runtime import checkpoint_and_measure, local_frame
 
 BUCKET_RATIO = 1.01
 FAN_OUT = 4096
+
+# One series has under 300,000 buckets, even if it spans the whole range of doubles.
 MAX_HISTOGRAM_ROWS = 2_000_000
 
 # Lifts the natural logarithm of every positive double above zero.
@@ -56,6 +58,10 @@ def _is_inside() -> Column:
     return F.col("value").between(F.col("low"), F.col("high"))
 
 
+class TooManySeries(ValueError):
+    """The histograms of these series are too large to be collected together."""
+
+
 class Bucket(NamedTuple):
     """The ``count`` values from ``low`` to ``high``; ``below`` values of the series are lower."""
 
@@ -105,7 +111,7 @@ class RankSelector:
 def _collect_histograms(buckets: DataFrame) -> dict[Hashable, list[Bucket]]:
     table = buckets.drop("_cell").limit(MAX_HISTOGRAM_ROWS + 1).toArrow()
     if table.num_rows > MAX_HISTOGRAM_ROWS:
-        raise ValueError("too many columns or classes to select ranks from at once")
+        raise TooManySeries("too many columns or classes to select ranks from at once")
     histograms, seen = defaultdict(list), defaultdict(int)
     for name, low, high, count in zip(*table.sort_by("low").to_pydict().values()):
         histograms[name].append(Bucket(low, high, count, seen[name]))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import finite
 from riskloom.operators.joins import attach_group_facts
-from riskloom.runtime import local_frame
+from riskloom.runtime import checkpoint, local_frame
 
 # Steps are distinct 32-bit integers, so neither a block nor a run's list of blocks can exceed 2^16.
 BLOCK_BITS = 16
@@ -38,6 +38,7 @@ def _progress(losses: DataFrame) -> DataFrame:
         "best": F.min(candidate).over(in_block.rowsBetween(Window.unboundedPreceding, 0)),
         "ends_block": F.lead("step").over(in_block).isNull(),
     })
+    local = checkpoint(local)
 
     whole_run = Window.partitionBy("run_id")
     earlier = whole_run.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

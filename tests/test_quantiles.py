@@ -121,3 +121,10 @@ def test_estimated_bins_differ_only_near_an_edge(spark, medium_tables, raw):
         for edge, p in enumerate(QUARTILES.values()):
             assert (bins[values <= values.quantile(p - error)] <= edge).all()
             assert (bins[values > values.quantile(p + error)] > edge).all()
+
+
+def test_columns_beyond_the_histogram_budget_are_taken_in_turns(spark, monkeypatch):
+    frame = pd.DataFrame(np.random.default_rng(1).normal(size=(300, 5)), columns=list("abcde"))
+    monkeypatch.setattr(selection, "MAX_HISTOGRAM_ROWS", 400)
+    found = column_quantiles(spark.createDataFrame(frame), dict.fromkeys(frame, [0.5]))
+    assert {name: own[0.5].value for name, own in found.items()} == pytest.approx(frame.median().to_dict())
