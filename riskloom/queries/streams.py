@@ -14,19 +14,22 @@ from riskloom.streaming.losses import StoppingMonitor
 from riskloom.streaming.online_training import OnlineTraining
 from riskloom.streaming.outcomes import LiveMetrics
 
+# A backlog is worked off in batches of this many files, so that a restart repeats little.
+FILES_PER_BATCH = 256
+
 
 def _forms(spark: SparkSession, tables: str) -> DataFrame:
-    return stream_table(spark, tables, "intake_rows")
+    return stream_table(spark, tables, "intake_rows", FILES_PER_BATCH)
 
 
 def _reports(spark: SparkSession, tables: str) -> DataFrame:
-    return stream_table(spark, tables, "intake_labels")
+    return stream_table(spark, tables, "intake_labels", FILES_PER_BATCH)
 
 
 def stream_new_datasets(spark: SparkSession, tables: str) -> DataFrame:
     """The catalogue of dataset shapes, kept up as files land."""
     job = DatasetCatalogue(spark, work_folder(spark, "catalogue"))
-    files = stream_table(spark, tables, "data_files")
+    files = stream_table(spark, tables, "data_files", FILES_PER_BATCH)
     job.start(files, DATA_ROOTS, DATASET_KEYWORDS).awaitTermination()
     return job.table.read().drop("error")
 
@@ -62,7 +65,7 @@ def stream_live_metrics(spark: SparkSession, tables: str) -> DataFrame:
 def stream_early_stopping(spark: SparkSession, tables: str) -> DataFrame:
     """Each run's best step and whether its own patience has run out, as its losses arrive."""
     job = StoppingMonitor(spark, work_folder(spark, "stopping"))
-    losses = stream_table(spark, tables, "epoch_losses")
+    losses = stream_table(spark, tables, "epoch_losses", FILES_PER_BATCH)
     job.start(losses, read_table(spark, tables, "training_runs")).awaitTermination()
     return job.table.read()
 

@@ -13,10 +13,7 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from riskloom.operators.joins import attach_group_facts
 from riskloom.runtime import local_frame
 from riskloom.sources import storage
 
@@ -75,72 +72,3 @@ def replace_table(df: DataFrame, root: str) -> DataFrame:
 def read_all(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
     """One scan over several Parquet folders, of which there may be none."""
     return spark.read.schema(schema).parquet(*paths) if paths else local_frame(spark, [], schema)
-
-
-class KeyedTable:
-    """A table with one row per key, updated by numbered batches of changed rows.
-
-    An upsert writes only its own rows, and readers keep each key's newest. A snapshot is written
-    now and then, so that the number of batches to merge stays bounded.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: str,
-        keys: Sequence[str],
-        snapshot_every: int = 32,
-    ):
-        self.spark = spark
-        self.schema = schema
-        self.keys = list(keys)
-        self._stored_schema = f"{schema}, _batch bigint"
-        self._snapshot_every = snapshot_every
-        self._changes = VersionedFolder(spark, f"{root}/changes")
-        self._snapshots = VersionedFolder(spark, f"{root}/snapshots")
-
-    def has_batch(self, batch: int) -> bool:
-        """Whether this batch has been stored."""
-        return any(version.number == batch for version in self._changes.versions())
-
-    def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store rows with distinct keys and return them as stored. A batch is stored only once."""
-        if not self.has_batch(batch):
-            stamped = rows.withColumn("_batch", F.lit(batch))
-            with self._changes.publish(batch) as version:
-                stamped.to(T.StructType.fromDDL(self._stored_schema)).write.parquet(version.path)
-            if len(self._paths()) > self._snapshot_every:
-                with self._snapshots.publish(batch) as version:
-                    self._newest_rows().write.parquet(version.path)
-        stored = [version.path for version in self._changes.versions() if version.number == batch]
-        return read_all(self.spark, stored, self._stored_schema).drop("_batch")
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that were current before a batch.
-
-        ``matching`` holds some of the key columns and limits the result to their values, before
-        anything is merged.
-        """
-        return self._newest_rows(before, matching).drop("_batch")
-
-    def _paths(self, before: int | None = None) -> list[str]:
-        def visible(folder: VersionedFolder) -> list[Version]:
-            return [v for v in folder.versions() if before is None or v.number < before]
-
-        snapshot = visible(self._snapshots)[-1:]
-        covered = snapshot[0].number if snapshot else -1
-        changes = [version for version in visible(self._changes) if version.number > covered]
-        return [version.path for version in snapshot + changes]
-
-    def _newest_rows(
-        self, before: int | None = None, matching: DataFrame | None = None
-    ) -> DataFrame:
-        paths = self._paths(before)
-        rows = read_all(self.spark, paths, self._stored_schema)
-        if paths and matching is not None:
-            rows = attach_group_facts(rows, matching.distinct(), matching.columns)
-        if len(paths) <= 1:
-            return rows
-        newest = F.max_by(F.struct(*rows.columns), "_batch").alias("_row")
-        return rows.groupBy(*self.keys).agg(newest).select("_row.*")

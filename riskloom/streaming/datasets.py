@@ -13,7 +13,7 @@ from riskloom.operators.dataset_reports import shapes
 from riskloom.runtime import checkpoint
 from riskloom.sources.catalog import data_files
 from riskloom.sources.datasets import load_datasets
-from riskloom.sources.versions import KeyedTable
+from riskloom.sources.keyed_table import KeyedTable
 from riskloom.streaming.job import StreamingJob
 
 

@@ -17,7 +17,7 @@ from riskloom.operators.cleaning import coerce_numeric
 from riskloom.operators.profiling import range_aggregates
 from riskloom.operators.reshaping import LongForm
 from riskloom.screening import KEY, MEASURES
-from riskloom.sources.versions import KeyedTable
+from riskloom.sources.keyed_table import KeyedTable
 from riskloom.streaming.job import StreamingJob, store_changes
 
 

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from riskloom.sources.versions import KeyedTable
+from riskloom.sources.keyed_table import KeyedTable
 
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (

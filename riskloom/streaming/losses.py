@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.operators.experiments import parameter
 from riskloom.operators.stopping import early_stopping
-from riskloom.sources.versions import KeyedTable
+from riskloom.sources.keyed_table import KeyedTable
 from riskloom.streaming.job import StreamingJob
 
 

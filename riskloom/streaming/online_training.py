@@ -15,11 +15,11 @@ from riskloom.learning.learner import Learner
 from riskloom.learning.network import NETWORK_SCHEMA
 from riskloom.learning.options import TrainingOptions
 from riskloom.learning.scoring import RiskModel, score_with_own, to_examples
-from riskloom.learning.shards import MAX_GROUPS, Shards
+from riskloom.learning.shards import GROUPS_PER_PAGE, Shards
 from riskloom.learning.trainer import Assignment, run_pass
 from riskloom.runtime import local_frame
 from riskloom.screening import KEY
-from riskloom.sources.versions import KeyedTable
+from riskloom.sources.keyed_table import KeyedTable
 from riskloom.streaming.job import StreamingJob, store_changes
 from riskloom.streaming.outcomes import with_current_label
 
@@ -41,9 +41,10 @@ class OnlineTraining(StreamingJob):
     """Scores each form once, then learns from it when its diagnosis is known.
 
     A batch is worked off in periods of event time. A period's new forms are scored first; then the
-    model makes one pass over the examples that became complete or were amended in it. A backlog
-    thus gives the scores that a live stream would have given, and no form is ever scored by a model
-    that has seen its label, so the scores are an honest measure of the model's quality.
+    model makes one pass over the examples that became complete or were amended in it. No form is ever
+    scored by a model that has seen its label, so the scores are an honest measure of its quality.
+    Periods with less than a mini-batch share an update. A lone example cannot be batch-normalised, and
+    waits for the next one.
     """
 
     def __init__(
@@ -86,6 +87,12 @@ class OnlineTraining(StreamingJob):
         )
         return self._table("examples", schema, KEY)
 
+    @property
+    def _progress(self) -> KeyedTable:
+        """Where each batch left off: the model, and the example that is ``waiting``, if any."""
+        schema = "batch bigint, model_version int, n_examples bigint, state binary, waiting bigint"
+        return self._table("progress", schema, "batch")
+
     def start(self, forms: DataFrame, reports: DataFrame) -> StreamingQuery:
         """Follow both streams; either may be ahead by any time."""
         examples = to_examples(forms, self._preparation)
@@ -98,28 +105,36 @@ class OnlineTraining(StreamingJob):
         known = self.examples.read(before=batch, matching=now.select(KEY))
         new_forms = now.join(known, KEY, "anti")
         lessons = now.dropna(subset="label").join(known, [KEY, "label"], "anti")
+        version, waiting = self._progress_before(batch)
+        if waiting is not None:
+            left_over = self.examples.read(batch + 1, local_frame(self.spark, [[waiting]], f"{KEY} bigint"))
+            lessons = lessons.where(F.col(KEY) != waiting).unionByName(left_over)
 
         learnt_in = self._period(F.greatest("received_at", "reported_at"))
         stage_ends = self._stage_ends(lessons, learnt_in)
-        versions = [self._version_before(batch)]
-        if stage_ends:
-            versions += self._learn(versions[0], lessons.withColumn("group", _stage(learnt_in, stage_ends)))
-        records = [version.to_record() for version in versions[1:]]
-        self.models.upsert(local_frame(self.spark, records, self.models.schema).coalesce(1), batch)
+        staged_lessons = lessons.withColumn("group", _stage(learnt_in, stage_ends))
+        versions = [version, *self._learn(version, staged_lessons, len(stage_ends))]
+        records = [version.to_record() for version in versions]
+        waiting = None if stage_ends else lessons.agg(F.max(KEY)).first()[0]
+        progress = records[-1] | {"batch": batch, "waiting": waiting}
+        for table, rows in (self.models, records[1:]), (self._progress, [progress]):
+            table.upsert(local_frame(self.spark, rows, table.schema).coalesce(1), batch)
 
         staged = new_forms.withColumn("stage", _stage(self._period(F.col("received_at")), stage_ends))
         networks = [version.learner.network for version in versions]
         scored = score_with_own(staged, networks, self._features, "stage")
         self.table.upsert(scored.withColumn("model_version", versions[0].number + F.col("stage")), batch)
 
-    def _learn(self, version: _ModelVersion, lessons: DataFrame) -> Iterator[_ModelVersion]:
+    def _learn(self, version: _ModelVersion, lessons: DataFrame, n_stages: int) -> Iterator[_ModelVersion]:
         """One pass over each stage's examples in turn, each giving a new version."""
-        with Shards(lessons, KEY, self._options.batch_size, self._options.seed, fit_share=1.0) as shards:
-            for stage, layout in shards.layouts.items():
-                assignment = Assignment(stage, self._options, version.learner, version.number)
-                learner = version.learner.with_vector(run_pass(shards, [assignment])[0].state)
-                version = _ModelVersion(version.number + 1, version.n_examples + layout.n_fit, learner)
-                yield version
+        for first in range(0, n_stages, GROUPS_PER_PAGE):
+            page = lessons.where(F.col("group").between(first, first + GROUPS_PER_PAGE - 1))
+            with Shards(page, KEY, self._options, fit_share=1.0) as shards:
+                for stage, layout in shards.layouts.items():
+                    assignment = Assignment(stage, self._options, version.learner, version.number)
+                    learner = version.learner.with_vector(run_pass(shards, [assignment])[0].state)
+                    version = _ModelVersion(version.number + 1, version.n_examples + layout.n_fit, learner)
+                    yield version
 
     def _period(self, moment: Column) -> Column:
         return F.floor(F.unix_seconds(moment) / self._period_seconds)
@@ -127,31 +142,28 @@ class OnlineTraining(StreamingJob):
     def _stage_ends(self, lessons: DataFrame, period: Column) -> list[int]:
         """The last period of each update. Only one count per calendar period is collected.
 
-        Neighbouring periods are merged until an update has a full mini-batch and a batch has at
-        most ``MAX_GROUPS`` updates. A lone example cannot be batch-normalised and gives no update.
+        Neighbouring periods are merged until an update has a full mini-batch.
         """
         counts = sorted(lessons.groupBy(period).count().collect())
         remaining = sum(count for _, count in counts)
         if remaining < 2:
             return []
-        enough = max(self._options.batch_size, -(-remaining // MAX_GROUPS))
         ends, gathered = [], 0
         for number, count in counts:
             gathered, remaining = gathered + count, remaining - count
-            if min(gathered, remaining) >= enough or remaining == 0:
+            if min(gathered, remaining) >= self._options.batch_size or remaining == 0:
                 ends.append(number)
                 gathered = 0
         return ends
 
-    def _version_before(self, batch: int) -> _ModelVersion:
-        stored = self.models.read(before=batch).select("model_version", "n_examples", "state")
-        latest = stored.orderBy(F.desc("model_version")).first()
+    def _progress_before(self, batch: int) -> tuple[_ModelVersion, int | None]:
+        latest = self._progress.changes_of(batch - 1).first()
         if latest is None:
-            return _ModelVersion(0, 0, self._first_learner)
+            return _ModelVersion(0, 0, self._first_learner), None
         learner = self._first_learner.with_vector(np.frombuffer(latest.state))
-        return _ModelVersion(latest.model_version, latest.n_examples, learner)
+        return _ModelVersion(latest.model_version, latest.n_examples, learner), latest.waiting
 
 
 def _stage(period: Column, stage_ends: Sequence[int]) -> Column:
     """The number of stages that have ended before a period."""
-    return sum(((period > end).cast("int") for end in stage_ends), F.lit(0))
+    return F.size(F.filter(F.lit(list(stage_ends)).cast("array<bigint>"), lambda end: end < period))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.functions import classification as C
 from riskloom.learning.scoring import RiskModel
 from riskloom.screening import KEY, LABEL
-from riskloom.sources.versions import KeyedTable
+from riskloom.sources.keyed_table import KeyedTable
 from riskloom.streaming.job import StreamingJob, store_changes
 
 

@@ -5,6 +5,7 @@ import math
 import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -28,6 +29,24 @@ def settings(spark, changes):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def rows_scanned(spark):
+    """Gives a list that afterwards holds, for each stage that ran, the rows that it read from files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        nothing = spark._jvm.java.util.ArrayList()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(nothing, False, False, no_quantiles, nothing).iterator()
+        while newest_first.hasNext():
+            yield newest_first.next()
+
+    last_before, counts = next((stage.stageId() for stage in stages()), -1), []
+    yield counts
+    counts += [stage.inputRecords() for stage in takewhile(lambda stage: stage.stageId() > last_before, stages())]
+
+
 def run_queries(spark, tables, queries):
     """Run queries side by side, as small ones leave most cores idle. Gives each one's future table."""
     with ThreadPoolExecutor(max_workers=4) as pool:

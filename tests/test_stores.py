@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from riskloom import runtime
 from riskloom.plans.consolidation import ConsolidatedTable
 from riskloom.recipe import Recipe
+from riskloom.sources import storage
 from riskloom.sources.catalog import data_files
 from riskloom.sources.datasets import load_datasets
+from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.runs import RunStore
-from riskloom.sources.versions import KeyedTable, VersionedFolder, current_path, replace_table
+from riskloom.sources.versions import VersionedFolder, current_path, replace_table
 from tests.sample_files import parquet_bytes, sheet_rows, workbook_bytes
-from tests.support import assert_same_rows, column
+from tests.support import assert_same_rows, column, rows_scanned
 
 
 def test_scratch_space_lies_under_the_configured_folder(spark):
@@ -41,8 +43,8 @@ def test_a_stopped_write_leaves_the_previous_version_current(spark, tmp_path):
     assert spark.read.parquet(current_path(spark, folder.root)).count() == 3
 
 
-def test_a_keyed_table_keeps_each_keys_newest_row_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "site string, n int", ["site"], snapshot_every=2)
+def test_a_keyed_table_keeps_each_keys_newest_row_across_merges(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "site string, n int", ["site"], merge_every=2)
     assert table.read().count() == 0
     batches = [[("a", 0), (None, 0)], [("b", 1)], [(None, 2)], [], [("a", 4)], [("c", 5)]]
     for number, rows in enumerate(batches):
@@ -56,6 +58,20 @@ def test_a_keyed_table_keeps_each_keys_newest_row_across_snapshots(spark, tmp_pa
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 2
 
 
+def test_looking_up_a_few_keys_reads_little_of_a_large_keyed_table(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, n bigint", ["id"], merge_every=3)
+    for batch in range(10):
+        table.upsert(spark.range(batch, 2_000_000, 10).withColumn("n", -F.col("id")), batch)
+
+    listed, list_names = [], storage.list_names
+    monkeypatch.setattr(storage, "list_names", lambda *where: listed.append(list_names(*where)) or listed[-1])
+    keys = [5, 1_000_009, 1_999_990]
+    with rows_scanned(spark) as scanned:
+        found = table.read(before=10, matching=runtime.local_frame(spark, zip(keys), "id bigint")).collect()
+    assert sorted(found) == [(key, -key) for key in keys]
+    assert sum(scanned) < 20_000 and max(map(len, listed)) <= 3
+
+
 def test_a_run_is_recorded_once_and_whole(spark, tmp_path):
     store = RunStore(spark, str(tmp_path))
 

@@ -1,15 +1,19 @@
 """Streaming jobs end with the batch answer, in any arrival order and across restarts and crashes."""
 
+from datetime import UTC, datetime, timedelta
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from riskloom.learning.options import TrainingOptions
 from riskloom.queries import inputs, streams, streams_sql
+from riskloom.runtime import local_frame
 from riskloom.screening import DATA_ROOTS, DATASET_KEYWORDS
 from riskloom.sources import storage
-from riskloom.sources.tables import read_table, stream_table
+from riskloom.sources.tables import SCHEMAS, read_table, stream_table
 from riskloom.streaming.datasets import DatasetCatalogue
 from riskloom.streaming.forms import DailyProfile, FormScores, LatestRisk, without_copies
 from riskloom.streaming.losses import StoppingMonitor
@@ -146,6 +150,29 @@ def test_online_training_is_not_changed_by_a_crash(spark, small_tables, model, t
     assert versions[-1].n_examples >= inputs.diagnosed_forms(spark, small_tables).count()
 
 
+def learn_from(spark, model, folder, weeks_by_form):
+    """Deliver made-up diagnosed forms, start the job anew, and give the examples seen by each version."""
+    moments = {key: datetime(2025, 1, 3, tzinfo=UTC) + timedelta(weeks=week) for key, week in weeks_by_form.items()}
+    rows = [
+        {"row_id": key, "received_at": at, "reported_at": at, "weight": str(120 + key), "is_diabetic": key % 2}
+        for key, at in moments.items()
+    ]
+    names = ["intake_rows", "intake_labels"]
+    for name in names:
+        local_frame(spark, rows, SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet", "append")
+    job = OnlineTraining(spark, f"{folder}/job", model, TrainingOptions(batch_size=2))
+    job.start(*(stream_table(spark, str(folder), name) for name in names)).awaitTermination()
+    return sorted(row.n_examples for row in job.models.read().collect())
+
+
+def test_diagnoses_that_come_one_at_a_time_are_learnt(spark, model, tmp_path):
+    assert [learn_from(spark, model, tmp_path, {key: key}) for key in range(4)] == [[], [2], [2], [2, 4]]
+
+
+def test_a_backlog_gives_one_update_per_full_period(spark, model, tmp_path):
+    assert learn_from(spark, model, tmp_path, {key: key // 2 for key in range(200)}) == list(range(2, 201, 2))
+
+
 def test_a_job_leaves_the_sessions_settings_alone(spark, small_tables):
     before = spark.conf.getAll
     streams.stream_daily_profile(spark, small_tables)
