@@ -14,6 +14,9 @@ from riskloom.functions.columns import finite, named
 from riskloom.operators.quantiles import column_quantiles
 from riskloom.recipe import Binning, indicator_name
 
+# While the squares of the values add up to less than this, ``repeatable_mean`` makes no rounding error.
+_EXACT_SUM_LIMIT = 2.0**40
+
 
 def interaction(df: DataFrame, left: str, right: str, out: str) -> DataFrame:
     """Add the product of two columns, which is missing if either is."""
@@ -97,24 +100,39 @@ def fit_scaling(df: DataFrame, columns: Sequence[str]) -> dict[str, Scaling]:
     return {name: Scaling(*found) for name, found in zip(columns, fitted)}
 
 
-def fit_repeatable_scaling(df: DataFrame, columns: Sequence[str]) -> dict[str, Scaling]:
-    """``fit_scaling`` with a second scan that makes even the last bits independent of row order.
+def fit_repeatable_scaling(df: DataFrame, guesses: Mapping[str, Scaling]) -> dict[str, Scaling]:
+    """``fit_scaling`` with even the last bits independent of row order.
 
-    Training amplifies any difference in its input, so it could not be repeated otherwise.
+    Training amplifies any difference in its input, so it could not be repeated otherwise. The sums are
+    taken of z-scores by a guess that must itself be repeatable, such as one from quartiles. Only a
+    column whose guess is far off needs a second scan.
     """
-    scalings = fit_scaling(df, columns)
-    frames = {name: scaling.coarsened() for name, scaling in scalings.items() if scaling.center is not None}
-    if not frames:
-        return scalings
-    mean = statistics.repeatable_mean
-    moments = [F.struct(statistics.is_constant(z), mean(z), mean(z * z)) for z in map(named, frames)]
-    found = apply_scaling(df, frames).agg(*moments).collect()[0]
-    for (name, (origin, unit)), (is_constant, first, second) in zip(frames.items(), found):
-        if not is_constant:
-            scalings[name] = Scaling(origin + first * unit, math.sqrt(second - first**2) * unit)
+    scalings, far_off = _refined(df, guesses)
+    if far_off:
+        scalings |= _refined(df, {name: scalings[name].coarsened() for name in far_off})[0]
     return scalings
 
 
+def _refined(df: DataFrame, guesses: Mapping[str, Scaling]) -> tuple[dict[str, Scaling], list[str]]:
+    def moments(name: str) -> Column:
+        value, z, mean = finite(name), guesses[name].apply(finite(name)), statistics.repeatable_mean
+        is_plain = F.coalesce(statistics.is_constant(value), F.lit(True))
+        return F.struct(scaling_aggregate(value), is_plain, F.count(value), mean(z), mean(z * z))
+
+    scalings, far_off = {}, []
+    found = df.agg(*map(moments, guesses)).first() if guesses else []
+    for (name, (origin, unit)), (rounded, is_plain, count, first, second) in zip(guesses.items(), found):
+        scalings[name] = Scaling(*rounded)
+        if is_plain:
+            continue
+        variance = second - first * first
+        if count * second < _EXACT_SUM_LIMIT and variance > 1e-3 * max(second, 1):
+            scalings[name] = Scaling(origin + first * unit, math.sqrt(variance) * unit)
+        else:
+            far_off.append(name)
+    return scalings, far_off
+
+
 def apply_scaling(df: DataFrame, scalings: Mapping[str, Scaling]) -> DataFrame:
     """Z-score columns in place. Missing stays missing."""
     return df.withColumns({name: scaling.apply(finite(name)) for name, scaling in scalings.items()})

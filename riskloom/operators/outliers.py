@@ -79,24 +79,24 @@ def outlier_report(
 
 def count_outliers(df: DataFrame, fences: Mapping[str, Fences], min_pct: float) -> DataFrame:
     """The outlier report for given fences, in one scan. Missing values count as ordinary rows."""
-    entries = []
-    for name, bounds in fences.items():
-        value = finite(name)
-        n_outliers = bounds.count_outside(value)
-        entries.append(
-            F.struct(
-                F.lit(name).alias("feature"),
-                F.count("*").alias("n_rows"),
-                F.count(value).alias("n_values"),
-                *[F.lit(at).cast("double").alias(field) for field, at in bounds._asdict().items()],
-                n_outliers.alias("n_outliers"),
-                F.try_divide(100 * n_outliers, F.count("*")).alias("outlier_pct"),
-                is_worth_capping(n_outliers, min_pct).alias("capped"),
-            )
-        )
+    entries = [outlier_entry(finite(name), name, bounds, min_pct) for name, bounds in fences.items()]
     return df.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
+def outlier_entry(value: Column, name: str, bounds: Fences, min_pct: float) -> Column:
+    """Aggregate: one column's row of the outlier report, as a struct."""
+    n_outliers = bounds.count_outside(value)
+    return F.struct(
+        F.lit(name).alias("feature"),
+        F.count("*").alias("n_rows"),
+        F.count(value).alias("n_values"),
+        *[F.lit(at).cast("double").alias(field) for field, at in bounds._asdict().items()],
+        n_outliers.alias("n_outliers"),
+        F.try_divide(100 * n_outliers, F.count("*")).alias("outlier_pct"),
+        is_worth_capping(n_outliers, min_pct).alias("capped"),
+    )
+
+
 def chosen_caps(df: DataFrame, fences: Mapping[str, Fences], min_pct: float) -> dict[str, Fences]:
     """The fences of the columns that have enough outliers to be capped."""
     verdicts = [is_worth_capping(at.count_outside(finite(name)), min_pct) for name, at in fences.items()]

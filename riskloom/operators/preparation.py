@@ -1,8 +1,8 @@
 """Fitting a whole recipe at once, and applying the fitted state to any rows.
 
 One selection finds the quantiles of all columns, for fences and bins alike. One scan then counts
-the outliers and two find the scalings; no row is shuffled. Applying the state is a projection
-of literals, so it also works on streams.
+the outliers and another finds the scalings; no row is shuffled. Applying the state is a
+projection of literals, so it also works on streams.
 """
 
 from __future__ import annotations
@@ -75,10 +75,13 @@ class Preparation:
             for b in recipe.binnings
         })
 
+    def encode(self, df: DataFrame) -> DataFrame:
+        """``derive``, with indicators in place of the categories: the features before scaling."""
+        return features.one_hot(self.derive(df), {binning.name: binning.levels for binning in self.recipe.binnings})
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Turn the inputs into the recipe's features. Other columns pass through."""
-        levels = {binning.name: binning.levels for binning in self.recipe.binnings}
-        return features.one_hot(self.derive(df), levels).withColumns({
+        return self.encode(df).withColumns({
             name: self.states[name].scaled(named(name)) for name in self.recipe.numeric_features
         })
 
@@ -106,14 +109,21 @@ class Preparation:
 def fit_preparation(df: DataFrame, recipe: Recipe, strict: bool = True) -> Preparation:
     """Fit caps, bin edges and scalings. With ``strict``, repeated bin edges are an error."""
     unscaled = fit_caps_and_edges(df, recipe, strict)
-    to_scale = [name for name in recipe.numeric_features if name not in recipe.unscaled]
-    scaled = {
-        name: unscaled.states[name]._replace(**scaling._asdict())
-        for name, scaling in features.fit_repeatable_scaling(unscaled.derive(df), to_scale).items()
-    }
+    scalings = features.fit_repeatable_scaling(unscaled.derive(df), _rough_scalings(recipe, unscaled.fences))
+    scaled = {name: unscaled.states[name]._replace(**scaling._asdict()) for name, scaling in scalings.items()}
     return replace(unscaled, states=unscaled.states | scaled)
 
 
+def _rough_scalings(recipe: Recipe, fences: Mapping[str, Fences]) -> dict[str, features.Scaling]:
+    """The middle and width of each feature that is scaled, as the inputs' quartiles suggest them."""
+    rough = {name: features.Scaling((at.q1 or 0) / 2 + (at.q3 or 0) / 2, at.iqr or 1.0) for name, at in fences.items()}
+    for product in recipe.interactions:
+        (left, left_width), (right, right_width) = rough[product.left], rough[product.right]
+        width = abs(left) * right_width + abs(right) * left_width + left_width * right_width
+        rough[product.name] = features.Scaling(left * right, width or 1.0)
+    return {name: scaling for name, scaling in rough.items() if name not in recipe.unscaled}
+
+
 def fit_caps_and_edges(df: DataFrame, recipe: Recipe, strict: bool = True) -> Preparation:
     """The part of ``fit_preparation`` that ``derive`` needs. The result scales nothing."""
     require_columns(df, recipe.inputs, numeric=True)

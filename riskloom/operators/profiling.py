@@ -67,8 +67,8 @@ def _numeric_columns(df: DataFrame, columns: Sequence[str] | None, keys: Sequenc
     return columns_of_type(df, T.NumericType, keys) if columns is None else columns
 
 
-def _counts_and_ranges() -> list[Column]:
-    value = F.col("value")
+def counts_and_ranges(value: Column) -> list[Column]:
+    """Aggregates: the numbers of rows and of values, and ``range_aggregates``."""
     return [F.count("*").alias("n_rows"), F.count(value).alias("n_values"), *range_aggregates(value)]
 
 
@@ -77,12 +77,12 @@ def feature_ranges(
 ) -> DataFrame:
     """Range, mean and spread of each numeric column's finite values, per group, in one scan."""
     values = {name: finite(name) for name in _numeric_columns(df, columns, keys)}
-    return LongForm(df, values, keys, "feature").agg(*_counts_and_ranges())
+    return LongForm(df, values, keys, "feature").agg(*counts_and_ranges(F.col("value")))
 
 
 def describe_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Counts, moments and exact quartiles of the finite entries of ``value``, per group."""
-    ranges = values.withColumn("value", finite("value")).groupBy(*keys).agg(*_counts_and_ranges())
+    ranges = values.withColumn("value", finite("value")).groupBy(*keys).agg(*counts_and_ranges(F.col("value")))
     summary = side_by_side(ranges, grouped_quantiles(values, keys, "value"), keys)
     return summary.select(*keys, "n_rows", "n_values", *STATISTICS)
 
@@ -101,7 +101,7 @@ def describe_numeric(
         for name in columns
     ]
     quartiles = local_frame(df.sparkSession, rows, "column_name string, q1 double, median double, q3 double")
-    summary = side_by_side(values.agg(*_counts_and_ranges()), quartiles, ["column_name"])
+    summary = side_by_side(values.agg(*counts_and_ranges(F.col("value"))), quartiles, ["column_name"])
     return summary.fillna(0, ["n_rows", "n_values"]).select("column_name", "n_rows", "n_values", *STATISTICS)
 
 

@@ -77,12 +77,17 @@ def stratified_split(
     df: DataFrame, key: str, label: str, test_share: float = 0.2, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add ``split_name``: test for ``test_share`` of the rows, rounded up, and else train."""
+    return df.withColumn("split_name", split_names(df, key, label, test_share, seed))
+
+
+def split_names(df: DataFrame, key: str, label: str, test_share: float, seed: int) -> Column:
+    """The expression that ``stratified_split`` adds to these rows."""
 
     def sizes(counts: Mapping[Hashable, int]) -> Sizes:
         return {name: [quota] for name, quota in train_quotas(counts, test_share).items()}
 
     part = _deal(df, key, named(label), draw(key, seed, "test"), sizes)
-    return df.withColumn("split_name", F.when(part == 0, "train").otherwise("test"))
+    return F.when(part == 0, "train").otherwise("test")
 
 
 def validation_split(

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 
 def indicator_name(column: str, level: str) -> str:
@@ -40,7 +41,8 @@ class Recipe:
 
     ``measures`` are capped and z-scored; ``unscaled`` columns are only capped. A column is capped
     at ``whisker`` interquartile ranges beyond its quartiles, but only if more than
-    ``min_outlier_pct`` percent of all rows lie further out.
+    ``min_outlier_pct`` percent of all rows lie further out. ``order``, if given, is the order of
+    those columns among the features.
     """
 
     key: str
@@ -51,11 +53,12 @@ class Recipe:
     unscaled: tuple[str, ...] = ()
     whisker: float = 1.5
     min_outlier_pct: float = 1.0
+    order: tuple[str, ...] = ()
 
     @property
     def inputs(self) -> tuple[str, ...]:
         """The raw columns that features are made from."""
-        return self.measures + self.unscaled
+        return self.order or self.measures + self.unscaled
 
     @property
     def numeric_features(self) -> tuple[str, ...]:
@@ -67,12 +70,27 @@ class Recipe:
         """All model features, in order."""
         return self.numeric_features + sum((binning.indicators for binning in self.binnings), ())
 
+    def features_from(self, column: str) -> tuple[str, ...]:
+        """The features that are missing, or all 0, when this input is missing."""
+        products = [product.name for product in self.interactions if column in (product.left, product.right)]
+        binnings = [binning for binning in self.binnings if binning.measure == column]
+        return column, *products, *(name for binning in binnings for name in binning.indicators)
+
+    def extended_to(self, columns: Sequence[str]) -> Recipe:
+        """Take on the further ones among a table's numeric columns as ``unscaled``, in the table's order."""
+        known = {self.key, self.label, *self.features, *(binning.name for binning in self.binnings)}
+        if not (extras := tuple(name for name in columns if name not in known)):
+            return self
+        order = [name for name in dict.fromkeys([*columns, *self.inputs]) if name in self.inputs + extras]
+        return replace(self, unscaled=self.unscaled + extras, order=tuple(order))
+
     @classmethod
     def from_dict(cls, fields: dict) -> Recipe:
         """The inverse of ``dataclasses.asdict``, also after a trip through JSON."""
         nested = {
             "measures": tuple(fields["measures"]),
             "unscaled": tuple(fields.get("unscaled", ())),
+            "order": tuple(fields.get("order", ())),
             "interactions": tuple(Interaction(**entry) for entry in fields.get("interactions", ())),
             "binnings": tuple(
                 Binning(entry["name"], entry["measure"], tuple(entry["levels"]))

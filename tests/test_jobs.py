@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskloom import cli
 from riskloom.learning import trainer
 from riskloom.learning.options import TrainingOptions
+from riskloom.operators import outliers, profiling
 from riskloom.operators.metrics import TEST_METRICS
 from riskloom.operators.preparation import fit_preparation
 from riskloom.plans import model_selection, preparation, training
@@ -24,7 +25,7 @@ from riskloom.sources.runs import RunStore
 from riskloom.sources.versions import VersionedFolder, current_path
 from riskloom.stages import FeaturePreparer, NetworkClassifier
 from tests.sample_files import write_files
-from tests.support import assert_same_rows, column, run_sql
+from tests.support import assert_same_rows, column, rows_scanned, run_sql
 
 QUICK = TrainingOptions(hidden_dims=(8, 6, 4), epochs=2)
 
@@ -62,7 +63,38 @@ def test_preparation_publishes_one_complete_set_of_outputs_after_a_stop(spark, r
     assert models.load_preparation(spark, str(tmp_path)) == prepared.preparation
     assert len(pd.read_parquet(folder / "rejected")) == raw.where(F.col(LABEL).isNull()).count() > 0
     reports = {path.name: len(pd.read_parquet(path)) for path in (folder / "reports").iterdir()}
-    assert reports == {"ranges": 5, "outliers": 5, "splits": 4, "correlations": 7, "summary": 1}
+    assert reports == {"ranges": 6, "outliers": 5, "splits": 4, "correlations": 7, "summary": 1}
+
+
+def test_preparation_scans_the_raw_table_at_most_ten_times(spark, medium_tables):
+    n_rows = inputs.health_records(spark, medium_tables).count()
+    with rows_scanned(spark) as scanned:
+        features.prepare_features(spark, medium_tables).write.format("noop").mode("append").save()
+    assert n_rows < sum(scanned) <= 10 * n_rows
+
+
+def test_the_reports_from_one_scan_equal_the_separate_ones(spark, raw, tmp_path):
+    prepared = preparation.prepare(raw, str(tmp_path))
+    derived, labelled = prepared.preparation.derive(raw), prepared.assigned.dropna(subset=LABEL)
+    ranking = preparation.capped_correlations(raw, prepared.preparation)
+    for name, expected in {
+        "ranges": profiling.feature_ranges(raw, MEASURES).union(profiling.feature_ranges(derived, ["exercise_level"])),
+        "outliers": outliers.outlier_report(raw, MEASURES),
+        "splits": profiling.split_report(labelled, "split_name", LABEL),
+        "correlations": ranking,
+        "summary": preparation.dataset_summary(raw, RECIPE, ranking),
+    }.items():
+        written = spark.read.parquet(f"{current_path(spark, str(tmp_path))}/reports/{name}")
+        assert written.columns == expected.columns
+        assert_same_rows(written, expected)
+
+
+def test_extra_numeric_columns_are_capped_and_kept_but_not_scaled(spark, raw, tmp_path):
+    age = F.when(F.col(KEY) % 20 == 0, 999).otherwise(40 + F.col(KEY) % 7)
+    prepared = preparation.prepare(raw.withColumns({"age": age, "zip": age}), str(tmp_path), ignore=["zip"])
+    assert models.load_preparation(spark, str(tmp_path)).recipe.inputs == (*MEASURES, "age")
+    ages = column(prepared.rows, "age")
+    assert min(ages) == 40 and 46 < max(ages) < 60
 
 
 @pytest.mark.parametrize(("spoil", "message"), [
