@@ -5,15 +5,15 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
-from dataclasses import fields, replace
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import screening
 from riskloom.learning.options import TrainingOptions
-from riskloom.operators.cleaning import select_numeric
 from riskloom.plans import training
 from riskloom.plans.consolidation import ConsolidatedTable
+from riskloom.plans.dataset_preparation import prepare_each
 from riskloom.plans.exploration import explore
 from riskloom.plans.preparation import prepare, read_raw
 from riskloom.plans.scoring import score_forms
@@ -47,18 +47,22 @@ def _explore(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _consolidate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     table = ConsolidatedTable(spark, arguments.output)
-    table.load(load_datasets(data_files(list_files(spark, arguments.roots))))
+    table.load(load_datasets(data_files(list_files(spark, arguments.roots))), arguments.with_extras)
     _show("skipped files", table.skipped())
 
 
 def _prepare(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    raw = read_raw(spark, arguments.raw)
-    prepare(raw, arguments.output, **_preparation_options(raw, arguments))
+    prepare(arguments.raw, arguments.output, **_preparation_options(arguments))
     for name in ("ranges", "outliers", "splits", "correlations", "summary"):
         path = f"{current_path(spark, arguments.output)}/reports/{name}"
         _show(path, spark.read.parquet(path))
 
 
+def _prepare_each(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    prepare_each(load_datasets(data_files(list_files(spark, arguments.roots))), arguments.output)
+    _show("skipped files", spark.read.parquet(f"{current_path(spark, arguments.output)}/skipped"))
+
+
 def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result = training.train(
         spark,
@@ -74,7 +78,7 @@ def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _prepare_and_train(spark: SparkSession, arguments: argparse.Namespace) -> None:
     raw = read_raw(spark, arguments.raw)
     result = training.prepare_and_train(
-        raw, arguments.output, arguments.run_name, arguments.options, **_preparation_options(raw, arguments)
+        raw, arguments.output, arguments.run_name, arguments.options, **_preparation_options(arguments)
     )
     _show(f"run {result.run_id}", result.record())
 
@@ -85,13 +89,8 @@ def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _show("scores", score_forms(forms, model, arguments.output))
 
 
-def _preparation_options(raw: DataFrame, arguments: argparse.Namespace) -> dict:
-    known = [screening.KEY, screening.LABEL, *screening.FEATURES, *arguments.ignore]
-    return {
-        "recipe": replace(screening.RECIPE, unscaled=tuple(select_numeric(raw, exclude=known).columns)),
-        "fit_on": arguments.fit_on,
-        "test_share": arguments.test_share,
-    }
+def _preparation_options(arguments: argparse.Namespace) -> dict:
+    return {name: getattr(arguments, name) for name in ("fit_on", "test_share", "ignore")}
 
 
 def _show(title: str, table: DataFrame) -> None:
@@ -126,7 +125,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add("explore", _explore, [folders], "find datasets and profile them")
     command.add_argument("--keywords", nargs="*", default=screening.DATASET_KEYWORDS)
-    add("consolidate", _consolidate, [folders], "merge datasets into one raw table")
+    command = add("consolidate", _consolidate, [folders], "merge datasets into one raw table")
+    command.add_argument("--with_extras", action="store_true", help="keep their other numeric columns too")
+    add("prepare-each", _prepare_each, [folders], "prepare and split every suitable dataset by itself")
     add("prepare", _prepare, [raw], "turn a raw table into train and test files")
     command = add("train", _train, [network], "train, evaluate, record and save a network")
     command.add_argument("--data_dir", required=True, help="the splits' folder; also the default output")

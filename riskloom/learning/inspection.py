@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import combinations
+from math import comb
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.classification import cross_entropy, predicted_class, sigmoid
 from riskloom.learning.network import Network
-from riskloom.learning.scoring import with_logits
+from riskloom.learning.scoring import RiskModel, to_examples, with_logits
 
 
 def _matchups(
@@ -90,3 +92,32 @@ def feature_ablation(
         )
         .withColumn("importance_rank", F.row_number().over(most_missed_first))
     )
+
+
+def explain_scores(forms: DataFrame, model: RiskModel) -> DataFrame:
+    """Split each form's ``logit``, less the ``base_logit`` of a blank form, among the inputs.
+
+    An input's column holds its exact Shapley value: what it adds to the inputs before it, averaged over
+    all their orders. Leaving an input out is leaving it blank. Every subset is scored, so the cost doubles
+    with each input.
+    """
+    recipe = model.preparation.recipe
+    n_inputs = len(recipe.inputs)
+
+    def network_for(subset: int) -> Network:
+        blank = [name for number, name in enumerate(recipe.inputs) if not subset >> number & 1]
+        return reduce(without_feature, (f for name in blank for f in recipe.features_from(name)), model.network)
+
+    def shapley_value(own: int) -> Column:
+        before = [subset for subset in range(1 << n_inputs) if not subset & own]
+        weights = [1 / (n_inputs * comb(n_inputs - 1, subset.bit_count())) for subset in before]
+        gains = F.zip_with(F.lit(before), F.lit(weights), lambda s, weight: weight * (worth[s + own] - worth[s]))
+        return F.aggregate(gains, F.lit(0.0), lambda total, gain: total + gain)
+
+    networks, worth = [network_for(subset) for subset in range(1 << n_inputs)], F.col("logits")
+    return with_logits(to_examples(forms, model.preparation), networks, recipe.features).select(
+        recipe.key,
+        worth[0].alias("base_logit"),
+        worth[len(networks) - 1].alias("logit"),
+        *(shapley_value(1 << number).alias(name) for number, name in enumerate(recipe.inputs)),
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import dataset_reports
 from riskloom.operators.profiling import STATISTICS
 from riskloom.plans.consolidation import ConsolidatedTable
+from riskloom.plans.dataset_preparation import prepare_each
 from riskloom.plans.exploration import explore
 from riskloom.runtime import run_together, work_folder
 from riskloom.screening import DATA_ROOTS, DATASET_KEYWORDS, LABEL, LABEL_KEYWORDS, MEASURES
@@ -95,3 +96,8 @@ def consolidate_datasets(spark: SparkSession, tables: str) -> DataFrame:
     table = ConsolidatedTable(spark, work_folder(spark, "consolidated"))
     table.load(_datasets(spark, tables))
     return table.rows()
+
+
+def prepare_datasets(spark: SparkSession, tables: str) -> DataFrame:
+    """Prepare and split each suitable dataset by itself, keeping its extra numeric columns."""
+    return prepare_each(_datasets(spark, tables), work_folder(spark, "prepared"))

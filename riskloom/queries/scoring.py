@@ -12,7 +12,7 @@ from riskloom.operators import metrics
 from riskloom.plans.scoring import score_forms
 from riskloom.queries import inputs
 from riskloom.runtime import checkpoint, use_all_cores, work_folder
-from riskloom.screening import FEATURES, KEY, LABEL
+from riskloom.screening import FEATURES, KEY, LABEL, MEASURES
 from riskloom.sources.models import for_all_networks
 from riskloom.sources.tables import read_table
 
@@ -79,3 +79,9 @@ def feature_ablation(spark: SparkSession, tables: str) -> DataFrame:
     test = inputs.examples(spark, tables, "test")
     stored = inputs.stored_networks(spark, tables)
     return for_all_networks(stored, lambda networks: inspection.feature_ablation(test, networks, FEATURES))
+
+
+def explain_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How much each measure of each intake form raises or lowers its score by the newest model."""
+    forms = use_all_cores(inputs.forms(spark, tables).select(KEY, *MEASURES))
+    return inspection.explain_scores(forms, inputs.newest_model(spark, tables))

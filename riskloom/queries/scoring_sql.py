@@ -2,7 +2,7 @@
 
 from riskloom.queries import inputs_sql as sql
 from riskloom.queries.inputs_sql import each, loss, probability, quality, scored, transformed
-from riskloom.screening import FEATURES
+from riskloom.screening import FEATURES, MEASURES
 
 _TEST_ROWS = f"(FROM {sql.CLEANED} WHERE split_name = 'test')"
 _ANSWER = f"{probability()} AS probability, (logit >= 0)::INT AS prediction"
@@ -57,3 +57,14 @@ FEATURE_ABLATION = f"""
         (row_number() OVER (PARTITION BY model_id ORDER BY ablated_loss DESC, feature))::INT
             AS importance_rank
     FROM scores JOIN base USING (model_id, row_id) WHERE feature <> '' GROUP BY model_id, feature"""
+
+_IS_GIVEN = f"subset >> (list_position({list(MEASURES)}, '@') - 1) & 1 = 1"
+_SHARE = f"""sum(logit * CASE WHEN {_IS_GIVEN} THEN gamma(n) * gamma(6 - n) ELSE -gamma(n + 1) * gamma(5 - n) END)"""
+
+EXPLAIN_SCORES = f"""
+    WITH variants AS (
+        SELECT row_id, subset, bit_count(subset) AS n, {each(f"CASE WHEN {_IS_GIVEN} THEN @ END AS @")}
+        FROM (SELECT *, unnest(range(32)) AS subset FROM {sql.FORMS}))
+    SELECT row_id, arg_min(logit, subset) AS base_logit, arg_max(logit, subset) AS logit,
+        {each(_SHARE + " / 120 AS @")}
+    FROM {scored(transformed('variants'), sql.NEWEST_MODEL)} GROUP BY row_id"""

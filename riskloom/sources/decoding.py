@@ -71,15 +71,18 @@ def piece_bytes(piece: Piece) -> bytes:
 
 
 def unique_names(header: Sequence[str]) -> list[str]:
-    """Column names as pandas makes them: ``Unnamed: 0`` for a blank first one, ``a.1`` for a second ``a``."""
-    taken, names = set(header), {}
-    for position, written in enumerate(header):
-        name = stem = written or f"Unnamed: {position}"
-        if name in (names if written else taken):
-            name = next(f"{stem}.{number}" for number in count(1) if f"{stem}.{number}" not in taken)
-        taken.add(name)
-        names[name] = position
-    return list(names)
+    """Column names as pandas makes them: ``Unnamed: 0`` for a blank first one, ``a.1`` for a second ``a``.
+
+    Spark does not tell names apart by case, so ``A`` counts as a second ``a`` too.
+    """
+    written, given = {name.lower() for name in header}, {}
+    for position, name in enumerate(header):
+        if not name or name.lower() in given:
+            stem = name or f"Unnamed: {position}"
+            candidates = chain([stem], (f"{stem}.{number}" for number in count(1)))
+            name = next(new for new in candidates if new.lower() not in written and new.lower() not in given)
+        given[name.lower()] = name
+    return list(given.values())
 
 
 def decode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
