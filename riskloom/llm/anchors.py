@@ -21,6 +21,10 @@ class Stretches(NamedTuple):
     starts: np.ndarray
     stops: np.ndarray
 
+    def only(self, chosen: np.ndarray) -> Stretches:
+        """Those that a mask selects."""
+        return Stretches(*(column[chosen] for column in self))
+
 
 def anchored_stretches(symbols: np.ndarray, offsets: np.ndarray, window: int, length: int) -> Stretches:
     """Put every window that lies within a text into exactly one stretch.

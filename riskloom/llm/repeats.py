@@ -6,7 +6,8 @@ anchors, so only text around anchors that occur twice can repeat, and only among
 1. Documents are dealt into *blocks*, the one time that all text is shuffled.
 2. A *census* tells each block how often the prefixes at its anchors occur in the whole corpus.
 3. The stretch around each shared anchor goes, as an *excerpt*, to the group of the shortest prefix that
-   is rare enough to fit in a task. There a suffix index finds the repeats, on the text itself.
+   is rare enough to fit in a task. There a suffix index finds the repeats, on the text itself. Excerpts
+   overlap, so where the index allows, a passage with few copies goes to one group in one piece instead.
 4. An anchor that is too common even at full length is *crowded*. Its excerpts are dealt over several
    groups, and each group's distinct windows meet the others' in a second search, by the whole window.
 5. The repeated spans return to their blocks, which cut them out.
@@ -47,7 +48,8 @@ from riskloom.llm.text import Texts, Words, id_and_text
 from riskloom.runtime import ship_package
 
 _KEYS_PER_BUCKET = 1 << 20
-_EXCERPTS_AT_ONCE = 1 << 15
+_SYMBOLS_AT_ONCE = 1 << 20
+_PAGE_SYMBOLS = 1 << 12
 _LAST_ID = np.iinfo(np.int64).max
 
 # An excerpt on its way to a group. A row without content is a span that is known to repeat.
@@ -61,8 +63,8 @@ _EXCERPTS = pa.schema({
     "crowded": pa.bool_(),
     "content": pa.binary(),
 })
-_QUESTIONS = "block bigint, bucket bigint, tags array<int>, counts array<int>"
-_ANSWERS = "block bigint, bucket bigint, magnitudes array<tinyint>"
+_QUESTIONS = "block bigint, bucket bigint, tags array<int>, counts array<int>, pages array<smallint>"
+_ANSWERS = "block bigint, bucket bigint, magnitudes array<tinyint>, homes array<int>"
 _CUT_TEXTS = "size bigint, n_removed bigint, removed array<struct<start: bigint, stop: bigint>>, kept binary"
 
 
@@ -79,6 +81,8 @@ class RepeatSearch(ABC):
     group_bits: int = 15
 
     bytes_per_symbol: ClassVar[int]
+    # An index that does not need to know the anchors gets passages whole, up to 2 ** passage_bits copies.
+    passage_bits: ClassVar[int] = 0
 
     def __post_init__(self):
         if self.window < 1:
@@ -125,7 +129,8 @@ def cut_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(layout.n_blocks))
     blocks = rows.withColumn("block", block).repartition("block").groupBy("block")
     asked = blocks.applyInArrow(lambda texts: _ask_census(layout, texts), _QUESTIONS)
-    census = asked.groupBy("bucket").applyInArrow(_answer_census, _ANSWERS).groupBy("block")
+    answered = asked.groupBy("bucket").applyInArrow(lambda keys: _answer_census(search, keys), _ANSWERS)
+    census = answered.groupBy("block")
 
     schema = from_arrow_schema(_EXCERPTS)
 
@@ -175,53 +180,93 @@ def _in_order(block: pa.Table) -> pa.Table:
 
 
 def _ask_census(layout: _Layout, block: pa.Table) -> pa.Table:
-    """One row per bucket, with the block's distinct keys in it and how often it has them."""
-    keys, counts = np.unique(layout.scan(block)[2], return_counts=True)
+    """One row per bucket: the block's distinct keys in it, how often it has them, and on which page."""
+    _, stretches, keys = layout.scan(_in_order(block))
+    pages = np.broadcast_to(stretches.anchors // _PAGE_SYMBOLS if layout.search.passage_bits else 0, keys.shape)
+    keys, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
     offsets = np.append(np.flatnonzero(opens_run(keys >> 32)), len(keys))
     return pa.table({
         "block": pa.repeat(block["block"][0], len(offsets) - 1),
         "bucket": keys[offsets[:-1]] >> 32,
         "tags": to_lists(keys.astype(np.int32), offsets),
         "counts": to_lists(counts.astype(np.int32), offsets),
+        "pages": to_lists(pages.flat[firsts].astype(np.int16), offsets),
     })
 
 
-def _answer_census(bucket: pa.Table) -> pa.Table:
-    """Return each row with the magnitude of each key's total: the exponent of the next power of two."""
-    (tags, offsets), (counts, _) = from_lists(bucket["tags"]), from_lists(bucket["counts"])
+def _answer_census(search: RepeatSearch, bucket: pa.Table) -> pa.Table:
+    """Return each row with two facts per key, in the order asked.
+
+    The *magnitude* is the exponent of the next power of two from the key's total. The *home*, 0 unless the
+    key has only a few copies, is the first of their pages in a random order that all buckets agree on.
+    """
+    (tags, offsets), (counts, _), (pages, _) = (from_lists(bucket[name]) for name in ("tags", "counts", "pages"))
     numbers, _ = numbered(tags)
-    magnitudes = np.ceil(np.log2(np.bincount(numbers, counts))).astype(np.int8)
-    return bucket.select(["block", "bucket"]).append_column("magnitudes", to_lists(magnitudes[numbers], offsets))
+    magnitudes = np.ceil(np.log2(np.bincount(numbers, counts))).astype(np.int8)[numbers]
+    few = np.flatnonzero((magnitudes > 0) & (magnitudes <= search.passage_bits))
+    pages = np.repeat(bucket["block"].to_numpy() << 16, np.diff(offsets))[few] + pages[few]
+    homes = np.zeros(len(numbers), np.int32)
+    np.minimum.at(homes, numbers[few], ~(mix(pages) >> 33).astype(np.int32))
+    return pa.table({
+        "block": bucket["block"],
+        "bucket": bucket["bucket"],
+        "magnitudes": to_lists(magnitudes, offsets),
+        "homes": to_lists(homes[numbers], offsets),
+    })
 
 
 def _send(layout: _Layout, block: pa.Table, census: pa.Table) -> pa.Table:
     """A block's excerpts around shared anchors, each addressed to its group."""
-    search, block, number = layout.search, _in_order(block), block["block"][0].as_py()
+    block, census, number = _in_order(block), census.sort_by("bucket"), block["block"][0].as_py()
     symbols, stretches, keys = layout.scan(block)
-    magnitudes, _ = from_lists(census.sort_by("bucket")["magnitudes"])
-    magnitudes = magnitudes[np.unique(keys, return_inverse=True)[1]]
-    doc_ids, shared = block["doc_id"].fill_null(_LAST_ID).to_numpy(), np.flatnonzero(magnitudes[-1])
-
-    sent = [_EXCERPTS.empty_table()]
-    for first in range(0, len(shared), _EXCERPTS_AT_ONCE):
-        chosen = shared[first : first + _EXCERPTS_AT_ONCE]
-        anchors, starts, stops = (column[chosen] for column in stretches)
-        excess = np.maximum(magnitudes[:, chosen].astype(np.int64) - search.group_bits, 0)
-        shortest_fit, n_parts = excess.argmin(axis=0), 1 << excess.min(axis=0)
-        parts = mix(starts + (number << 32)) % n_parts.view(np.uint64)
-        sent += _settle_copies(search, pa.table({
-            "group": layout.groups(mix(keys[shortest_fit, chosen]) + parts),
-            "block": np.full(len(chosen), number),
-            "start": starts,
-            "length": stops - starts,
+    places = np.unique(keys, return_inverse=True)[1]
+    magnitudes, homes = from_lists(census["magnitudes"])[0][places], from_lists(census["homes"])[0][places[-1]]
+    others = (magnitudes[-1] > 0) & (homes == 0)
+    addressed = pa.concat_tables([
+        _address_by_prefix(layout, number, stretches.only(others), keys[:, others], magnitudes[:, others]),
+        _address_by_home(layout, stretches.only(homes != 0), homes[homes != 0]),
+    ])
+
+    doc_ids, sent = block["doc_id"].fill_null(_LAST_ID).to_numpy(), [_EXCERPTS.empty_table()]
+    for some in bounded_slices(addressed["length"].to_numpy(), _SYMBOLS_AT_ONCE):
+        starts, lengths = (addressed[name][some].to_numpy() for name in ("start", "length"))
+        sent += _settle_copies(layout.search, pa.table({
+            **{name: addressed[name][some] for name in addressed.column_names},
+            "block": np.full(len(starts), number),
             "doc_id": doc_ids[np.searchsorted(symbols.offsets, starts, "right") - 1],
-            "lead": anchors - starts,
-            "crowded": n_parts > 1,
-            "content": symbols.excerpts(starts, stops).to_arrow(),
+            "content": symbols.excerpts(starts, starts + lengths).to_arrow(),
         }, _EXCERPTS))
     return pa.concat_tables(sent).combine_chunks()
 
 
+def _address_by_prefix(
+    layout: _Layout, block: int, stretches: Stretches, keys: np.ndarray, magnitudes: np.ndarray
+) -> pa.Table:
+    excess = np.maximum(magnitudes.astype(np.int64) - layout.search.group_bits, 0)
+    shortest_fit, n_parts = excess.argmin(axis=0), 1 << excess.min(axis=0)
+    parts = mix(stretches.starts + (block << 32)) % n_parts.view(np.uint64)
+    return pa.table({
+        "group": layout.groups(mix(np.choose(shortest_fit, keys)) + parts),
+        "start": stretches.starts,
+        "length": stretches.stops - stretches.starts,
+        "lead": stretches.anchors - stretches.starts,
+        "crowded": n_parts > 1,
+    })
+
+
+def _address_by_home(layout: _Layout, stretches: Stretches, homes: np.ndarray) -> pa.Table:
+    """The anchors of one passage have the same home, so their overlapping stretches go as one."""
+    groups = layout.groups(homes) << 32
+    starts, lasts = merged_intervals(groups + stretches.starts, groups + stretches.stops - 1)
+    return pa.table({
+        "group": starts >> 32,
+        "start": starts & 0xFFFFFFFF,
+        "length": lasts + 1 - starts,
+        "lead": np.zeros_like(starts),
+        "crowded": np.zeros(len(starts), bool),
+    })
+
+
 def _search_group(layout: _Layout, rows: pa.Table) -> pa.Table:
     """The spans that repeat within a group, and the windows that must still meet other groups'."""
     is_span = rows["content"].is_null()
@@ -239,7 +284,8 @@ def _search_group(layout: _Layout, rows: pa.Table) -> pa.Table:
 def _distinct_windows(layout: _Layout, excerpts: pa.Table) -> Iterator[pa.Table]:
     """Split excerpts into single windows, addressed by their whole content."""
     search = layout.search
-    for some in bounded_slices(excerpts["length"].to_numpy() - search.window + 1, _EXCERPTS_AT_ONCE):
+    n_symbols = (excerpts["length"].to_numpy() - search.window + 1) * search.window
+    for some in bounded_slices(n_symbols, _SYMBOLS_AT_ONCE):
         symbols = search.read(Texts.of(excerpts["content"][some]))
         n_windows = np.diff(symbols.offsets) - search.window + 1
         parents = excerpts[some].drop_columns("content").take(owners(n_windows))

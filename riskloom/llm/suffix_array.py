@@ -28,6 +28,7 @@ class ByteRepeats(RepeatSearch):
     window: int = 50
 
     bytes_per_symbol = 1
+    passage_bits = 8
 
     @property
     def prefix_lengths(self) -> Sequence[int]:

@@ -57,6 +57,7 @@ def tangled_corpus():
     texts += [edited(random, base, n_edits) for n_edits in (1, 2, 3, 5, 8)]
     texts += [f"{invent_text(random, random.randrange(40), 3)} {passage} {invent_text(random, 9)}" for _ in range(25)]
     texts += [invent_text(random, 200, vocabulary) for vocabulary in (2, 2, 2, 3, 50, 10**5) * 3]
+    texts += [f"{invent_text(random, 9, 3)} {passage[:70]} {invent_text(random, 9, 3)}" for _ in range(300)]
     for n_words in (34, 35, 36):
         shared = invent_text(random, n_words)
         texts += [f"{invent_text(random, 20)} {shared}", f"{shared} {invent_text(random, 20)}"]
