@@ -144,35 +144,39 @@ def _links_to_pivots(members: DataFrame, texts: DataFrame, similarity: Similarit
 
 def _unsettled_members(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The members of buckets in which, leaving out the pivot, there are still several components."""
-    others = _with_component(members.where(F.col("node") != F.col("pivot")), groups)
-    divided = others.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("divided"))
-    return materialize(others.join(divided.where("divided"), "bucket", "semi"))
+    others = _with_component(members.where(F.col("node") != F.col("pivot")).drop("pivot"), groups)
+    divided = others.groupBy("bucket").agg(*_component_range()).where(F.col("lowest") < F.col("highest"))
+    return materialize(others.join(divided.drop("highest"), "bucket"))
+
+
+def _component_range() -> list[Column]:
+    return [F.min("component").alias("lowest"), F.max("component").alias("highest")]
 
 
 def _links_between_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Send a text once to each tile in which it has a bucket mate of another component."""
-    members = members.join(_tiles(members, texts, similarity.tile_shingles), "node")
-    present = members.groupBy("bucket", F.col("tile").alias("other_tile")).agg(
-        F.min("component").alias("lowest"), F.max("component").alias("highest")
-    )
+    """A tile's texts of one component travel together, to each tile with a bucket mate of another."""
+    tiles = _tiles(members, texts, similarity.tile_shingles)
+    parties = members.join(tiles.drop("component"), "node").select("bucket", "tile", "component").distinct()
+    present = parties.groupBy("bucket", F.col("tile").alias("other_tile")).agg(*_component_range())
     visits = (
-        members.join(present, "bucket")
+        parties.join(present, "bucket")
         .where((F.col("component") != F.col("lowest")) | (F.col("component") != F.col("highest")))
-        .select("node", "component", "tile", "other_tile")
+        .select("tile", "component", "other_tile")
         .distinct()
         .withColumns({"left": F.least("tile", "other_tile"), "right": F.greatest("tile", "other_tile")})
     )
-    meetings = visits.join(texts.select("node", "text"), "node").groupBy("left", "right")
-    return meetings.applyInArrow(lambda table: _connect_tiles(similarity, table), _LINKS)
+    travelling = tiles.join(visits, ["tile", "component"]).join(texts.select("node", "text"), "node")
+    return travelling.groupBy("left", "right").applyInArrow(lambda met: _connect_tiles(similarity, met), _LINKS)
 
 
 def _tiles(members: DataFrame, texts: DataFrame, tile_shingles: int) -> DataFrame:
-    """A ``tile`` for each node. Any would be right; like texts tend to share their smallest pivot."""
-    homes = members.groupBy("node").agg(F.min("pivot").alias("home")).join(texts.drop("text"), "node")
+    """A ``tile`` for each node. Any would be right; like texts tend to meet the same lowest component."""
+    homes = members.groupBy("node", "component").agg(F.min("lowest").alias("home"))
+    homes = homes.join(texts.drop("text"), "node")
     weight = F.sum(F.col("n_shingles") + _TEXT_WEIGHT)
     sizes = homes.groupBy("home").agg(F.ceil(weight / tile_shingles).alias("n_tiles"))
     tile = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("n_tiles")))
-    return materialize(homes.join(sizes, "home").select("node", tile.alias("tile")))
+    return materialize(homes.join(sizes, "home").select("node", "component", tile.alias("tile")))
 
 
 def _sketch_chunk(similarity: Similarity, chunk: pa.RecordBatch) -> pa.RecordBatch:
