@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import named
-from riskloom.runtime import checkpoint_and_measure
+from riskloom.runtime import checkpoint, checkpoint_and_measure
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
@@ -24,6 +24,14 @@ def join_groups(
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
+def join_aggregate(rows: DataFrame, aggregate: DataFrame, key: str) -> DataFrame:
+    """Join rows to an aggregate by the same key, in a way that lets Spark split a hot key's rows.
+
+    Joined directly, the two would share a stage, and adaptive execution splits only plain shuffles.
+    """
+    return rows.join(checkpoint(aggregate), key)
+
+
 def side_by_side(first: DataFrame, second: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Combine two summaries that have at most one row per key, or one row each without keys."""
     both = first.unionByName(second, allowMissingColumns=True)
