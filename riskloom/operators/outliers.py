@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from itertools import compress
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import clip, finite
@@ -25,9 +25,9 @@ class Fences(NamedTuple):
     lower_fence: float | None = None
     upper_fence: float | None = None
 
-    def count_outside(self, value: Column) -> Column:
-        """Aggregate: the values strictly beyond a fence."""
-        return F.count_if((value < F.lit(self.lower_fence)) | (value > F.lit(self.upper_fence)))
+    def is_outside(self, value: Column) -> Column:
+        """Whether a value lies strictly beyond a fence."""
+        return (value < F.lit(self.lower_fence)) | (value > F.lit(self.upper_fence))
 
     def clip(self, value: Column) -> Column:
         """Move values beyond a fence onto it."""
@@ -61,9 +61,13 @@ def is_worth_capping(n_outliers: Column, min_pct: float) -> Column:
 
 def iqr_fences(df: DataFrame, columns: Sequence[str], whisker: float = 1.5) -> DataFrame:
     """One row per column with its quartiles and fences."""
-    rows = [(name, *fences) for name, fences in fit_fences(df, columns, whisker).items()]
+    return fence_table(df.sparkSession, fit_fences(df, columns, whisker))
+
+
+def fence_table(spark: SparkSession, fences: Mapping[str, Fences]) -> DataFrame:
+    """Fitted fences, with one row per ``feature``."""
     schema = "feature string, " + ", ".join(f"{name} double" for name in Fences._fields)
-    return local_frame(df.sparkSession, rows, schema)
+    return local_frame(spark, [(name, *bounds) for name, bounds in fences.items()], schema)
 
 
 def outlier_report(
@@ -79,27 +83,27 @@ def outlier_report(
 
 def count_outliers(df: DataFrame, fences: Mapping[str, Fences], min_pct: float) -> DataFrame:
     """The outlier report for given fences, in one scan. Missing values count as ordinary rows."""
-    entries = [outlier_entry(finite(name), name, bounds, min_pct) for name, bounds in fences.items()]
+    entries = []
+    for name, bounds in fences.items():
+        value = finite(name)
+        n_outliers = F.count_if(bounds.is_outside(value))
+        entries.append(
+            F.struct(
+                F.lit(name).alias("feature"),
+                F.count("*").alias("n_rows"),
+                F.count(value).alias("n_values"),
+                *[F.lit(at).cast("double").alias(field) for field, at in bounds._asdict().items()],
+                n_outliers.alias("n_outliers"),
+                F.try_divide(100 * n_outliers, F.count("*")).alias("outlier_pct"),
+                is_worth_capping(n_outliers, min_pct).alias("capped"),
+            )
+        )
     return df.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
-def outlier_entry(value: Column, name: str, bounds: Fences, min_pct: float) -> Column:
-    """Aggregate: one column's row of the outlier report, as a struct."""
-    n_outliers = bounds.count_outside(value)
-    return F.struct(
-        F.lit(name).alias("feature"),
-        F.count("*").alias("n_rows"),
-        F.count(value).alias("n_values"),
-        *[F.lit(at).cast("double").alias(field) for field, at in bounds._asdict().items()],
-        n_outliers.alias("n_outliers"),
-        F.try_divide(100 * n_outliers, F.count("*")).alias("outlier_pct"),
-        is_worth_capping(n_outliers, min_pct).alias("capped"),
-    )
-
-
 def chosen_caps(df: DataFrame, fences: Mapping[str, Fences], min_pct: float) -> dict[str, Fences]:
     """The fences of the columns that have enough outliers to be capped."""
-    verdicts = [is_worth_capping(at.count_outside(finite(name)), min_pct) for name, at in fences.items()]
+    verdicts = [is_worth_capping(F.count_if(at.is_outside(finite(name))), min_pct) for name, at in fences.items()]
     return dict(compress(fences.items(), df.agg(*verdicts).collect()[0]))
 
 

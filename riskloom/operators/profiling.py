@@ -227,6 +227,10 @@ def positive_rate(df: DataFrame, label: str) -> DataFrame:
 
 def split_report(df: DataFrame, split: str, label: str) -> DataFrame:
     """The size of each split and of each class in it."""
+    return with_class_shares(df.groupBy(split, named(label)).agg(F.count("*").alias("n_rows")), split)
+
+
+def with_class_shares(counts: DataFrame, split: str) -> DataFrame:
+    """``split_report`` from the ``n_rows`` of each split and class."""
     split_size = F.sum("n_rows").over(Window.partitionBy(split))
-    counts = df.groupBy(split, named(label)).agg(F.count("*").alias("n_rows"))
     return counts.withColumns({"split_size": split_size, "class_share": F.col("n_rows") / split_size})

@@ -18,7 +18,9 @@ from riskloom.sources import decoding
 from riskloom.sources.csv_pieces import between_rows
 
 PIECE_BYTES = 64 * 1024 * 1024
-MIN_PIECE_BYTES = 1024 * 1024
+
+# Cutting takes two more stages, which a file below this size does not repay.
+MIN_PIECE_BYTES = 16 * 1024 * 1024
 
 Keep = Callable[[DataFrame], DataFrame]
 
