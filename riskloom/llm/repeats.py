@@ -26,7 +26,7 @@ from typing import ClassVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -45,8 +45,10 @@ from riskloom.llm.arrays import (
     to_lists,
 )
 from riskloom.llm.text import Texts, Words, id_and_text
-from riskloom.runtime import ship_package
+from riskloom.runtime import ship_package, shuffle_partitions
 
+_MIN_TASK_BYTES = 1 << 18
+_GROUPS_PER_TASK = 16
 _KEYS_PER_BUCKET = 1 << 20
 _SYMBOLS_AT_ONCE = 1 << 20
 _PAGE_SYMBOLS = 1 << 12
@@ -54,8 +56,8 @@ _LAST_ID = np.iinfo(np.int64).max
 
 # An excerpt on its way to a group. A row without content is a span that is known to repeat.
 _EXCERPTS = pa.schema({
-    "group": pa.int64(),
-    "block": pa.int64(),
+    "group": pa.int32(),
+    "block": pa.int32(),
     "start": pa.int64(),
     "length": pa.int64(),
     "doc_id": pa.int64(),
@@ -63,8 +65,8 @@ _EXCERPTS = pa.schema({
     "crowded": pa.bool_(),
     "content": pa.binary(),
 })
-_QUESTIONS = "block bigint, bucket bigint, tags array<int>, counts array<int>, pages array<smallint>"
-_ANSWERS = "block bigint, bucket bigint, magnitudes array<tinyint>, homes array<int>"
+_QUESTIONS = "block int, bucket int, tags array<int>, counts array<int>, pages array<smallint>"
+_ANSWERS = "block int, bucket int, magnitudes array<tinyint>, homes array<int>"
 _CUT_TEXTS = "size bigint, n_removed bigint, removed array<struct<start: bigint, stop: bigint>>, kept binary"
 
 
@@ -72,12 +74,12 @@ _CUT_TEXTS = "size bigint, n_removed bigint, removed array<struct<start: bigint,
 class RepeatSearch(ABC):
     """What a symbol is, which occurrences of a window go, and the index that finds them in a group.
 
-    ``block_bytes`` of text make a block, and a prefix fits in a group if it starts at no more than
+    A block has up to about ``block_bytes`` of text, and a group's prefix starts at no more than
     ``2 ** group_bits`` anchors. They bound memory and have no effect on the result.
     """
 
     window: int
-    block_bytes: int = 8 << 20
+    block_bytes: int = 6 << 20
     group_bits: int = 15
 
     bytes_per_symbol: ClassVar[int]
@@ -123,42 +125,50 @@ def cut_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     ship_package(spark)
     rows = docs.select(*id_and_text(), F.struct("*").dropFields("text").alias("row"))
     n_bytes = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
-    layout = _Layout.sized(search, n_bytes, spark.sparkContext.defaultParallelism)
+    layout = _Layout.sized(search, n_bytes, shuffle_partitions(spark))
+    excerpt_schema = from_arrow_schema(_EXCERPTS)
 
-    # All three readers of the blocks are in one plan, so that Spark shuffles them once.
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(layout.n_blocks))
-    blocks = rows.withColumn("block", block).repartition("block").groupBy("block")
-    asked = blocks.applyInArrow(lambda texts: _ask_census(layout, texts), _QUESTIONS)
-    answered = asked.groupBy("bucket").applyInArrow(lambda keys: _answer_census(search, keys), _ANSWERS)
-    census = answered.groupBy("block")
-
-    schema = from_arrow_schema(_EXCERPTS)
+    def by(number: str, table: DataFrame) -> GroupedData:
+        return table.repartitionById(layout.n_tasks, number).groupBy(number)
 
     def searched(excerpts: DataFrame) -> DataFrame:
-        return excerpts.groupBy("group").applyInArrow(lambda group: _search_group(layout, group), schema)
+        return by("group", excerpts).applyInArrow(lambda group: _search_group(layout, group), excerpt_schema)
 
-    sent = blocks.cogroup(census).applyInArrow(lambda texts, counts: _send(layout, texts, counts), schema)
-    spans = searched(searched(sent)).select("block", "start", "length").groupBy("block")
-    result = T.StructType([rows.schema["row"], *T.StructType.fromDDL(_CUT_TEXTS)])
-    return blocks.cogroup(spans).applyInArrow(lambda texts, found: _cut_block(search, texts, found), result)
+    # All three readers of the blocks are in one plan, so that Spark shuffles them once.
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(layout.n_blocks)).cast("int")
+    blocks = by("block", rows.withColumn("block", block))
+    asked = blocks.applyInArrow(lambda texts: _ask_census(layout, texts), _QUESTIONS)
+    census = by("bucket", asked).applyInArrow(lambda keys: _answer_census(search, keys), _ANSWERS)
+    sent = blocks.cogroup(by("block", census)).applyInArrow(
+        lambda texts, answers: _send(layout, texts, answers), excerpt_schema
+    )
+    spans = searched(searched(sent)).select("block", "start", "length")
+    return blocks.cogroup(by("block", spans)).applyInArrow(
+        lambda texts, found: _cut_block(search, texts, found),
+        T.StructType([rows.schema["row"], *T.StructType.fromDDL(_CUT_TEXTS)]),
+    )
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """Into how many blocks, census buckets and groups a corpus is divided."""
+    """Into how many tasks, blocks, census buckets and groups a corpus is divided."""
 
     search: RepeatSearch
+    n_tasks: int
+    group_bits: int
     n_blocks: int
     n_buckets: int
     n_groups: int
 
     @classmethod
-    def sized(cls, search: RepeatSearch, n_bytes: int, n_cores: int) -> _Layout:
-        """Enough of each even if all of the text repeats."""
-        n_anchors = 2 * n_bytes / search.bytes_per_symbol / (search.window - search.prefix_lengths[-1] + 2)
+    def sized(cls, search: RepeatSearch, n_bytes: int, max_tasks: int) -> _Layout:
+        """Enough of each even if all of the text repeats, and equally many for every task."""
+        n_tasks = max(1, min(max_tasks, n_bytes // _MIN_TASK_BYTES))
+        n_anchors = 2 * n_bytes // search.bytes_per_symbol // (search.window - search.prefix_lengths[-1] + 2)
         n_keys = n_anchors * len(search.prefix_lengths)
-        counts = n_bytes / search.block_bytes, n_keys / _KEYS_PER_BUCKET, n_anchors / 2**search.group_bits
-        return cls(search, *(max(n_cores, math.ceil(count)) for count in counts))
+        group_bits = min(search.group_bits, (n_anchors // n_tasks // _GROUPS_PER_TASK).bit_length())
+        counts = n_bytes / search.block_bytes, n_keys / _KEYS_PER_BUCKET, n_anchors / 2**group_bits
+        return cls(search, n_tasks, group_bits, *(n_tasks * max(1, math.ceil(n / n_tasks)) for n in counts))
 
     def scan(self, block: pa.Table) -> tuple[Texts | Words, Stretches, np.ndarray]:
         """A block's symbols and stretches, and each prefix's key: a census bucket and a 32-bit tag."""
@@ -187,7 +197,7 @@ def _ask_census(layout: _Layout, block: pa.Table) -> pa.Table:
     offsets = np.append(np.flatnonzero(opens_run(keys >> 32)), len(keys))
     return pa.table({
         "block": pa.repeat(block["block"][0], len(offsets) - 1),
-        "bucket": keys[offsets[:-1]] >> 32,
+        "bucket": (keys[offsets[:-1]] >> 32).astype(np.int32),
         "tags": to_lists(keys.astype(np.int32), offsets),
         "counts": to_lists(counts.astype(np.int32), offsets),
         "pages": to_lists(pages.flat[firsts].astype(np.int16), offsets),
@@ -204,7 +214,7 @@ def _answer_census(search: RepeatSearch, bucket: pa.Table) -> pa.Table:
     numbers, _ = numbered(tags)
     magnitudes = np.ceil(np.log2(np.bincount(numbers, counts))).astype(np.int8)[numbers]
     few = np.flatnonzero((magnitudes > 0) & (magnitudes <= search.passage_bits))
-    pages = np.repeat(bucket["block"].to_numpy() << 16, np.diff(offsets))[few] + pages[few]
+    pages = np.repeat(bucket["block"].to_numpy().astype(np.int64) << 16, np.diff(offsets))[few] + pages[few]
     homes = np.zeros(len(numbers), np.int32)
     np.minimum.at(homes, numbers[few], ~(mix(pages) >> 33).astype(np.int32))
     return pa.table({
@@ -242,7 +252,7 @@ def _send(layout: _Layout, block: pa.Table, census: pa.Table) -> pa.Table:
 def _address_by_prefix(
     layout: _Layout, block: int, stretches: Stretches, keys: np.ndarray, magnitudes: np.ndarray
 ) -> pa.Table:
-    excess = np.maximum(magnitudes.astype(np.int64) - layout.search.group_bits, 0)
+    excess = np.maximum(magnitudes.astype(np.int64) - layout.group_bits, 0)
     shortest_fit, n_parts = excess.argmin(axis=0), 1 << excess.min(axis=0)
     parts = mix(stretches.starts + (block << 32)) % n_parts.view(np.uint64)
     return pa.table({
@@ -313,7 +323,7 @@ def _settle_copies(search: RepeatSearch, excerpts: pa.Table) -> tuple[pa.Table,
 def _spans(*tables: pa.Table) -> pa.Table:
     """The spans of these rows, merged where they touch and addressed to their blocks."""
     spans = pa.concat_tables(table.select(["block", "start", "length"]) for table in tables)
-    starts = spans["block"].to_numpy() << 32 | spans["start"].to_numpy()
+    starts = spans["block"].to_numpy().astype(np.int64) << 32 | spans["start"].to_numpy()
     starts, stops = merged_intervals(starts, starts + spans["length"].to_numpy())
     known = {"group": starts >> 32, "block": starts >> 32, "start": starts & 0xFFFFFFFF, "length": stops - starts}
     return pa.table({name: known.get(name, pa.nulls(len(starts))) for name in _EXCERPTS.names}, _EXCERPTS)
