@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import named
+from riskloom.operators.joins import join_aggregate
+from riskloom.runtime import materialize
 
 # Thai, Lao, kana and ideographs are written without spaces, so each of their signs counts as a word.
-_UNSPACED = r"฀-໿぀-鿿"
+_UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{9FFF}"
 WORD_PATTERN = rf"[^\x20\x09-\x0D{_UNSPACED}]{{1,32}}|[{_UNSPACED}]"
 
 # A hash gives up its lowest bits, so that one comparison of integers can settle ties by position too.
@@ -66,10 +68,10 @@ def trace_passages(docs: DataFrame, gram: int = 3, window: int = 6) -> DataFrame
     ``source_id`` and ``source_position`` tell where the hash occurs first, so a passage that is in n
     documents gives n - 1 rows rather than all pairs. Rows without an id neither borrow nor lend.
     """
-    kept = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.inline(winnow("text", gram, window)))
+    kept = materialize(docs.dropna(subset="doc_id").select("doc_id", F.inline(winnow("text", gram, window))))
     source = F.struct(F.col("doc_id").alias("source_id"), F.col("position").alias("source_position"))
     firsts = kept.groupBy("hash").agg(F.min(source).alias("source"))
-    borrowed = kept.join(firsts, "hash").where(F.col("doc_id") > F.col("source.source_id"))
+    borrowed = join_aggregate(kept, firsts, "hash").where(F.col("doc_id") > F.col("source.source_id"))
     return borrowed.select("doc_id", "position", "source.*")
 
 

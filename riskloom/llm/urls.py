@@ -44,31 +44,31 @@ def plain_address(address: Column) -> Column:
 
 
 def declared_targets(html: Column) -> Column:
-    """The references in a page's canonical links and refresh redirects, as they are written."""
+    """The targets of a page's canonical links and refresh redirects, as they are written."""
 
-    def reference(tag: Column) -> Column:
+    def href(tag: Column) -> Column:
         found = F.concat(F.regexp_extract(tag, _CANONICAL, 1), F.regexp_extract(tag, _REFRESH, 1))
         return F.replace(found, F.lit("&amp;"), F.lit("&"))
 
     tags = F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(_LINK_OR_META), 1)
-    return F.array_remove(F.transform(tags, reference), "")
+    return F.array_remove(F.transform(tags, href), "")
 
 
-def resolve(reference: Column, base: Column) -> Column:
-    """The address that a possibly relative reference means on the page at ``base``.
+def resolve(href: Column, base: Column) -> Column:
+    """The address that a possibly relative ``href`` means on the page at ``base``.
 
     One that names no web page, such as ``mailto:``, gets an empty host.
     """
     site = F.concat(F.lit("://"), base["host"])
     folder = F.concat(F.regexp_extract(base["path"], r"(?s)^(.*)/", 1), F.lit("/"))
     address = url_address(
-        F.when(reference.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), reference)
-        .when(reference.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(""))
-        .when(reference.startswith("//"), F.concat(F.lit(":"), reference))
-        .when(reference.startswith("/"), F.concat(site, reference))
-        .when(reference.startswith("?"), F.concat(site, base["path"], reference))
-        .when(reference.startswith("#"), F.concat(site, base["path"], base["query"]))
-        .otherwise(F.concat(site, folder, reference))
+        F.when(href.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), href)
+        .when(href.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(""))
+        .when(href.startswith("//"), F.concat(F.lit(":"), href))
+        .when(href.startswith("/"), F.concat(site, href))
+        .when(href.startswith("?"), F.concat(site, base["path"], href))
+        .when(href.startswith("#"), F.concat(site, base["path"], base["query"]))
+        .otherwise(F.concat(site, folder, href))
     )
     return address.withField("path", _without_dot_segments(address["path"]))
 

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from riskloom.llm.tokenizing import tokenizer_file
 from riskloom.runtime import local_frame
 
-ODD_TEXTS = [None, "", " \t\r\n", "x", "Ünïcödé 漢字 😀 é end", "a\x0bb\x0cc\x00d", "12 + 34 = 46"]
+ODD_TEXTS = [None, "", " \t\r\n", "x", "Ünïcödé 漢字 😀 é\N{NO-BREAK SPACE}end", "a\x0bb\x0cc\x00d", "12 + 34 = 46"]
 
 
 def documents(spark, texts, ids=None):

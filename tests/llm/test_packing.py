@@ -56,9 +56,9 @@ def test_the_plan_matches_large_pieces_and_best_fits_the_rest(case):
     capacity, lengths = case
     plan = plan_packing(Counter(lengths), capacity)
     places = [
-        (step.first_sequence + n // step.per_sequence, step.first_offset + n % step.per_sequence * step.length, step.length)
-        for step in plan
-        for n in range(step.n_pieces)
+        (first + n // each, offset + n % each * length, length)
+        for length, _, n_pieces, first, each, offset in plan
+        for n in range(n_pieces)
     ]
     assert gapless_loads(places) == loads_one_by_one(lengths, capacity)
 

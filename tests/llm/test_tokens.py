@@ -25,7 +25,11 @@ from riskloom.runtime import local_frame
 from tests.llm.support import ODD_TEXTS, documents, encode, invent_text, stored_rows
 from tests.support import as_rows, assert_same_rows
 
-FRAGMENTS = [*" \n\t\r.,'sÉΣİ1!漢😀́  　\x85\x1c\x00", "  ", "the", "'ll", "<|endoftext|>"]
+FRAGMENTS = [
+    *" \n\t\r.,'sÉΣİ1!漢😀\x85\x1c\x00",
+    *"\N{COMBINING ACUTE ACCENT}\N{NO-BREAK SPACE}\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}",
+    *["  ", "the", "'ll", "<|endoftext|>"],
+]
 
 
 @cache
@@ -129,7 +133,8 @@ def test_token_files_round_trip_in_id_order(spark, many_slices, tmp_path, end_id
     expected = [(row[0], start, len(own), np.array(own, "<u4").tobytes()) for row, start, own in zip(rows, starts, ids)]
     assert_same_rows(read_token_files(spark, str(tmp_path)), expected)
 
-    shards = [TokenShard(str(tmp_path), row.name) for row in sorted(spark.read.parquet(f"{tmp_path}/manifest").collect())]
+    manifest = sorted(spark.read.parquet(f"{tmp_path}/manifest").collect())
+    shards = [TokenShard(str(tmp_path), row.name) for row in manifest]
     assert len(shards) > 8 and [document.tolist() for shard in shards for document in shard] == ids
     with pytest.raises(FileExistsError):
         write_token_files(docs, str(tmp_path), tokenizer_file(BYTE_TOKENIZER), end_id)

@@ -73,12 +73,12 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     assert_same_rows(judged.select("page_id", "verdict", "alias_rule"), expected)
 
 
-def test_references_resolve_as_in_a_browser(spark):
+def test_relative_links_resolve_as_in_a_browser(spark):
     base = "http://site.test/a/b/c.html?q=1"
-    references = ["d", "./d/", "../d?x=../y", "../../../d", "/d/./e/..", "?z", "#top", "//other.test/p", "https://x.test"]
-    resolved = resolve(F.col("reference"), url_address(F.lit(base))).alias("address")
-    found = column(local_frame(spark, zip(references), "reference string").select(resolved), "address")
-    parts = [urlsplit(urljoin(base, reference)) for reference in references]
+    hrefs = ["d", "./d/", "../d?x=../y", "../../../d", "/d/./e/..", "?z", "#top", "//other.test/p", "https://x.test"]
+    resolved = resolve(F.col("href"), url_address(F.lit(base))).alias("address")
+    found = column(local_frame(spark, zip(hrefs), "href string").select(resolved), "address")
+    parts = [urlsplit(urljoin(base, href)) for href in hrefs]
     assert found == [(part.netloc, part.path, part.query and f"?{part.query}") for part in parts]
 
 
