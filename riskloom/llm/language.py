@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import named
-from riskloom.llm.arrays import mix, numbered, owners
+from riskloom.llm.arrays import mix, numbered, offsets_of
 from riskloom.llm.text import chunks, text_function
 from riskloom.runtime import ship_package, use_all_cores
 
@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 
 _BLANK = ord(" ")
 _CODE_POINT_BITS = 21
+_SIGNS_AT_ONCE = 1 << 20
 _TRIGRAMS_AT_ONCE = 4096
 
 
@@ -95,30 +96,34 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     return guessed.select("row.*", "guess.*")
 
 
-def keep_known_languages(docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.1) -> DataFrame:
-    """The rows, unchanged, whose text resembles a learnt language.
+def keep_known_languages(
+    docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.1, min_letters: int = 20
+) -> DataFrame:
+    """The rows, unchanged, whose text resembles a learnt language. Texts without a letter always go.
 
     Unrelated profiles have a cosine within about ``1 / sqrt(dimensions)`` of 0, so the default rejects
-    what is hardly nearer than chance. If no language was learnt, all texts with a letter stay.
+    what is hardly nearer than chance. A text with fewer than ``min_letters`` says too little to be
+    rejected, and so does every text if no language was learnt.
     """
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    guessed = identify_languages(docs.select(F.struct("*").alias("row"), "text"), profiles)
-    return guessed.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
+    is_short = ~F.col("text").rlike(rf"^(?:\P{{L}}*+\p{{L}}){{{min_letters}}}")
+    guessed = identify_languages(docs.select(F.struct("*").alias("row"), "text", is_short.alias("short")), profiles)
+    is_known = (F.col("lang_pred") != UNDETERMINED) & ((F.col("score") >= min_score) | F.col("short"))
+    return guessed.where(is_known).select("row.*")
 
 
 def bundle(texts: pa.Array, groups: np.ndarray, dimensions: int) -> np.ndarray:
-    """The sum of the trigram vectors of each group of texts. Each distinct trigram is bound once."""
-    trigrams, text_numbers = _trigrams(texts)
-    numbers, distinct = numbered(trigrams)
-    rows, n_groups = groups[text_numbers], groups.max() + 1
-    sums = np.zeros((n_groups, dimensions))
-    for first in range(0, len(distinct), _TRIGRAMS_AT_ONCE):
-        vectors = _bind(distinct[first : first + _TRIGRAMS_AT_ONCE].to_numpy(), dimensions)
-        here = (numbers >= first) & (numbers < first + len(vectors))
-        cells = (rows * len(vectors) + numbers - first)[here]
-        counts = np.bincount(cells, minlength=n_groups * len(vectors)).reshape(n_groups, -1)
-        sums += counts.astype(np.float32) @ vectors
+    """The sum of the trigram vectors of each group of texts. Equal trigrams are bound only once."""
+    sums = np.zeros((groups.max() + 1, dimensions))
+    for trigrams, rows in _trigrams(texts, groups):
+        numbers, distinct = numbered(trigrams)
+        for first in range(0, len(distinct), _TRIGRAMS_AT_ONCE):
+            vectors = _bind(distinct[first : first + _TRIGRAMS_AT_ONCE].to_numpy(), dimensions)
+            here = (numbers >= first) & (numbers < first + len(vectors))
+            cells = (rows * len(vectors) + numbers - first)[here]
+            counts = np.bincount(cells, minlength=len(sums) * len(vectors)).reshape(len(sums), -1)
+            sums += counts.astype(np.float32) @ vectors
     return sums
 
 
@@ -137,17 +142,19 @@ def _bind(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
     return (1 - 2 * np.unpackbits(bits, axis=1).view(np.int8)).astype(np.float32)
 
 
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each letter in lower case between its neighbours, and its text. What is no letter is a blank."""
+def _trigrams(texts: pa.Array, groups: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each letter in lower case between its neighbours, and its text's group. What is no letter is a blank."""
     strings = texts.fill_null("").to_pylist()
-    points = np.frombuffer(" ".join(["", *strings, ""]).encode("utf-32-le"), np.uint32)
-    present = np.flatnonzero(np.bincount(points))
-    folded = np.zeros(present[-1] + 1, np.int64)
-    folded[present] = [ord(sign.lower()[0]) if sign.isalpha() else _BLANK for sign in map(chr, present)]
-    letters = folded[points]
-    trigrams = letters[:-2] << 2 * _CODE_POINT_BITS | letters[1:-1] << _CODE_POINT_BITS | letters[2:]
-    centres = np.flatnonzero(letters[1:-1] != _BLANK)
-    return trigrams[centres], owners(np.array([len(string) + 1 for string in strings]))[centres]
+    joined, offsets = " ".join(["", *strings, ""]), offsets_of([len(string) + 1 for string in strings])
+    for start in range(0, offsets[-1], _SIGNS_AT_ONCE):
+        points = np.frombuffer(joined[start : start + _SIGNS_AT_ONCE + 2].encode("utf-32-le"), np.uint32)
+        present = np.flatnonzero(np.bincount(points))
+        folded = np.zeros(present[-1] + 1, np.int64)
+        folded[present] = [ord(sign.lower()[0]) if sign.isalpha() else _BLANK for sign in map(chr, present)]
+        letters = folded[points]
+        trigrams = letters[:-2] << 2 * _CODE_POINT_BITS | letters[1:-1] << _CODE_POINT_BITS | letters[2:]
+        centres = np.flatnonzero(letters[1:-1] != _BLANK)
+        yield trigrams[centres], np.repeat(groups, np.diff(offsets.clip(start, start + _SIGNS_AT_ONCE)))[centres]
 
 
 def _sum_by_language(

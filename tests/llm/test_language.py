@@ -61,10 +61,10 @@ def test_ties_go_to_the_first_language_and_partitions_do_not_matter(spark):
 
 
 def test_the_filter_rejects_other_scripts_and_texts_without_letters(spark, samples):
-    docs = documents(spark, ["the garden is fine", "погода сегодня очень хорошая", "42", None])
-    assert_same_rows(keep_known_languages(docs, learn_languages(samples)), docs.limit(1))
+    docs = documents(spark, ["the garden is fine", "Ok.", "погода сегодня очень хорошая", "42", None])
+    assert_same_rows(keep_known_languages(docs, learn_languages(samples)), docs.limit(2))
     nothing_learnt = learn_languages(samples.limit(0))
-    assert_same_rows(keep_known_languages(docs, nothing_learnt), docs.limit(2))
+    assert_same_rows(keep_known_languages(docs, nothing_learnt), docs.limit(3))
     assert set(identify_languages(docs, nothing_learnt).select("lang_pred", "score").collect()) == {("und", 0)}
     assert identify_languages(docs.limit(0), nothing_learnt).isEmpty()
 
