@@ -24,6 +24,7 @@ from riskloom.llm.arrays import from_lists, gram_hashes, opens_run, owners, rang
 from riskloom.llm.text import Texts, id_and_text, map_chunks, text_function
 from riskloom.llm.wand import BlockMaxIndex
 from riskloom.operators.joins import join_groups
+from riskloom.operators.ordering import with_running_totals
 from riskloom.runtime import checkpoint, checkpoint_and_measure
 
 # Scores are integers, of which this many make an entry's full score, so that sums and bounds are exact.
@@ -51,10 +52,10 @@ class LeakRules:
     telling_words One of the two counts without the other only if it has this many words.
     entry_words   Longer items are indexed as several entries. Passages are twice as long and overlap by
                   half, so a copied entry always lies within one passage and gets the full score.
-    shard_words   The size of the index that is sent to the executors at once.
+    shard_words   An index is broadcast with at most this many words, plus those of one item.
     """
 
-    min_score: float = 0.5
+    min_score: float = 0.4
     min_overlap: float = 0.6
     gram_words: int = 4
     telling_words: int = 8
@@ -99,22 +100,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     found. Repeated items count once. Each row of ``docs`` is searched on its own, whatever its id. Other
     columns are ignored. BM25 statistics cover all items, so the shards change nothing in the result.
     """
-    terms = text_function(docs.sparkSession, lambda texts: to_lists(*term_hashes(texts)), "array<bigint>")
-    items = items.select("item_id", "question", "answer").distinct().select(
-        "item_id", terms(F.col("question")).alias("question"), terms(F.col("answer")).alias("answer")
+    items, (n_words, n_entries, last_shard) = checkpoint_and_measure(
+        _numbered_items(items, rules), F.sum("size"), F.sum("n_entries"), F.max("shard")
     )
-    size = F.size("question") + F.size("answer")
-    items = items.withColumns({
-        "item": F.monotonically_increasing_id(), "size": size, "n_entries": F.ceil(size / rules.entry_words)
-    })
-    items, (n_words, n_entries) = checkpoint_and_measure(items, F.sum("size"), F.sum("n_entries"))
     postings = checkpoint(bm25_postings(items, n_words, n_entries, rules))
-
     docs = docs.select(*id_and_text()).withColumn("text", F.make_valid_utf8("text"))
-    n_shards = max(1, math.ceil(n_words / rules.shard_words))
-    shards = (F.pmod(F.xxhash64("item"), F.lit(n_shards)) == shard for shard in range(n_shards))
-    found = (_search_shard(docs, items.where(shard), postings.where(shard), rules) for shard in shards)
-    return reduce(DataFrame.union, found)
+    shards = (F.col("shard") == number for number in range(last_shard + 1))
+    return reduce(DataFrame.union, (_search_shard(docs, items.where(s), postings.where(s), rules) for s in shards))
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -124,11 +116,26 @@ def drop_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     return join_groups(rows, leaking, ["doc_id"], "anti").select("row.*")
 
 
+def _numbered_items(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """The distinct items that have words, with those as hashes, each with a number and a ``shard``."""
+    terms = text_function(items.sparkSession, lambda texts: to_lists(*term_hashes(texts)), "array<bigint>")
+    hashed = items.select("item_id", "question", "answer").distinct().select(
+        "item_id", terms(F.col("question")).alias("question"), terms(F.col("answer")).alias("answer")
+    )
+    sized = hashed.withColumn("size", F.size("question") + F.size("answer")).where(F.col("size") > 0)
+    return with_running_totals(sized, [], [F.xxhash64("question", "answer")], ["size"]).select(
+        *sized.columns,
+        F.col("running_size").alias("item"),
+        F.ceil(F.col("size") / rules.entry_words).alias("n_entries"),
+        whole_quotient(F.col("running_size") - F.col("size"), rules.shard_words).alias("shard"),
+    )
+
+
 def bm25_postings(items: DataFrame, n_words: int, n_entries: int, rules: LeakRules) -> DataFrame:
     """Each ``term`` of each ``item`` and ``entry``, with its ``impact``: its share of the entry's score."""
-    words = items.select("item", "size", "n_entries", F.posexplode(F.concat("question", "answer")))
+    words = items.select("shard", "item", "size", "n_entries", F.posexplode(F.concat("question", "answer")))
     entry = whole_quotient(F.col("pos") * F.col("n_entries"), F.col("size")).alias("entry")
-    counts = words.groupBy("item", entry, F.col("col").alias("term")).agg(F.count("*").alias("tf"))
+    counts = words.groupBy("shard", "item", entry, F.col("col").alias("term")).agg(F.count("*").alias("tf"))
     spread = counts.groupBy("term").agg(F.count("*").alias("df"))
 
     tf, df, whole_entry = F.col("tf"), F.col("df"), Window.partitionBy("item", "entry")
@@ -136,7 +143,8 @@ def bm25_postings(items: DataFrame, n_words: int, n_entries: int, rules: LeakRul
     saturated = tf * (rules.k1 + 1) / (tf + rules.k1 * (1 - rules.b + rules.b * relative_length))
     idf = F.log1p((n_entries - df + 0.5) / (df + 0.5))
     impact = F.ceil(F.col("weight") / F.sum("weight").over(whole_entry) * FULL_SCORE).alias("impact")
-    return counts.join(spread, "term").withColumn("weight", idf * saturated).select("item", "entry", "term", impact)
+    weighed = counts.join(spread, "term").withColumn("weight", idf * saturated)
+    return weighed.select("shard", "item", "entry", "term", impact)
 
 
 def term_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

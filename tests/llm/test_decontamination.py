@@ -52,7 +52,8 @@ def test_scores_are_bm25_relative_to_the_whole_item(spark):
 def test_planted_items_are_found_and_clean_texts_are_not(spark, rules):
     random = Random(1)
     items = [(number, invent_text(random, 30), invent_text(random, 3)) for number in range(20)]
-    items += [(20, invent_text(random, 500), "yes"), (21, "漢字の問題は何ですか", None), (22, None, None), (23, "?!", "")]
+    items += [(20, invent_text(random, 500), "yes"), (21, "漢字の問題は何ですか", None)]
+    items += [(22, None, None), (23, "?!", "")]
     question, answer = items[3][1:]
     planted = [
         (f"{question} {answer}", 3, "item"),
