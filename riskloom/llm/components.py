@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.joins import join_aggregate
 from riskloom.runtime import checkpoint_and_measure, materialize
 
 
@@ -51,5 +52,5 @@ def _large_star(links: DataFrame, nearest: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours to the smallest of them."""
     lowest = links.groupBy("child").agg(F.min("parent").alias("lowest"))
-    handed = links.join(lowest, "child").where(F.col("parent") != F.col("lowest"))
-    return lowest.union(handed.select("parent", "lowest")).toDF("child", "parent")
+    moving = F.when(F.col("parent") == F.col("lowest"), F.col("child")).otherwise(F.col("parent"))
+    return join_aggregate(links, lowest, "child").select(moving.alias("child"), F.col("lowest").alias("parent"))

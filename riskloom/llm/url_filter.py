@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
 from riskloom.llm.urls import declared_targets, plain_address, resolve, url_address
-from riskloom.operators.joins import attach_group_facts
+from riskloom.operators.joins import attach_group_facts, join_aggregate
 from riskloom.runtime import local_frame, materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -55,7 +55,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
 
     allows_first = F.struct("decision.verdict", "decision.rule")
     group_decisions = groups.join(ruled, "node").groupBy("component").agg(F.min(allows_first).alias("alias"))
-    inherited = groups.join(group_decisions, "component").select("node", "alias")
+    inherited = join_aggregate(groups, group_decisions, "component").select("node", "alias")
     # One join for both kinds of facts, which Spark can split if one address is on very many pages.
     facts = ruled.join(inherited, "node", "full")
     return pages.join(facts, "node", "left").select(
@@ -71,8 +71,8 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
 
 def _alias_edges(pages: DataFrame, redirects: DataFrame | None) -> DataFrame:
     """Pairs of addresses of one resource: as declared, as seen by the crawler, and by convention."""
-    declared = pages.select("node", F.explode("targets").alias("reference"))
-    edges = declared.select("node", resolve(F.col("reference"), F.col("node")).alias("target"))
+    declared = pages.select("node", F.explode("targets").alias("href"))
+    edges = declared.select("node", resolve(F.col("href"), F.col("node")).alias("target"))
     if redirects is not None:
         edges = edges.union(redirects.select(url_address(F.col("url")), url_address(F.col("target"))))
     known = pages.select("node").union(edges.select(F.explode(F.array("node", "target"))))
