@@ -22,11 +22,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import whole_quotient
 from riskloom.llm.arrays import bounded_slices, list_sums, offsets_of, opens_run, owners, to_lists
 from riskloom.llm.components import connected_components
 from riskloom.llm.shingles import ShingleSets, band_keys
 from riskloom.llm.text import CHUNK_BYTES, id_and_text, map_chunks
-from riskloom.operators.joins import join_groups
+from riskloom.operators.joins import join_aggregate, join_groups
+from riskloom.operators.ordering import with_running_totals
 from riskloom.runtime import materialize
 
 # What a text adds to the size of a tile besides its shingles, which bounds the texts in a tile.
@@ -73,16 +75,20 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns. A repeated row stays once."""
-    keys = ["doc_id", "digest"]
-    kept = _grouped_rows(docs, similarity).where("kept").select(*keys)
+    kept = _grouped_rows(docs, similarity).where("kept").select(_identity())
     rows = docs.select(*id_and_text(), F.struct("*").alias("row")).select("doc_id", _digest(), "row")
-    return join_groups(rows, kept, keys, "semi").dropDuplicates(keys).select("row.*")
+    return rows.select(_identity(), "row").join(kept, "identity", "semi").dropDuplicates(["identity"]).select("row.*")
 
 
 def _digest() -> Column:
     return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
 
 
+def _identity() -> Column:
+    """Text and id as one key that is never null, so that a join and a deduplication can share a shuffle."""
+    return F.concat("digest", F.concat_ws("", "doc_id").cast("binary")).alias("identity")
+
+
 def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rows = docs.select(*id_and_text()).select("*", _digest())
     distinct = _sketch_distinct_texts(rows, similarity)
@@ -96,7 +102,7 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     grouped = _with_component(distinct.select("node", "digest", "doc_id", "n_shingles"), groups)
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("smallest"))
-    facts = grouped.drop("doc_id").join(smallest, "component")
+    facts = join_aggregate(grouped.drop("doc_id"), smallest, "component")
     component_id = F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id"))
     return rows.join(facts, "digest").select(
         "doc_id",
@@ -126,7 +132,7 @@ def _bucket_members(distinct: DataFrame) -> DataFrame:
     """Each ``node`` in each ``bucket`` that has several, with the bucket's ``pivot``."""
     members = distinct.where(F.col("n_shingles") > 0).select("node", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    return materialize(members.join(buckets.where(F.col("size") > 1).drop("size"), "bucket"))
+    return materialize(join_aggregate(members, buckets.where(F.col("size") > 1).drop("size"), "bucket"))
 
 
 def _texts_of(nodes: DataFrame, rows: DataFrame) -> DataFrame:
@@ -146,7 +152,7 @@ def _unsettled_members(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The members of buckets in which, leaving out the pivot, there are still several components."""
     others = _with_component(members.where(F.col("node") != F.col("pivot")).drop("pivot"), groups)
     divided = others.groupBy("bucket").agg(*_component_range()).where(F.col("lowest") < F.col("highest"))
-    return materialize(others.join(divided.drop("highest"), "bucket"))
+    return materialize(join_aggregate(others, divided.drop("highest"), "bucket"))
 
 
 def _component_range() -> list[Column]:
@@ -156,7 +162,7 @@ def _component_range() -> list[Column]:
 def _links_between_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """A tile's texts of one component travel together, to each tile with a bucket mate of another."""
     tiles = _tiles(members, texts, similarity.tile_shingles)
-    parties = members.join(tiles.drop("component"), "node").select("bucket", "tile", "component").distinct()
+    parties = members.join(tiles, ["node", "component"]).select("bucket", "tile", "component").distinct()
     present = parties.groupBy("bucket", F.col("tile").alias("other_tile")).agg(*_component_range())
     visits = (
         parties.join(present, "bucket")
@@ -170,13 +176,16 @@ def _links_between_tiles(members: DataFrame, texts: DataFrame, similarity: Simil
 
 
 def _tiles(members: DataFrame, texts: DataFrame, tile_shingles: int) -> DataFrame:
-    """A ``tile`` for each node. Any would be right; like texts tend to meet the same lowest component."""
+    """A ``tile`` for each node. Any would be right, but these make few tiles meet.
+
+    Like texts tend to meet the same lowest component, their ``home``. Within it, a large component fills
+    tiles of its own, which need not be compared with each other.
+    """
     homes = members.groupBy("node", "component").agg(F.min("lowest").alias("home"))
-    homes = homes.join(texts.drop("text"), "node")
-    weight = F.sum(F.col("n_shingles") + _TEXT_WEIGHT)
-    sizes = homes.groupBy("home").agg(F.ceil(weight / tile_shingles).alias("n_tiles"))
-    tile = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("n_tiles")))
-    return materialize(homes.join(sizes, "home").select("node", "component", tile.alias("tile")))
+    weighed = homes.join(texts.select("node", (F.col("n_shingles") + _TEXT_WEIGHT).alias("weight")), "node")
+    lined_up = with_running_totals(weighed, ["home"], ["component", "node"], ["weight"])
+    tile = F.xxhash64("home", whole_quotient(F.col("running_weight"), tile_shingles))
+    return materialize(lined_up.select("node", "component", tile.alias("tile")))
 
 
 def _sketch_chunk(similarity: Similarity, chunk: pa.RecordBatch) -> pa.RecordBatch:
