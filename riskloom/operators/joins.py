@@ -27,9 +27,10 @@ def join_groups(
 def join_aggregate(rows: DataFrame, aggregate: DataFrame, key: str) -> DataFrame:
     """Join rows to an aggregate by the same key, in a way that lets Spark split a hot key's rows.
 
-    Joined directly, the two would share a stage, and adaptive execution splits only plain shuffles.
+    Joined directly, the two would share a stage, and adaptive execution splits only plain shuffles. Nor
+    does it split one that it has turned into a broadcast join, which the hint rules out.
     """
-    return rows.join(checkpoint(aggregate), key)
+    return rows.join(checkpoint(aggregate).hint("merge"), key)
 
 
 def side_by_side(first: DataFrame, second: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -11,7 +11,7 @@ import csv
 import io
 import sys
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, count, islice
+from itertools import chain, count
 from typing import BinaryIO, NamedTuple
 
 import numpy as np

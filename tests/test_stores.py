@@ -73,7 +73,7 @@ def test_looking_up_a_few_keys_reads_little_of_a_large_keyed_table(spark, tmp_pa
 
 
 def test_a_run_is_recorded_once_and_whole(spark, tmp_path):
-    store = RunStore(spark, str(tmp_path))
+    store = RunStore(spark, str(tmp_path), snapshot_every=2)
 
     def append(names, value):
         runs = [(name, None, "FINISHED", datetime.now(UTC), {"seed": "42"}) for name in names]
@@ -90,6 +90,9 @@ def test_a_run_is_recorded_once_and_whole(spark, tmp_path):
     append(["a", "b"], F.lit(0.75))
     assert_same_rows(store.results(["accuracy"]), [("a", 0.5), ("b", 0.75)])
     assert store.entries().count() == 4
+    append(["c"], F.lit(1.0))
+    assert sorted(column(store.table("runs"), "run_id")) == ["a", "b", "c"]
+    assert len({path.rpartition("/")[0] for path in store.table("runs").inputFiles()}) == 1
 
 
 def test_loading_a_path_again_replaces_only_its_rows(spark, tmp_path):
