@@ -64,21 +64,21 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     except for those of the new names.
     """
     rows = pieces.drop("sequence_id", "offset")
-    rows = materialize(rows.select("length", "doc_id", "piece", F.struct("*").alias("row")))
+    serial = F.monotonically_increasing_id().alias("serial")
+    rows = materialize(rows.select(serial, "length", "doc_id", "piece", F.struct("*").alias("row")))
     histogram = dict(rows.groupBy("length").count().limit(capacity + 1).collect())
     schema = ", ".join(f"{name} bigint" for name in Placement._fields)
     plan = local_frame(pieces.sparkSession, plan_packing(histogram, capacity), schema)
 
+    # Only the keys are ranked. The ids are shuffled once, to meet their places.
+    ranked = with_positions(rows.drop("row"), ["length"], ["doc_id", "piece", "serial"])
     rank = F.col("position") - F.col("first_rank")
-    return (
-        attach_group_facts(with_positions(rows, ["length"], ["doc_id", "piece"]), plan, ["length"])
-        .where((rank >= 0) & (rank < F.col("n_pieces")))
-        .select(
-            "row.*",
-            (F.col("first_sequence") + whole_quotient(rank, F.col("per_sequence"))).alias("sequence_id"),
-            (F.col("first_offset") + rank % F.col("per_sequence") * F.col("length")).alias("offset"),
-        )
+    places = attach_group_facts(ranked, plan, ["length"]).where((rank >= 0) & (rank < F.col("n_pieces"))).select(
+        "serial",
+        (F.col("first_sequence") + whole_quotient(rank, F.col("per_sequence"))).alias("sequence_id"),
+        (F.col("first_offset") + rank % F.col("per_sequence") * F.col("length")).alias("offset"),
     )
+    return rows.join(places, "serial").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -82,12 +82,7 @@ def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
-    return packing_list(read_table(spark, folder, "documents"))
-
-
-def packing_list(docs: DataFrame) -> DataFrame:
-    """``packed_pieces`` for these documents."""
-    pieces = cut_pieces(docs, tokenizer_file(WORD_TOKENIZER), end_id=0)
+    pieces = cut_pieces(read_table(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER), end_id=0)
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
