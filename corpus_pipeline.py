@@ -7,12 +7,15 @@ All stages but the last return documents, with the columns that they were given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.llm.decontamination import drop_leaks, split_items
 from riskloom.llm.language import keep_known_languages, learn_languages
 from riskloom.llm.near_duplicates import drop_near_duplicates
-from riskloom.llm.queries import packing_list
+from riskloom.llm.packing import cut_pieces, place_pieces
+from riskloom.llm.queries import WORD_TOKENIZER
 from riskloom.llm.suffix_tree import drop_repeated_words
+from riskloom.llm.tokenizing import tokenizer_file
 from riskloom.runtime import materialize
 from riskloom.sources.tables import read_table
 
@@ -44,8 +47,12 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in sequences of 2,048 tokens."""
-    return packing_list(docs)
+    """Give every piece of every document, with its token ``ids``, a place in sequences of 2,048 tokens.
+
+    A null or empty text is one piece that holds just the end id.
+    """
+    pieces = cut_pieces(docs, tokenizer_file(WORD_TOKENIZER), end_id=0)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
