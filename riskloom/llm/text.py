@@ -30,7 +30,10 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
     """Cut batches so that each has about ``limit`` bytes of ``text``, or a single row."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_BYTES
-        yield from (batch[rows] for rows in bounded_slices(sizes, limit))
+        for rows in bounded_slices(sizes, limit):
+            # A worker outlives its tasks, and NumPy cannot reuse what Arrow's pool holds on to.
+            pa.default_memory_pool().release_unused()
+            yield batch[rows]
 
 
 def map_chunks(
