@@ -25,7 +25,7 @@ from riskloom.llm.text import Texts, id_and_text, map_chunks, text_function
 from riskloom.llm.wand import BlockMaxIndex
 from riskloom.operators.joins import join_groups
 from riskloom.operators.ordering import with_running_totals
-from riskloom.runtime import checkpoint, checkpoint_and_measure
+from riskloom.runtime import checkpoint, checkpoint_and_measure, materialize
 
 # Scores are integers, of which this many make an entry's full score, so that sums and bounds are exact.
 FULL_SCORE = 1 << 24
@@ -112,7 +112,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
 def drop_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The documents without a leak, unchanged. Rows that share an id, or lack one, go together."""
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    leaking = find_leaks(docs, items, rules).select("doc_id")
+    # Spark knows the size of a written table, and so shuffles the corpus only if there are very many leaks.
+    leaking = materialize(find_leaks(docs, items, rules).select("doc_id").distinct())
     return join_groups(rows, leaking, ["doc_id"], "anti").select("row.*")
 
 
