@@ -5,8 +5,10 @@ every link within a bucket counts, yet its pairs are never listed:
 
 1. Each member is checked against one *pivot* of the bucket. That settles buckets of two, and buckets of
    close copies however large, in linear time.
-2. Buckets whose other members are still not connected are cut into *tiles* of bounded size. A task
-   compares two tiles, passes over what is connected already, and returns only links that connect more.
+2. A text leaves a bucket if so many of its shingles are its own that it cannot reach the threshold with
+   any member. That settles pages that only share a template, again in linear time.
+3. Buckets that are still not connected are cut into *tiles* of bounded size. A task compares two tiles,
+   passes over what is connected already, and returns only links that connect more.
 """
 
 from __future__ import annotations
@@ -56,7 +58,7 @@ class Similarity:
         if min(self.shingle_words, self.n_bands, self.band_width, self.tile_shingles) < 1:
             raise ValueError("shingle_words, n_bands, band_width and tile_shingles must be positive")
 
-    def reached(self, n_shared: np.ndarray, n_all: np.ndarray) -> np.ndarray:
+    def reached[Counts: (np.ndarray, Column)](self, n_shared: Counts, n_all: Counts) -> Counts:
         """Compare in integers, so that a pair exactly on the threshold is linked."""
         share = Fraction(self.threshold).limit_denominator()
         return n_shared * share.denominator >= n_all * share.numerator
@@ -96,7 +98,10 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = _texts_of(distinct.join(members.select("node").distinct(), "node"), rows)
 
     groups = connected_components(_links_to_pivots(members, texts, similarity))
-    unsettled = _unsettled_members(members, groups)
+    others = _with_component(members.where(F.col("node") != F.col("pivot")), groups)
+    unsettled = _in_divided_buckets(others)
+    if not unsettled.isEmpty():
+        unsettled = _in_divided_buckets(_within_reach(unsettled, texts, similarity))
     if not unsettled.isEmpty():
         groups = connected_components(groups.union(_links_between_tiles(unsettled, texts, similarity)))
 
@@ -148,11 +153,29 @@ def _links_to_pivots(members: DataFrame, texts: DataFrame, similarity: Similarit
     return with_texts.mapInArrow(partial(_check_pairs, similarity), _LINKS)
 
 
-def _unsettled_members(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of buckets in which, leaving out the pivot, there are still several components."""
-    others = _with_component(members.where(F.col("node") != F.col("pivot")).drop("pivot"), groups)
-    divided = others.groupBy("bucket").agg(*_component_range()).where(F.col("lowest") < F.col("highest"))
-    return materialize(join_aggregate(others, divided.drop("highest"), "bucket"))
+def _in_divided_buckets(members: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several components, with the ``lowest`` of those."""
+    members = members.select("bucket", "node", "component")
+    divided = members.groupBy("bucket").agg(*_component_range()).where(F.col("lowest") < F.col("highest"))
+    return materialize(join_aggregate(members, divided.drop("highest"), "bucket"))
+
+
+def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could link with their bucket's smallest text if it had all shingles that they share.
+
+    A hash collision only makes a shingle look shared, so no link is lost.
+    """
+    texts = texts.join(members.select("node").distinct(), "node", "semi")
+    shingles = map_chunks(texts, partial(_list_shingles, similarity), "shingle bigint, owner bigint")
+    sole_owner = F.when(F.count("*") == 1, F.first("owner")).alias("node")
+    own = shingles.groupBy("shingle").agg(sole_owner).groupBy("node").agg(F.count("*").alias("n_own"))
+    sizes = texts.select("node", "n_shingles").join(own, "node", "left").fillna(0)
+
+    members = materialize(members.join(sizes, "node"))
+    smallest = members.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
+    n_shared = F.col("n_shingles") - F.col("n_own")
+    n_all = F.col("n_own") + F.greatest("smallest", n_shared)
+    return join_aggregate(members, smallest, "bucket").where(similarity.reached(n_shared, n_all))
 
 
 def _component_range() -> list[Column]:
@@ -199,6 +222,14 @@ def _sketch_chunk(similarity: Similarity, chunk: pa.RecordBatch) -> pa.RecordBat
     })
 
 
+def _list_shingles(similarity: Similarity, chunk: pa.RecordBatch) -> pa.RecordBatch:
+    """Each distinct shingle of these texts, with its ``owner`` if only one of them has it."""
+    sets = ShingleSets.of(chunk["text"], similarity.shingle_words)
+    shingles, firsts, counts = np.unique(sets.members, return_index=True, return_counts=True)
+    owner = pa.array(chunk["node"].to_numpy()[owners(sets.sizes)[firsts]], mask=counts > 1)
+    return pa.record_batch({"shingle": sets.hashes[shingles].view(np.int64), "owner": owner})
+
+
 def _check_pairs(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         n_bytes = pc.add(pc.binary_length(batch["text"]), pc.binary_length(batch["pivot_text"]))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm import queries, queries_sql
+from riskloom.llm import near_duplicates, queries, queries_sql
 from riskloom.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from riskloom.llm.shingles import ShingleSets
 from tests.llm.support import ODD_TEXTS, documents, edited, invent_text, invent_words, words_of
@@ -61,6 +61,15 @@ def test_the_threshold_is_inclusive_and_long_texts_count_to_their_end(spark):
     assert [row.component_id for row in sorted(groups.collect())] == [0, 0, 2, 3, 4, 4, 6]
 
 
+def test_pages_that_only_share_a_template_and_close_copies_need_no_tiles(spark, monkeypatch):
+    random = Random(8)
+    template, original = invent_text(random, 85), invent_text(random, 400)
+    texts = [f"{template} {invent_text(random, 15, 10**9)}" for _ in range(1000)]
+    texts += [edited(random, original, 1) for _ in range(1000)]
+    monkeypatch.delattr(near_duplicates, "_links_between_tiles")
+    assert near_duplicate_groups(documents(spark, texts)).where("kept").count() == 1001
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     ids = [4, 4, 4, 9, None, None, 6, 7]
     texts = ["same", "same", "other", "SAME", "same", "alone", None, None]
