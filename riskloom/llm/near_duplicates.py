@@ -31,7 +31,7 @@ from riskloom.llm.shingles import ShingleSets, band_keys
 from riskloom.llm.text import CHUNK_BYTES, id_and_text, map_chunks
 from riskloom.operators.joins import join_aggregate, join_groups
 from riskloom.operators.ordering import with_running_totals
-from riskloom.runtime import materialize
+from riskloom.runtime import checkpoint, materialize
 
 # What a text adds to the size of a tile besides its shingles, which bounds the texts in a tile.
 _TEXT_WEIGHT = 64
@@ -171,11 +171,11 @@ def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity)
     own = shingles.groupBy("shingle").agg(sole_owner).groupBy("node").agg(F.count("*").alias("n_own"))
     sizes = texts.select("node", "n_shingles").join(own, "node", "left").fillna(0)
 
-    members = materialize(members.join(sizes, "node"))
+    members = checkpoint(members.join(sizes, "node"))
     smallest = members.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
     n_shared = F.col("n_shingles") - F.col("n_own")
     n_all = F.col("n_own") + F.greatest("smallest", n_shared)
-    return join_aggregate(members, smallest, "bucket").where(similarity.reached(n_shared, n_all))
+    return checkpoint(join_aggregate(members, smallest, "bucket").where(similarity.reached(n_shared, n_all)))
 
 
 def _component_range() -> list[Column]:
@@ -185,10 +185,10 @@ def _component_range() -> list[Column]:
 def _links_between_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """A tile's texts of one component travel together, to each tile with a bucket mate of another."""
     tiles = _tiles(members, texts, similarity.tile_shingles)
-    parties = members.join(tiles, ["node", "component"]).select("bucket", "tile", "component").distinct()
+    parties = checkpoint(members.join(tiles, ["node", "component"]).select("bucket", "tile", "component").distinct())
     present = parties.groupBy("bucket", F.col("tile").alias("other_tile")).agg(*_component_range())
     visits = (
-        parties.join(present, "bucket")
+        join_aggregate(parties, present, "bucket")
         .where((F.col("component") != F.col("lowest")) | (F.col("component") != F.col("highest")))
         .select("tile", "component", "other_tile")
         .distinct()
