@@ -80,9 +80,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def use_all_cores(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer partitions than cores before heavy work. Large scans stay put."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    """Spread a small scan over all cores before heavy work. Large scans stay put.
+
+    Spark cuts a few small files into one range per core, but only ranges with a row group get rows.
+    """
+    cores, n_partitions = df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions()
+    is_small = n_partitions < cores or (n_partitions == cores and 0 < len(df.inputFiles()) < cores)
+    return df.repartition(cores) if is_small else df
 
 
 def local_frame(

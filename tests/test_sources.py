@@ -5,6 +5,7 @@ import math
 import os
 from datetime import date
 from decimal import Decimal
+from random import Random
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -219,6 +220,20 @@ def test_csv_has_one_set_of_rules_at_every_size(spark, tmp_path, monkeypatch, no
             readers.read_csv_text(spark, f"{tmp_path}/{name}")
 
 
+def test_sparks_reader_and_the_decoder_agree_on_plain_files(spark, tmp_path, monkeypatch):
+    random, signs = Random(0), ["", "a", " ", "\t", "\\", "#", "'", "é", "NA", "\x1a"]
+
+    def cell():
+        text = "".join(random.choices([*signs, ",", '""'], k=random.randrange(4)))
+        return f'"{text}"' if set(text) & set(',"') or random.random() < 0.3 else text
+
+    lines = ["a,b,c", *(",".join(cell() for _ in range(random.randrange(2, 4))) for _ in range(3000)), "a,b,c"]
+    write_files(tmp_path, {"x.csv": "\r\n\n".join(["\N{BOM}", *lines]).encode()})
+    expected = column(load_datasets(data_files(list_files(spark, [str(tmp_path)]))).decoded_rows, "cells")
+    monkeypatch.delattr(readers, "load_datasets")
+    assert_same_rows(readers.read_csv_text(spark, f"{tmp_path}/x.csv"), expected)
+
+
 def test_a_workbook_keeps_repeated_columns_and_reports_stray_cells(spark, tmp_path, caplog):
     write_files(tmp_path, {"x.xlsx": workbook_bytes(sheet_rows([["a", "a"], [1, 2, "stray", "too"]]))})
     assert readers.read_excel(spark, str(tmp_path)).first().asDict() == {"a": 1, "a.1": 2}
