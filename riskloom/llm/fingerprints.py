@@ -90,7 +90,7 @@ def _rolling_hashes(words: Column, gram: int) -> Column:
 
     def roll(hashes: Column, start: Column) -> Column:
         change = _rotate(words[start - 1], gram).bitwiseXOR(words[start + (gram - 1)])
-        return F.concat(hashes, F.array(_rotate(F.element_at(hashes, -1), 1).bitwiseXOR(change)))
+        return F.array_append(hashes, _rotate(F.element_at(hashes, -1), 1).bitwiseXOR(change))
 
     def strip(first: Column) -> Column:
         opening = F.aggregate(
