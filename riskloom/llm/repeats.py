@@ -21,6 +21,7 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
 import numpy as np
@@ -44,11 +45,13 @@ from riskloom.llm.arrays import (
     ranges,
     to_lists,
 )
+from riskloom.llm.piles import row_hash, through_stand_ins, weigh
 from riskloom.llm.text import Texts, Words, id_and_text
 from riskloom.runtime import ship_package, shuffle_partitions
 
 _MIN_TASK_BYTES = 1 << 18
 _GROUPS_PER_TASK = 16
+_PILES_PER_BLOCK = 8
 _KEYS_PER_BUCKET = 1 << 20
 _SYMBOLS_AT_ONCE = 1 << 20
 _PAGE_SYMBOLS = 1 << 12
@@ -124,8 +127,13 @@ def cut_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     rows = docs.select(*id_and_text(), F.struct("*").dropFields("text").alias("row"))
-    n_bytes = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
-    layout = _Layout.sized(search, n_bytes, shuffle_partitions(spark))
+    n_bytes, piles = weigh(rows, search.block_bytes // _PILES_PER_BLOCK)
+    cut = partial(_cut_in_blocks, _Layout.sized(search, n_bytes, shuffle_partitions(spark)))
+    return cut(rows) if piles is None else through_stand_ins(rows, piles, cut)
+
+
+def _cut_in_blocks(layout: _Layout, rows: DataFrame) -> DataFrame:
+    search = layout.search
     excerpt_schema = from_arrow_schema(_EXCERPTS)
 
     def by(number: str, table: DataFrame) -> GroupedData:
@@ -135,7 +143,7 @@ def cut_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
         return by("group", excerpts).applyInArrow(lambda group: _search_group(layout, group), excerpt_schema)
 
     # All three readers of the blocks are in one plan, so that Spark shuffles them once.
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(layout.n_blocks)).cast("int")
+    block = F.pmod(row_hash(), F.lit(layout.n_blocks)).cast("int")
     blocks = by("block", rows.withColumn("block", block))
     asked = blocks.applyInArrow(lambda texts: _ask_census(layout, texts), _QUESTIONS)
     census = by("bucket", asked).applyInArrow(lambda keys: _answer_census(search, keys), _ANSWERS)

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from riskloom.llm import queries, queries_sql
+from riskloom.llm import queries, queries_sql, repeats
 from riskloom.llm.anchors import anchored_stretches
 from riskloom.llm.suffix_array import ByteRepeats, remove_later_passages, suffix_array
 from riskloom.llm.suffix_tree import Subtree, WordRepeats, drop_repeated_words, remove_repeated_words
@@ -89,6 +89,30 @@ def test_words_that_repeat_anywhere_go(spark, search):
     assert_same_rows(actual, expected)
 
 
+@pytest.mark.parametrize("remove, search, brute_force", [
+    (remove_later_passages, ByteRepeats(block_bytes=8000), lambda ids, texts: later_bytes(ids, texts, 50)),
+    (remove_repeated_words, WordRepeats(block_bytes=8000), lambda _, texts: repeated_words(texts, 35)),
+])
+def test_two_rows_stand_in_for_a_pile_of_equal_ones(spark, monkeypatch, remove, search, brute_force):
+    random = Random(5)
+    quoted, alone = invent_text(random, 60), invent_text(random, 60)
+    piles = [(5, quoted), (5, alone), (None, quoted), (None, None), (None, ""), (6, "too short")]
+    loose = [(1, f"{invent_text(random, 9)} {quoted[:300]}"), (5, invent_text(random, 60)), (9, f"x {quoted}")]
+    ids, texts = zip(*piles * 40, *loose)
+    shown, cut_in_blocks = [], repeats._cut_in_blocks
+
+    def watched(layout, rows):
+        shown.append(rows.count())
+        return cut_in_blocks(layout, rows)
+
+    monkeypatch.setattr(repeats, "_cut_in_blocks", watched)
+    docs = documents(spark, texts, ids).coalesce(1).withColumn("identity", F.monotonically_increasing_id())
+    found = remove(docs, search).select("identity", "doc_id", "n_removed", "removed").collect()
+    expected = [(place, ids[place], *facts[2:]) for place, facts in enumerate(brute_force(ids, texts))]
+    assert_same_rows([(*row[:-1], [tuple(span) for span in row.removed]) for row in found], expected)
+    assert shown == [len(loose) + 2 * len(piles)]
+
+
 def test_very_long_texts_are_searched_to_their_end(spark):
     random = Random(3)
     ending = invent_text(random, 40)
