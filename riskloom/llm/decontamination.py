@@ -18,6 +18,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskloom.functions.columns import whole_quotient
 from riskloom.llm.arrays import from_lists, gram_hashes, opens_run, owners, ranges, to_lists
@@ -100,23 +102,29 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     found. Repeated items count once. Each row of ``docs`` is searched on its own, whatever its id. Other
     columns are ignored. BM25 statistics cover all items, so the shards change nothing in the result.
     """
+    return _search(docs.select(*id_and_text()), items, rules)
+
+
+def drop_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """The rows without a leak, unchanged. Those that share an id, or lack one, are judged by their own texts."""
+    rows = docs.select(*id_and_text(), F.struct("*").alias("row")).withColumn("text_hash", F.xxhash64("text"))
+    keys = ["doc_id", "text_hash"]
+    # Spark knows the size of a written table, and so shuffles the corpus only if there are very many leaks.
+    leaking = materialize(_search(rows.drop("row"), items, rules).select(keys).distinct())
+    return join_groups(rows.drop("text"), leaking, keys, "anti").select("row.*")
+
+
+def _search(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """The leaks in each ``text``, under its row's other columns."""
     items, (n_words, n_entries, last_shard) = checkpoint_and_measure(
         _numbered_items(items, rules), F.sum("size"), F.sum("n_entries"), F.max("shard")
     )
     postings = checkpoint(bm25_postings(items, n_words, n_entries, rules))
-    docs = docs.select(*id_and_text()).withColumn("text", F.make_valid_utf8("text"))
+    docs = docs.withColumn("text", F.make_valid_utf8("text"))
     shards = (F.col("shard") == number for number in range(last_shard + 1))
     return reduce(DataFrame.union, (_search_shard(docs, items.where(s), postings.where(s), rules) for s in shards))
 
 
-def drop_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The documents without a leak, unchanged. Rows that share an id, or lack one, go together."""
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    # Spark knows the size of a written table, and so shuffles the corpus only if there are very many leaks.
-    leaking = materialize(find_leaks(docs, items, rules).select("doc_id").distinct())
-    return join_groups(rows, leaking, ["doc_id"], "anti").select("row.*")
-
-
 def _numbered_items(items: DataFrame, rules: LeakRules) -> DataFrame:
     """The distinct items that have words, with those as hashes, each with a number and a ``shard``."""
     terms = text_function(items.sparkSession, lambda texts: to_lists(*term_hashes(texts)), "array<bigint>")
@@ -165,10 +173,7 @@ def term_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _search_shard(docs: DataFrame, items: DataFrame, postings: DataFrame, rules: LeakRules) -> DataFrame:
     shard = docs.sparkSession.sparkContext.broadcast(_IndexShard(items.toArrow(), postings.toArrow(), rules))
-    schema = (
-        f"doc_id bigint, item_id {items.schema['item_id'].dataType.simpleString()}, score double, "
-        "question_overlap double, answer_overlap double, leaked string"
-    )
+    schema = T.StructType([*docs.drop("text").schema, items.schema["item_id"], *from_arrow_schema(_LEAKS)[2:]])
     leaks = checkpoint(map_chunks(docs, lambda chunk: shard.value.leaks(chunk), schema))
     shard.unpersist()
     return leaks
@@ -206,8 +211,9 @@ class _IndexShard:
             if finding["leaked"]:
                 leaks.append({"row": doc, "item": item, "score": min(1, scores.max() / FULL_SCORE), **finding})
         rows, items, *findings = pa.RecordBatch.from_pylist(leaks, _LEAKS).columns
-        columns = [chunk["doc_id"].take(rows), self._item_ids.take(items), *findings]
-        return pa.record_batch(columns, ["doc_id", "item_id", *_LEAKS.names[2:]])
+        keys = chunk.drop_columns("text").take(rows)
+        columns = [*keys.columns, self._item_ids.take(items), *findings]
+        return pa.record_batch(columns, [*keys.column_names, "item_id", *_LEAKS.names[2:]])
 
     def _verify(self, item: int, terms: np.ndarray, passage_starts: np.ndarray) -> dict:
         rules = self._rules

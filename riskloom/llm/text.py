@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskloom.llm.arrays import GOLDEN, bounded_slices, mix, numbered, offsets_of, ranges
 from riskloom.runtime import ship_package, use_all_cores
@@ -39,7 +40,7 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
 def map_chunks(
     docs: DataFrame,
     work: Callable[[pa.RecordBatch], pa.RecordBatch],
-    schema: str,
+    schema: str | T.StructType,
     limit: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Apply a function to all documents, a bounded amount of text at a time."""

@@ -82,6 +82,13 @@ def test_dropping_keeps_other_rows_and_columns(spark):
     assert drop_leaks(docs.limit(0), items).isEmpty()
 
 
+def test_a_clean_row_stays_though_a_leaking_one_has_its_id(spark):
+    leak = "which river flows through the made up town"
+    docs = documents(spark, [leak, "clean", leak, "clean", None], [1, 1, None, None, None])
+    kept = drop_leaks(docs, local_frame(spark, [(0, leak, None)], ITEMS))
+    assert_same_rows(kept, [(1, "clean"), (None, "clean"), (None, None)])
+
+
 def test_items_are_split_after_the_question_or_in_half(spark):
     items = local_frame(spark, enumerate(["Who? Why? Because", "a b\nc", "", None]), "item_id int, text string")
     expected = [(0, "Who? Why?", " Because"), (1, "a b", "c"), (2, "", ""), (3, None, None)]
