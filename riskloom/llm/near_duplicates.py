@@ -29,7 +29,7 @@ from riskloom.llm.arrays import bounded_slices, list_sums, offsets_of, opens_run
 from riskloom.llm.components import connected_components
 from riskloom.llm.shingles import ShingleSets, band_keys
 from riskloom.llm.text import CHUNK_BYTES, id_and_text, map_chunks
-from riskloom.operators.joins import join_aggregate, join_groups
+from riskloom.operators.joins import attach_group_facts, join_aggregate, join_groups
 from riskloom.operators.ordering import with_running_totals
 from riskloom.runtime import checkpoint, materialize
 
@@ -77,9 +77,15 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns. A repeated row stays once."""
-    kept = _grouped_rows(docs, similarity).where("kept").select(_identity())
     rows = docs.select(*id_and_text(), F.struct("*").alias("row")).select("doc_id", _digest(), "row")
-    return rows.select(_identity(), "row").join(kept, "identity", "semi").dropDuplicates(["identity"]).select("row.*")
+    rows = rows.select(_identity(), "row")
+    verdicts = _grouped_rows(docs, similarity).groupBy(_identity(), "kept").count()
+    # Spark knows the size of a written table, and so shuffles the corpus only if very many rows go.
+    surplus = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
+    kept, repeated = rows.join(surplus, "identity", "anti"), surplus.where("kept").select("identity")
+    if not repeated.isEmpty():
+        kept = kept.union(attach_group_facts(rows, repeated, ["identity"]).dropDuplicates(["identity"]))
+    return kept.select("row.*")
 
 
 def _digest() -> Column:
@@ -87,7 +93,7 @@ def _digest() -> Column:
 
 
 def _identity() -> Column:
-    """Text and id as one key that is never null, so that a join and a deduplication can share a shuffle."""
+    """Text and id as one key that is never null."""
     return F.concat("digest", F.concat_ws("", "doc_id").cast("binary")).alias("identity")
 
 

@@ -1,5 +1,6 @@
 """Near-duplicate groups agree with a comparison of all pairs."""
 
+import re
 from itertools import combinations
 from random import Random
 
@@ -78,6 +79,16 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert_same_rows(drop_near_duplicates(docs), [(*row, 1, 1, 1) for row in expected])
 
 
+def test_a_pile_of_equal_rows_is_thinned_before_it_is_shuffled(spark, capsys):
+    doc_id = F.greatest(F.col("id") - 997, F.lit(0))
+    docs = spark.range(1000).select(doc_id.alias("doc_id"), (doc_id % 2).cast("string").alias("text"))
+    kept = drop_near_duplicates(docs)
+    kept.explain()
+    steps = re.findall(r"Exchange hashpartitioning|partial_first", capsys.readouterr().out)
+    assert steps == ["Exchange hashpartitioning", "partial_first"]
+    assert_same_rows(kept, [(0, "0"), (1, "1")])
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
