@@ -57,7 +57,9 @@ def write_token_files(
         raise FileExistsError(f"{folder} already holds a corpus")
     ship_package(spark)
     order = ["doc_id", F.xxhash64("text")]
-    ordered = docs.select(*id_and_text()).repartitionByRange(*order).sortWithinPartitions(*order)
+    # The last key lets a range end within a run of equal rows, however many there are.
+    ranged = docs.select(*id_and_text()).repartitionByRange(*order, F.spark_partition_id())
+    ordered = ranged.sortWithinPartitions(*order)
     write = partial(_write_shards, folder, tokenizer_path, end_id, shard_tokens)
     shards = checkpoint(ordered.mapInArrow(write, "name string, n_docs bigint, n_tokens bigint"))
     totals = with_running_totals(shards.withColumn("one", F.lit(1)), [], ["name"], ["one", "n_tokens"])

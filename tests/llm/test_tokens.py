@@ -140,6 +140,13 @@ def test_token_files_round_trip_in_id_order(spark, many_slices, tmp_path, end_id
         write_token_files(docs, str(tmp_path), tokenizer_file(BYTE_TOKENIZER), end_id)
 
 
+def test_equal_rows_are_written_by_several_tasks(spark, many_slices, tmp_path):
+    docs = spark.range(400, numPartitions=4).select(F.lit(7).alias("doc_id"), F.lit("same text").alias("text"))
+    write_token_files(docs, str(tmp_path), tokenizer_file(BYTE_TOKENIZER), end_id=2)
+    assert [shard.n_docs for shard in spark.read.parquet(f"{tmp_path}/manifest").collect()] == [100] * 4
+    assert sorted(row.start for row in read_token_files(spark, str(tmp_path)).collect()) == list(range(0, 1200, 3))
+
+
 def test_an_empty_corpus_round_trips(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), tokenizer_file(BYTE_TOKENIZER), 2)
     assert read_token_files(spark, str(tmp_path)).isEmpty()
