@@ -2,21 +2,28 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, the last being the folder with ``documents`` and ``benchmark``.
 All stages but the last return documents, with the columns that they were given.
+
+As a job that can be restarted: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.decontamination import drop_leaks, split_items
 from riskloom.llm.language import keep_known_languages, learn_languages
 from riskloom.llm.near_duplicates import drop_near_duplicates
-from riskloom.llm.packing import cut_pieces, place_pieces
+from riskloom.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from riskloom.llm.queries import WORD_TOKENIZER
+from riskloom.llm.staging import publish_stages
 from riskloom.llm.suffix_tree import drop_repeated_words
 from riskloom.llm.tokenizing import tokenizer_file
 from riskloom.runtime import materialize
+from riskloom.session import build_session
 from riskloom.sources.tables import read_table
 
 
@@ -70,3 +77,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def publish(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Like ``run``, but keep each stage's table, and the assembled ``sequences``, under ``output``.
+
+    Started again on the same documents and benchmark, it continues after the last finished stage.
+    """
+    stages = {name: partial(stage, spark, sf_dir=sf_dir) for name, stage in STAGES}
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return publish_stages(docs, stages | {"sequences": assemble_sequences}, output, [benchmark])
+
+
+def main() -> None:
+    """Publish all stages and print how many rows each has."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder to publish each stage's table into")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    arguments = parser.parse_args()
+    for name, table in publish(build_session(arguments.master), arguments.tables, arguments.output).items():
+        print(f"{name}: {table.count():,} rows")
+
+
+if __name__ == "__main__":
+    main()
