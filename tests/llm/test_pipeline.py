@@ -56,3 +56,11 @@ def test_the_stored_corpus_ends_without_copies_or_leaks(spark, small_tables):
     for item in stored_rows(small_tables, "benchmark"):
         if len(item["text"].split()) < 35:
             assert not any(item["text"] in text for text in kept)
+
+
+def test_the_job_publishes_sequences_that_hold_every_piece(spark, small_tables, tmp_path):
+    tables = corpus_pipeline.publish(spark, small_tables, str(tmp_path))
+    assert list(tables) == [*dict(corpus_pipeline.STAGES), "sequences"]
+    sequences = dict(as_rows(tables["sequences"].select("sequence_id", "ids")))
+    pieces = tables["packing"].collect()
+    assert pieces and all(sequences[piece.sequence_id].startswith(piece.ids, 4 * piece.offset) for piece in pieces)
