@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from heapq import nlargest
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +14,10 @@ from riskloom.operators.joins import attach_group_facts
 from riskloom.sources import storage
 from riskloom.sources.versions import VersionedFolder, read_all
 
-# Up to this many keys are each pushed into the scan; of more, only their range is.
+# Up to this many keys are each pushed into the scan; of more, the ranges in which they crowd are.
 POINT_LOOKUPS = 256
+_RANGE_LOOKUPS = 128
+_KEY_CELLS = 1 << 14
 _ROWS_PER_PAGE = 2000
 
 
@@ -101,7 +105,26 @@ def _scan_filter(matching: DataFrame, key: str) -> Column:
     values = matching.select(key).distinct().limit(POINT_LOOKUPS + 1).collect()
     if len(values) <= POINT_LOOKUPS:
         return _any_of([F.lit(False), *(F.col(key).eqNullSafe(value) for (value,) in values)])
-    return F.col(key).between(*matching.agg(F.min(key), F.max(key)).first()) | F.col(key).isNull()
+    return _any_of([F.col(key).isNull(), *(F.col(key).between(*ends) for ends in _covering_ranges(matching, key))])
+
+
+def _covering_ranges(matching: DataFrame, key: str) -> list[tuple]:
+    """A few ranges that hold all keys. Between integers they leave out the widest gaps.
+
+    Most keys of a batch are recent, and a few late ones must not stretch its range over all of history.
+    """
+    ends = F.min(key), F.max(key)
+    low, high = matching.agg(*ends).first()
+    if not isinstance(low, int):
+        return [(low, high)]
+    cell = F.width_bucket(F.col(key).cast("double"), F.lit(float(low)), F.lit(float(high)), _KEY_CELLS)
+    cells = sorted(row[1:] for row in matching.dropna(subset=key).groupBy(cell).agg(*ends).collect())
+    gaps = ((last, first) for (_, last), (first, _) in pairwise(cells))
+    widest = nlargest(_RANGE_LOOKUPS - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    # Testing every row against many ranges pays only if most of the table is skipped.
+    if 2 * sum(first - last for last, first in widest) < high - low:
+        return [(low, high)]
+    return list(batched([low, *sorted(chain.from_iterable(widest)), high], 2))
 
 
 def _any_of(conditions: Sequence[Column]) -> Column:

@@ -26,6 +26,10 @@ class Version(NamedTuple):
     number: int
     path: str
 
+    def is_snapshot(self, every: int) -> bool:
+        """In a folder of appends: whether this one must carry all earlier rows too."""
+        return self.number > 0 and self.number % every == 0
+
 
 class VersionedFolder:
     """A folder of numbered, immutable outputs, with one writer at a time."""
@@ -39,6 +43,11 @@ class VersionedFolder:
         names = storage.list_names(self.spark, f"{self.root}/{_MARKERS}")
         return sorted(Version(int(name.split("-")[0]), f"{self.root}/{name}") for name in names)
 
+    def since_snapshot(self, every: int) -> list[Version]:
+        """The appends that a reader needs: the newest snapshot and those after it."""
+        versions = self.versions()
+        return versions[max((at for at, version in enumerate(versions) if version.is_snapshot(every)), default=0) :]
+
     def latest(self) -> str:
         """The path of the newest complete version."""
         versions = self.versions()

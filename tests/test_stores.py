@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from riskloom import runtime
+from riskloom.plans import consolidation
 from riskloom.plans.consolidation import ConsolidatedTable
 from riskloom.recipe import Recipe
 from riskloom.sources import storage
@@ -72,6 +73,17 @@ def test_looking_up_a_few_keys_reads_little_of_a_large_keyed_table(spark, tmp_pa
     assert sum(scanned) < 20_000 and max(map(len, listed)) <= 3
 
 
+@pytest.mark.parametrize("n_stored", [500_000, 4_000_000])
+def test_many_recent_keys_and_a_few_late_ones_cost_the_same_however_long_the_history(spark, tmp_path, n_stored):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, n bigint", ["id"])
+    table.upsert(spark.range(n_stored).withColumn("n", -F.col("id")), 0)
+    keys = [*range(7, n_stored, n_stored // 10), *range(n_stored - 3000, n_stored, 3)]
+    with rows_scanned(spark) as scanned:
+        found = table.read(matching=runtime.local_frame(spark, zip([None, *keys]), "id bigint")).collect()
+    assert sorted(found) == [(key, -key) for key in keys]
+    assert sum(scanned) < 40_000
+
+
 def test_a_run_is_recorded_once_and_whole(spark, tmp_path):
     store = RunStore(spark, str(tmp_path), snapshot_every=2)
 
@@ -115,3 +127,20 @@ def test_loading_a_path_again_replaces_only_its_rows(spark, tmp_path):
     assert_same_rows(table.keyed_rows(), [("a.csv", 1, 7.0, 0, 0), ("b.xlsx", 1, 0.1, 1, 1)])
     reasons = [("c.parquet", "lacks y"), ("d.csv", "unreadable: ValueError: the file is empty")]
     assert_same_rows(table.skipped(), reasons)
+
+
+def test_a_snapshot_of_the_loads_holds_just_the_current_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(consolidation, "SNAPSHOT_EVERY", 2)
+    table = ConsolidatedTable(spark, str(tmp_path), Recipe("id", "y", ("x",)))
+    for with_extras, files in [
+        (True, {"a.csv": b"x,y,age\n1,1,40\n", "b.csv": b"x,y\n2,0\n", "c.csv": b"x,y\n3,0\n", "d.csv": b"y\n1\n"}),
+        (False, {"b.csv": b"x,y\n4,1\n"}),
+        (False, {"c.csv": b"x\n5\n", "e.csv": b"x,y\n6,0\n"}),
+    ]:
+        stored = runtime.local_frame(spark, files.items(), "path string, content binary")
+        table.load(load_datasets(data_files(stored)), with_extras)
+
+    expected = [("a.csv", 1, 1.0, 1, 40.0, 0), ("b.csv", 1, 4.0, 1, None, 1), ("e.csv", 1, 6.0, 0, None, 2)]
+    assert_same_rows(table.keyed_rows(), expected)
+    assert_same_rows(table.skipped(), [("c.csv", "lacks y"), ("d.csv", "lacks x")])
+    assert len({path.rpartition("/")[0] for path in table.rows().inputFiles()}) == 1
