@@ -8,6 +8,7 @@ import os
 import posixpath
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from itertools import batched
 from operator import or_
 from typing import BinaryIO
 
@@ -23,6 +24,7 @@ from riskloom.sources import storage
 FORMATS = ("csv", "xlsx", "parquet")
 
 _ENTRY = pa.schema({"path": pa.string(), "n_bytes": pa.int64(), "is_folder": pa.bool_()})
+_ENTRIES_AT_ONCE = 10_000
 _log = logging.getLogger(__name__)
 
 
@@ -126,17 +128,28 @@ def find_datasets(
 
 
 def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for folder in batch["path"].to_pylist():
-            file_system, location = storage.locate_in_task(folder)
-            found = {folder: file_system.get_file_info(location)}
-            if not found[folder].is_file:
-                inside = file_system.get_file_info(fs.FileSelector(location, allow_not_found=True))
-                found = {posixpath.join(folder, info.base_name): info for info in inside}
-            entries = [
-                {"path": path, "n_bytes": info.size, "is_folder": not info.is_file}
-                for path, info in found.items()
-                # Links to folders are not followed, since they may form a cycle.
-                if info.is_file or not os.path.islink(info.path)
-            ]
-            yield pa.RecordBatch.from_pylist(entries, _ENTRY)
+    entries = (
+        {"path": path, "n_bytes": info.size, "is_folder": not info.is_file}
+        for batch in batches
+        for folder in batch["path"].to_pylist()
+        for path, info in _entries_of(folder)
+        # Links to folders are not followed, since they may form a cycle.
+        if info.is_file or not os.path.islink(info.path)
+    )
+    for some in batched(entries, _ENTRIES_AT_ONCE):
+        yield pa.RecordBatch.from_pylist(list(some), _ENTRY)
+
+
+def _entries_of(folder: str) -> Iterator[tuple[str, fs.FileInfo]]:
+    """What lies directly in a folder, or a file itself. A mounted folder's listing is never held whole."""
+    file_system, location = storage.locate_in_task(folder)
+    itself = file_system.get_file_info(location)
+    if itself.is_file:
+        yield folder, itself
+    elif itself.type == fs.FileType.Directory and isinstance(file_system, fs.LocalFileSystem):
+        with os.scandir(location) as inside:
+            for entry in inside:
+                yield posixpath.join(folder, entry.name), file_system.get_file_info(entry.path)
+    elif itself.type == fs.FileType.Directory:
+        for info in file_system.get_file_info(fs.FileSelector(location, allow_not_found=True)):
+            yield posixpath.join(folder, info.base_name), info

@@ -70,6 +70,14 @@ def test_folders_are_searched_at_any_depth_for_matching_names(spark, roots):
     ])
 
 
+def test_a_flat_folder_is_listed_a_few_entries_at_a_time(tmp_path, monkeypatch):
+    write_files(tmp_path, {f"{size}.csv": b"a" * size for size in range(10)})
+    monkeypatch.setattr(catalog, "_ENTRIES_AT_ONCE", 4)
+    listed = list(catalog._list_folders([pa.record_batch({"path": [str(tmp_path), f"{tmp_path}/gone"]})]))
+    assert [len(batch) for batch in listed] == [4, 4, 2]
+    assert_same_rows(pa.Table.from_batches(listed), [(f"{tmp_path}/{size}.csv", size, False) for size in range(10)])
+
+
 def test_exploration_reports_bad_files_and_carries_on(spark, roots, tmp_path):
     reports = explore(spark, roots, f"{tmp_path}/out")
     errors = {row.path.rpartition("/")[2]: row.error for row in reports["errors"].collect()}
