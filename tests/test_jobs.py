@@ -154,6 +154,27 @@ def test_other_test_rows_make_another_run(spark, tmp_path):
     assert_same_rows(recorded.drop("run_id"), [(100.0, 1.0), (250.0, 1.0)])
 
 
+def test_other_test_rows_make_another_run_of_a_sweep(spark, small_tables, tmp_path):
+    train, test = (inputs.examples(spark, small_tables, split) for split in ("train", "test"))
+    flipped = test.withColumn("label", 1 - F.col("label"))
+    first, second, repeated = (
+        model_selection.sweep(train, rows, KEY, FEATURES, str(tmp_path), QUICK, ["relu"], ["adam"]).first().roc_auc
+        for rows in (test, flipped, flipped)
+    )
+    assert [second, repeated] == pytest.approx([1 - first] * 2)
+    assert_same_rows(RunStore(spark, f"{tmp_path}/runs").results(["roc_auc"]).drop("run_id"), [(first,), (second,)])
+
+
+def test_other_held_out_rows_make_another_retraining_run(spark, small_tables, tmp_path):
+    forms, model = inputs.diagnosed_forms(spark, small_tables), inputs.newest_model(spark, small_tables)
+    is_latest = F.col(KEY) == forms.orderBy(F.desc("received_at")).first()[KEY]
+    amended = forms.withColumn(LABEL, F.when(is_latest, 1 - F.col(LABEL)).otherwise(F.col(LABEL)))
+    for rows in (forms, amended):
+        training.retrain(rows, model, "received_at", str(tmp_path), options=QUICK)
+    one, other = RunStore(spark, f"{tmp_path}/runs").results(["tp", "fn"]).collect()
+    assert abs(one.tp + one.fn - other.tp - other.fn) == 1
+
+
 def test_a_sweep_lists_a_diverged_run_and_returns_the_others(spark, small_tables, tmp_path, monkeypatch):
     def diverging(rows, work, run_pass=trainer.run_pass):
         return [
