@@ -202,3 +202,38 @@ def test_a_group_that_diverges_spoils_no_other(examples, task_rows):
     networks = per_group.fit_per_group(sites, "broken", "id", NAMES, options, task_rows).checkpoint()
     assert_same_rows(networks.select("broken", "failed"), [(True, True), (False, False)])
     assert per_group.score_per_group(sites, networks, "broken", "id", NAMES).count() == 2001
+
+
+@pytest.fixture
+def stack_heights(monkeypatch):
+    """How many shards took their steps together, for each epoch that this process runs."""
+    heights, run_epoch = [], Learner.run_epoch
+
+    def counted(learner, rows, labels, options, *randoms):
+        heights.append(len(randoms))
+        return run_epoch(learner, rows, labels, options, *randoms)
+
+    monkeypatch.setattr(Learner, "run_epoch", counted)
+    return heights
+
+
+@pytest.mark.parametrize(("block_rows", "heights"), [(shards.BLOCK_ROWS, [9, 1]), (64, [1] * 50)])
+def test_shards_that_step_together_learn_what_each_learns_alone(
+    points, stack_heights, monkeypatch, block_rows, heights
+):
+    monkeypatch.setattr(shards, "BLOCK_ROWS", block_rows)
+    options = replace(TrainingOptions(**SMALL), shard_rows=330)
+    dealt = shards.deal_in_memory(*points, 3201, options)
+    work = {0: trainer.Run.new(NAMES, options).assignment()._replace(validate=True)}
+    together = trainer.work_on_shards(work, [block for blocks in dealt for block in blocks])[0]
+    assert stack_heights == heights
+    assert (together == vectors.sum_in_tree([trainer.work_on_shards(work, blocks)[0] for blocks in dealt])).all()
+
+
+def test_sums_do_not_depend_on_how_many_shards_a_task_holds():
+    parts = np.random.default_rng(0).normal(size=(77, 50))
+    shares = [shards.shards_per_task(len(parts), cores) for cores in (1, 8, 12, 40, 100)]
+    assert shares == [32, 16, 8, 2, 1]
+    for share in shares:
+        by_task = [vectors.sum_in_tree(parts[first : first + share]) for first in range(0, len(parts), share)]
+        assert (vectors.sum_in_tree(by_task) == vectors.sum_in_tree(parts)).all()
