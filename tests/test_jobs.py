@@ -258,3 +258,12 @@ def test_the_command_line_rejects_bad_options_before_any_work(capsys):
     with pytest.raises(SystemExit):
         cli.main(["train", "--data_dir", "nowhere", "--hidden_dims", "64,32"])
     assert "three positive widths" in capsys.readouterr().err
+
+
+def test_training_parses_its_files_once_and_then_reads_the_stored_examples(spark, tmp_path):
+    lines = [f"{KEY},x,{LABEL}", *[f"{no},{no % 7}.5,{no % 2}" for no in range(60)]]
+    (tmp_path / "train.csv").write_text("\n".join(lines[:51]))
+    (tmp_path / "test.csv").write_text("\n".join([lines[0], *lines[51:]]))
+    result = training.train(spark, str(tmp_path), str(tmp_path / "out"), options=QUICK)
+    assert {Path(name).suffix for name in result.examples.inputFiles()} == {".parquet"}
+    assert_same_rows(result.row_uses().groupBy("split_name").count(), [("fit", 40), ("validation", 10), ("test", 10)])
