@@ -237,3 +237,9 @@ def test_sums_do_not_depend_on_how_many_shards_a_task_holds():
     for share in shares:
         by_task = [vectors.sum_in_tree(parts[first : first + share]) for first in range(0, len(parts), share)]
         assert (vectors.sum_in_tree(by_task) == vectors.sum_in_tree(parts)).all()
+
+
+def test_a_group_within_one_task_steps_through_its_shards_together(points, stack_heights):
+    options = replace(TrainingOptions(epochs=2, **SMALL), shard_rows=320)
+    assert per_group.fit_in_task(*points, 3200, NAMES, options).n_epochs == 2
+    assert stack_heights == [10, 10]
