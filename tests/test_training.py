@@ -243,3 +243,16 @@ def test_a_group_within_one_task_steps_through_its_shards_together(points, stack
     options = replace(TrainingOptions(epochs=2, **SMALL), shard_rows=320)
     assert per_group.fit_in_task(*points, 3200, NAMES, options).n_epochs == 2
     assert stack_heights == [10, 10]
+
+
+def test_runs_that_share_a_task_per_core_are_still_spread_out(spark, examples, monkeypatch):
+    cores, n_tasks = spark.sparkContext.defaultParallelism, []
+
+    def counted(parts, n_parts):
+        n_tasks.append(parts.rdd.getNumPartitions())
+        return vectors.sum_parts(parts, n_parts)
+
+    monkeypatch.setattr(trainer, "sum_parts", counted)
+    options = replace(TrainingOptions(epochs=1, batch_size=16, **SMALL), shard_rows=-(-3201 // cores))
+    trainer.train_networks(examples, "id", [trainer.Run.new(NAMES, replace(options, optimizer=o)) for o in OPTIMIZERS])
+    assert min(n_tasks) >= 2 * cores
