@@ -256,3 +256,18 @@ def test_runs_that_share_a_task_per_core_are_still_spread_out(spark, examples, m
     options = replace(TrainingOptions(epochs=1, batch_size=16, **SMALL), shard_rows=-(-3201 // cores))
     trainer.train_networks(examples, "id", [trainer.Run.new(NAMES, replace(options, optimizer=o)) for o in OPTIMIZERS])
     assert min(n_tasks) >= 2 * cores
+
+
+@pytest.mark.parametrize("n_parts", [12, 32, 200])
+def test_the_parts_of_many_tasks_are_added_before_they_are_collected(spark, monkeypatch, n_parts):
+    values = np.random.default_rng(0).normal(size=(n_parts, 20))
+    parts = spark.createDataFrame([(0, no, row.tobytes()) for no, row in enumerate(values)], vectors.PARTS_SCHEMA)
+    collected, collect = [], type(parts).collect
+
+    def counted(df):
+        collected.extend(rows := collect(df))
+        return rows
+
+    monkeypatch.setattr(type(parts), "collect", counted)
+    assert (vectors.sum_parts(parts, n_parts)[0] == vectors.sum_in_tree(values)).all()
+    assert len(collected) == 1
