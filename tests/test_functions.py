@@ -107,3 +107,9 @@ def test_the_threshold_itself_predicts_the_positive_class(spark):
     assert apply(spark, lambda z: classification.predicted_class(z, 0.9), [2.1, 2.2], "double") == [0, 1]
     with pytest.raises(ValueError, match="threshold"):
         classification.predicted_class(F.lit(0.0), 1.0)
+
+
+def test_only_numbers_that_cannot_overflow_are_typed_by_their_spelling(spark):
+    kinds = {"9" * 18: "long", "9" * 19: "double", "-1.": "double", "9" * 400 + ".5": "string", "1.5\n": "string"}
+    rows = spark.createDataFrame([(cell,) for cell in kinds], "cell string")
+    assert dict(rows.groupBy("cell").agg(parsing.inferred_type(F.col("cell"))).collect()) == kinds

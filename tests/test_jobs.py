@@ -267,3 +267,19 @@ def test_training_parses_its_files_once_and_then_reads_the_stored_examples(spark
     result = training.train(spark, str(tmp_path), str(tmp_path / "out"), options=QUICK)
     assert {Path(name).suffix for name in result.examples.inputFiles()} == {".parquet"}
     assert_same_rows(result.row_uses().groupBy("split_name").count(), [("fit", 40), ("validation", 10), ("test", 10)])
+
+
+def test_the_reports_of_a_wide_table_stay_short_enough_for_the_jvm_to_compile(spark, monkeypatch):
+    columns = {name: F.col("id") % (11 + no) / 3 for no, name in enumerate([*MEASURES, *"abcdefghijklmno"])}
+    wide = spark.range(200).withColumns(columns | {LABEL: F.col("id") % 2}).withColumnRenamed("id", KEY).checkpoint()
+    prepared, longest, to_arrow = preparation.split_and_fit(wide), [], type(wide).toArrow
+
+    def measured(df):
+        table, debug = to_arrow(df), spark._jvm.org.apache.spark.sql.execution.debug.package
+        stages = debug.codegenStringSeq(df._jdf.queryExecution().executedPlan())
+        longest.extend(stages.apply(no)._3().maxMethodCodeSize() for no in range(stages.size()))
+        return table
+
+    monkeypatch.setattr(type(wide), "toArrow", measured)
+    assert preparation._feature_facts(prepared.assigned, prepared.preparation).count() == 22
+    assert 0 < max(longest) <= 8000
