@@ -327,3 +327,12 @@ def test_a_split_is_a_file_or_a_folder_and_must_be_there(spark, tmp_path):
     write_files(tmp_path, {"own_test.csv/1.csv": b"y,x\n0,6\n", "own_test.csv/2.csv": b"y,x\n1,7\n"})
     expected = [(0, "train", "5", "1"), (1, "test", "6", "0"), (2, "test", "7", "1")]
     assert_same_rows(read_splits(spark, str(tmp_path), "id", prefix="own_"), expected)
+
+
+def test_csv_in_many_blocks_is_numbered_without_being_sorted(spark, tmp_path, monkeypatch):
+    for name, values in {"a.csv": range(300), "b.csv": range(300, 2000)}.items():
+        (tmp_path / name).write_text("\n".join(["position", *map(str, values)]))
+    monkeypatch.setattr(type(spark.range(0)), "repartitionByRange", lambda *_: pytest.fail("the rows were sorted"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}):
+        rows = readers.read_csv(spark, str(tmp_path), row_id="id")
+        assert_same_rows(rows, [(no, no) for no in range(2000)])
