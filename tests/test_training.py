@@ -271,3 +271,11 @@ def test_the_parts_of_many_tasks_are_added_before_they_are_collected(spark, monk
     monkeypatch.setattr(type(parts), "collect", counted)
     assert (vectors.sum_parts(parts, n_parts)[0] == vectors.sum_in_tree(values)).all()
     assert len(collected) == 1
+
+
+@pytest.mark.parametrize(("n_shards", "cores"), [(219, 12), (385, 12), (1310, 12), (384, 8), (1700, 100)])
+def test_the_last_tasks_of_an_epoch_leave_few_cores_idle(n_shards, cores):
+    per_task, loads = shards.shards_per_task(n_shards, cores), np.zeros(cores)
+    for first in range(0, n_shards, per_task):
+        loads[loads.argmin()] += min(per_task, n_shards - first)
+    assert vectors.FAN_IN % per_task == 0 and loads.max() <= n_shards / cores + 8
